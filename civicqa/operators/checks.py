@@ -217,7 +217,8 @@ def violation_rows(relations: dict[str, Relation], checks: list[Check], as_of: d
             F.when(relations[c.relation].scope(c.where_sql) & violation(c, base, as_of),
                    F.struct(F.lit(c.check_id).alias("check_id"), value_text(c, base).alias("value")))
             for c in cks])
-        parts.append(base.select(F.col(key).alias("unique_key"),
+        key_col = F.col(key) if key in base.columns else F.lit(None).cast("string")
+        parts.append(base.select(key_col.alias("unique_key"),
                                  F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("_v"))
                      .select("_v.check_id", "unique_key", "_v.value"))
     return reduce(DataFrame.unionByName, parts)

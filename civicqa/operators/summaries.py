@@ -43,6 +43,12 @@ def quality_summary(flagged: DataFrame, rules=RULES) -> DataFrame:
     return issues_by_count(_unpivot_rules(wide, [], rules))
 
 
+def summary_from_totals(totals: DataFrame, rules=RULES) -> DataFrame:
+    """The six-row summary from a one-row frame of total_rows and per-flag counts (flag_totals)."""
+    wide = totals.select("total_rows", *[F.col(r.short).alias(r.label) for r in rules])
+    return issues_by_count(_unpivot_rules(wide, [], rules))
+
+
 def grouped_quality_summary(flagged: DataFrame, keys: list, rules=RULES) -> DataFrame:
     """The six-rule summary per group: six rows for every group present."""
     wide = flagged.groupBy(*keys).agg(*_rule_aggregates(rules))

@@ -2,7 +2,9 @@
 
 ``data_dir`` holds the landed tables as Parquet (``service_requests``,
 ``api_records``, ``check_rules``).  Every job reads whole tables and returns
-a DataFrame; jobs that publish also write their tables.
+a DataFrame; jobs that publish also write their tables under the session's
+warehouse folder, and stateful jobs keep their state under the folder named
+by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,25 +15,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicqa import session
+from civicqa.operators import analyses as an
 from civicqa.operators import dimension as dim
+from civicqa.operators import raw_audit as audit
 from civicqa.operators import summaries as summ
+from civicqa.operators import versions as ver
 from civicqa.operators.checks import (
     accepted_value_violations, duplicate_keys, leaked_rows, load_checks, run_checks, violation_rows,
 )
-from civicqa.operators.flags import RULES, any_blocking
-from civicqa.plans.pipeline import Layers, build_layers
-from civicqa.schema import CLOSED_STATUS
-from civicqa.sources.tables import lake_root, publish_table, read_raw_requests
-
-# The check time used by the packaged check jobs.
+from civicqa.operators.clustering import name_clusters
+from civicqa.operators.flags import FLAG_COLUMNS, any_blocking
+from civicqa.operators.imputation import impute_borough
+from civicqa.plans.build import gated_build
+from civicqa.plans.pipeline import Layers, build_layers, with_created_month
+from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
+from civicqa.sources import feed
+from civicqa.sources.database import export_table
+from civicqa.sources.paged_load import resumable_load
+from civicqa.sources.stores import merge_by_key, path_exists, write_partitions
+from civicqa.sources.tables import publish_table, read_raw_requests, read_table, replace_table_atomically
+from civicqa.streaming import feed_stream as fs
+
+# The check time and report date used by the packaged jobs.
 CHECK_AS_OF = dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+BACKLOG_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+STATE_AS_OF = dt.datetime(2025, 7, 3, 12, tzinfo=dt.timezone.utc)
+# The load time stamped on feed deliveries landed by the packaged jobs.
+FEED_LOADED_AT = dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+
 
+# -- inputs ---------------------------------------------------------------------
 
 def raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return read_raw_requests(spark, f"{data_dir}/service_requests.parquet")
 
 
+def api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return read_table(spark, f"{data_dir}/api_records.parquet")
+
+
 def layers(spark: SparkSession, data_dir: str) -> Layers:
     return build_layers(raw_requests(spark, data_dir)).expose()
 
@@ -40,31 +64,46 @@ def check_list(spark: SparkSession, data_dir: str):
     return load_checks(spark.read.parquet(f"{data_dir}/check_rules.parquet"))
 
 
-# -- layers and marts ---------------------------------------------------------
+def _root(spark: SparkSession) -> str:
+    return session.lake_root(spark)
+
+
+def _store(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{_root(spark)}/stores/{name}-{session.input_tag(data_dir)}"
+
+
+def _checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{session.checkpoint_dir(spark)}/{name}-{session.input_tag(data_dir)}"
+
+
+# -- layers and marts -------------------------------------------------------------
 
 def stage_requests(spark, data_dir):
+    """The staged layer, also exposed to SQL as ``staged_requests``."""
     return layers(spark, data_dir).staged
 
 
 def flag_requests(spark, data_dir):
+    """The flagged layer, also exposed to SQL as ``flagged_requests``."""
     return layers(spark, data_dir).flagged
 
 
 def build_clean_fact(spark, data_dir):
-    return publish_table(layers(spark, data_dir).fact, lake_root(spark), "marts", "fct_requests")
+    return publish_table(layers(spark, data_dir).fact, _root(spark), "marts", "fct_requests")
 
 
 def build_agency_dimension(spark, data_dir):
-    return publish_table(layers(spark, data_dir).dimension, lake_root(spark), "marts", "dim_agency")
+    return publish_table(layers(spark, data_dir).dimension, _root(spark), "marts", "dim_agency")
 
 
 def build_quality_summary(spark, data_dir):
-    stored = publish_table(layers(spark, data_dir).summary, lake_root(spark), "marts", "mart_dq_summary")
+    stored = publish_table(layers(spark, data_dir).summary, _root(spark), "marts", "mart_dq_summary")
     return summ.issues_by_count(stored)
 
 
 def issues_by_percent(spark, data_dir):
-    stored = publish_table(layers(spark, data_dir).summary, lake_root(spark), "marts", "mart_dq_summary")
+    """The report query over the stored summary (rebuilt from the data first)."""
+    stored = publish_table(layers(spark, data_dir).summary, _root(spark), "marts", "mart_dq_summary")
     return summ.issues_by_percent(stored)
 
 
@@ -85,7 +124,25 @@ def fact_with_canonical_agency(spark, data_dir):
     return dim.attach_canonical_name(lay.fact, lay.dimension)
 
 
-# -- summaries ------------------------------------------------------------------
+def attach_flags_to_fact(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return an.attach_flags(lay.fact, lay.flagged, FLAG_COLUMNS)
+
+
+def leaked_dirty_rows(spark, data_dir):
+    lay = layers(spark, data_dir)
+    return leaked_rows(lay.fact, lay.flagged.where(any_blocking()))
+
+
+def cluster_agency_name_variants(spark, data_dir):
+    return name_clusters(layers(spark, data_dir).staged)
+
+
+def impute_unknown_borough(spark, data_dir):
+    return impute_borough(layers(spark, data_dir).staged)
+
+
+# -- summaries ----------------------------------------------------------------------
 
 def closed_scope_summary(spark, data_dir):
     return summ.scoped_summary(layers(spark, data_dir).flagged, F.col("status") == CLOSED_STATUS)
@@ -121,12 +178,18 @@ def fact_exclusion_reconciliation(spark, data_dir):
     return summ.fact_reconciliation(layers(spark, data_dir).flagged)
 
 
-# -- checks ---------------------------------------------------------------------
+# -- checks -------------------------------------------------------------------------
 
 def run_check_suite(spark, data_dir):
     lay = layers(spark, data_dir)
     report = run_checks(spark, lay.relations(), check_list(spark, data_dir), CHECK_AS_OF)
-    return publish_table(report, lake_root(spark), "audit", "check_report").orderBy("check_id")
+    return publish_table(report, _root(spark), "audit", "check_report").orderBy("check_id")
+
+
+def gated_build_and_publish(spark, data_dir):
+    """Stage, flag, check, publish the allowed marts; one row per mart with what blocked it."""
+    result = gated_build(spark, layers(spark, data_dir), check_list(spark, data_dir), CHECK_AS_OF, _root(spark))
+    return result.marts
 
 
 def check_violation_rows(spark, data_dir):
@@ -143,12 +206,253 @@ def duplicate_unique_keys(spark, data_dir):
     return duplicate_keys(layers(spark, data_dir).staged)
 
 
-def leaked_dirty_rows(spark, data_dir):
-    lay = layers(spark, data_dir)
-    return leaked_rows(lay.fact, lay.flagged.where(any_blocking()))
+# -- raw audits ----------------------------------------------------------------------
 
+def exact_duplicate_rows(spark, data_dir):
+    return audit.exact_duplicate_rows(raw_requests(spark, data_dir))
 
-def attach_flags_to_fact(spark, data_dir):
-    from civicqa.operators.analyses import attach_flags
-    lay = layers(spark, data_dir)
-    return attach_flags(lay.fact, lay.flagged, [r.flag for r in RULES])
+
+def conflicting_key_versions(spark, data_dir):
+    return audit.conflicting_key_versions(raw_requests(spark, data_dir))
+
+
+def raw_column_profile(spark, data_dir):
+    return audit.raw_column_profile(raw_requests(spark, data_dir))
+
+
+def raw_value_variants(spark, data_dir):
+    return audit.raw_value_variants(raw_requests(spark, data_dir))
+
+
+def unparseable_timestamps(spark, data_dir):
+    """Unparseable timestamp texts; rows holding them are written to a quarantine table."""
+    raw = raw_requests(spark, data_dir)
+    _, quarantined = audit.split_unparseable(raw)
+    publish_table(quarantined, _root(spark), "quarantine", "service_requests_bad_timestamps")
+    return audit.unparseable_timestamps(raw)
+
+
+def load_batch_audit(spark, data_dir):
+    return audit.load_batch_audit(raw_requests(spark, data_dir))
+
+
+# -- versions ------------------------------------------------------------------------
+
+def latest_request_versions(spark, data_dir):
+    return ver.latest_versions(raw_requests(spark, data_dir))
+
+
+def request_state_as_of(spark, data_dir, as_of: dt.datetime = STATE_AS_OF):
+    return ver.state_as_of(raw_requests(spark, data_dir), as_of)
+
+
+def status_transitions_between_loads(spark, data_dir):
+    return ver.status_transitions(raw_requests(spark, data_dir))
+
+
+def request_history_versions(spark, data_dir):
+    """Bring the stored history up to date with the raw table and return it.
+
+    The first run builds the history from all loads; later runs apply only
+    loads newer than the stored history, closing changed current versions
+    and touching only the key buckets those loads fall in.
+    """
+    raw = raw_requests(spark, data_dir)
+    path = _store(spark, data_dir, "request_history")
+    if path_exists(spark, path):
+        last = spark.read.parquet(path).agg(F.max("valid_from")).first()[0]
+        raw = raw.where(F.col("_loaded_at") > F.lit(last))
+    merge_by_key(spark, path, raw, "unique_key", ver.update_history)
+    return spark.read.parquet(path).select(*ver.HISTORY_COLUMNS)
+
+
+# -- analyses ------------------------------------------------------------------------
+
+def coordinate_failure_reasons(spark, data_dir):
+    return an.coordinate_failure_reasons(raw_requests(spark, data_dir))
+
+
+def duration_anomalies_by_type(spark, data_dir):
+    return an.duration_anomalies(layers(spark, data_dir).flagged)
+
+
+def response_time_stats_by_agency(spark, data_dir):
+    return an.response_time_stats(an.documented_closures(layers(spark, data_dir).flagged))
+
+
+def response_time_histogram(spark, data_dir):
+    return an.response_time_histogram(layers(spark, data_dir).fact)
+
+
+def open_request_backlog(spark, data_dir):
+    return an.open_backlog(layers(spark, data_dir).staged, BACKLOG_AS_OF)
+
+
+def due_date_compliance_by_agency(spark, data_dir):
+    return an.due_date_compliance(layers(spark, data_dir).fact)
+
+
+def requests_by_day_and_borough(spark, data_dir):
+    return an.requests_by_day_and_borough(layers(spark, data_dir).staged)
+
+
+def approx_response_time_percentiles(spark, data_dir):
+    return an.approx_response_percentiles(layers(spark, data_dir).fact)
+
+
+def approx_distinct_requests_by_agency(spark, data_dir):
+    return an.approx_distinct_keys(layers(spark, data_dir).staged)
+
+
+def approx_top_complaint_types(spark, data_dir):
+    return an.top_types_per_borough(layers(spark, data_dir).staged)
+
+
+def geocoding_failures_by_zip(spark, data_dir):
+    return an.geocoding_failures_by_zip(layers(spark, data_dir).flagged)
+
+
+def top_complaint_types_by_missing_resolution(spark, data_dir):
+    return an.top_types_by_missing_resolution(layers(spark, data_dir).flagged)
+
+
+def recover_borough_from_board(spark, data_dir):
+    return an.recover_borough(layers(spark, data_dir).staged)
+
+
+def zip_format_profile(spark, data_dir):
+    return an.zip_format_profile(layers(spark, data_dir).staged)
+
+
+def geocoded_grid_density(spark, data_dir):
+    return an.grid_density(layers(spark, data_dir).fact)
+
+
+def recurring_address_episodes(spark, data_dir):
+    latest = ver.latest_versions(raw_requests(spark, data_dir))
+    return an.address_episodes(build_layers(latest).staged)
+
+
+def monthly_response_change_by_agency(spark, data_dir):
+    return an.monthly_median_change(an.documented_closures(layers(spark, data_dir).flagged))
+
+
+# -- the feed --------------------------------------------------------------------------
+
+def land_api_records(spark, data_dir, loaded_at: dt.datetime = FEED_LOADED_AT):
+    """Land every delivery as a raw row and replace the raw table (the old one stays if this fails)."""
+    landed = feed.land_records(api_records(spark, data_dir), loaded_at)
+    return replace_table_atomically(landed, _root(spark), "raw", "service_requests")
+
+
+def capped_paged_load(spark, data_dir, page_size: int = feed.PAGE_SIZE, max_rows: int = feed.MAX_ROWS):
+    records = api_records(spark, data_dir)
+    plan = feed.page_plan(records, page_size, max_rows).checkpoint(eager=True)
+    landed = feed.land_records(feed.capped_records(records, plan), FEED_LOADED_AT)
+    replace_table_atomically(landed, _root(spark), "raw", "service_requests_capped")
+    return feed.capped_page_counts(plan)
+
+
+def resume_interrupted_load(spark, data_dir):
+    path = _store(spark, data_dir, "paged_landing")
+    return resumable_load(spark, api_records(spark, data_dir), f"{path}/pages", f"{path}/progress")
+
+
+def validate_api_payloads(spark, data_dir):
+    """Schema problems per delivery; bad deliveries are also written apart for review."""
+    records = api_records(spark, data_dir)
+    _, bad = feed.split_valid(records)
+    publish_table(bad, _root(spark), "quarantine", "api_records_invalid")
+    return feed.validate_payloads(records)
+
+
+def payload_field_profile(spark, data_dir):
+    return feed.payload_field_profile(api_records(spark, data_dir))
+
+
+def run_delivery_summary(spark, data_dir):
+    return feed.run_delivery_summary(api_records(spark, data_dir))
+
+
+def new_vs_updated_keys(spark, data_dir):
+    return feed.new_vs_updated_keys(api_records(spark, data_dir), raw_requests(spark, data_dir))
+
+
+def end_to_end_feed_build(spark, data_dir):
+    """Land the feed (replacing raw), then the gated build over the landed rows; returns their summary."""
+    raw = land_api_records(spark, data_dir)
+    lay = build_layers(raw).expose()
+    gated_build(spark, lay, check_list(spark, data_dir), CHECK_AS_OF, _root(spark))
+    return lay.summary
+
+
+# -- stores ----------------------------------------------------------------------------
+
+def partitioned_fact_rebuild(spark, data_dir):
+    """Write the fact partitioned by creation month, replacing only the months in this build."""
+    path = _store(spark, data_dir, "fct_requests_by_month")
+    fact = with_created_month(layers(spark, data_dir).fact)
+    write_partitions(fact, path, ["created_month"])
+    return spark.read.schema(fact.schema).parquet(path).select(*FACT_COLUMNS, "created_month")
+
+
+def incremental_upsert_requests(spark, data_dir):
+    """Merge landed versions, then feed deliveries, into the keyed current-state table."""
+    path = _store(spark, data_dir, "current_requests")
+    landed = raw_requests(spark, data_dir)
+    versions = landed.where(F.col("unique_key").isNotNull()).select(
+        *[c for c in landed.columns if c != "_loaded_at"], F.col("_loaded_at").alias("arrived_at"))
+    merge_by_key(spark, path, versions, "unique_key", fs.keep_latest)
+    merged = merge_by_key(spark, path, fs.delivered_versions(api_records(spark, data_dir)), "unique_key",
+                          fs.keep_latest)
+    return merged.select(*ver.CURRENT_COLUMNS)
+
+
+def export_fact_to_database(spark, data_dir, url: str | None = None):
+    """Write the fact into a database table in batches of 1,000 and read it back.
+
+    Without a ``url`` an embedded in-memory database inside this process is used.
+    """
+    return export_table(layers(spark, data_dir).fact, url, "fct_requests")
+
+
+# -- streams ---------------------------------------------------------------------------
+
+def stream_land_api_records(spark, data_dir):
+    sink = _store(spark, data_dir, "raw_stream")
+    fs.land_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), sink,
+                   _checkpoint(spark, data_dir, "land_stream"))
+    return spark.read.parquet(sink)
+
+
+def stream_dedupe_deliveries(spark, data_dir):
+    sink = _store(spark, data_dir, "dedupe_stream")
+    fs.dedupe_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), sink,
+                     _checkpoint(spark, data_dir, "dedupe_stream"))
+    return fs.deduped_deliveries(spark, sink)
+
+
+def stream_quality_counts(spark, data_dir):
+    sink = _store(spark, data_dir, "quality_stream")
+    fs.quality_count_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), sink,
+                            _checkpoint(spark, data_dir, "quality_stream"))
+    return fs.quality_counts(spark, sink)
+
+
+def stream_hourly_request_counts(spark, data_dir):
+    sink = _store(spark, data_dir, "hourly_stream")
+    fs.hourly_request_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), sink,
+                             _checkpoint(spark, data_dir, "hourly_stream"))
+    return fs.hourly_requests(spark, sink)
+
+
+def stream_upsert_current_requests(spark, data_dir):
+    """Seed the current-state table from landed versions, then merge the delivery stream into it."""
+    path = _store(spark, data_dir, "current_requests_stream")
+    landed = raw_requests(spark, data_dir)
+    versions = landed.where(F.col("unique_key").isNotNull()).select(
+        *[c for c in landed.columns if c != "_loaded_at"], F.col("_loaded_at").alias("arrived_at"))
+    merge_by_key(spark, path, versions, "unique_key", fs.keep_latest)
+    fs.upsert_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), path,
+                     _checkpoint(spark, data_dir, "upsert_stream"))
+    return spark.read.parquet(path).select(*ver.CURRENT_COLUMNS)
