@@ -267,3 +267,20 @@ def top_types_per_borough(staged: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("borough").orderBy(F.col("est_rows").desc(), F.col("complaint_type").asc_nulls_last())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("borough", "rank", "complaint_type", "est_rows"))
+
+
+def agency_borough_matrix(staged: DataFrame) -> DataFrame:
+    """Rows per (agency, borough) and, per agency, the share of rows whose borough is not one of the five.
+
+    The per-agency share is a window over the aggregated (agency, borough)
+    pairs, so it never sorts or holds the raw rows of an agency.
+    """
+    pairs = staged.groupBy("agency_code", "borough").agg(F.count(F.lit(1)).alias("rows"))
+    by_agency = Window.partitionBy("agency_code")
+    total = F.sum("rows").over(by_agency)
+    unknown = F.sum(F.when(~F.coalesce(F.col("borough").isin(BOROUGHS), F.lit(False)), F.col("rows"))
+                    .otherwise(0)).over(by_agency)
+    return pairs.select("agency_code", "borough", "rows", total.alias("agency_rows"),
+                        unknown.alias("_unknown")).select(
+        "agency_code", "borough", "rows", "agency_rows",
+        percent_half_up("_unknown", "agency_rows").alias("pct_unknown_borough"))

@@ -161,6 +161,16 @@ def quality_summary_by_channel(spark, data_dir):
     return summ.grouped_quality_summary(layers(spark, data_dir).flagged, ["channel"])
 
 
+def quality_summary_by_load(spark, data_dir):
+    """The six-rule summary per load, to see whether each new load is cleaner than the last."""
+    return summ.grouped_quality_summary(layers(spark, data_dir).flagged, ["_loaded_at"])
+
+
+def agency_borough_matrix(spark, data_dir):
+    """Requests per agency and staged borough, with each agency's share of unknown boroughs."""
+    return an.agency_borough_matrix(layers(spark, data_dir).staged)
+
+
 def weekly_flag_rate_trend(spark, data_dir):
     week = F.date_trunc("week", "created_at").cast("date").alias("week_start")
     return summ.grouped_quality_summary(layers(spark, data_dir).flagged, [week])

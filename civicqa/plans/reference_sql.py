@@ -379,3 +379,12 @@ CAPPED_PAGE_COUNTS = (
     "AS pages_loaded, "
     "CAST(coalesce(sum(n) FILTER (before < 500000 AND short_before = 0 AND gap = 0), 0) AS BIGINT) AS rows_loaded "
     "FROM marked GROUP BY run_id")
+
+QUALITY_SUMMARY_BY_LOAD = _summary_query("flagged", ["_loaded_at"])
+
+AGENCY_BOROUGH_MATRIX = _with(
+    "SELECT agency_code, borough, rows, agency_rows, " + _pct("unknown_rows", "agency_rows")
+    + " AS pct_unknown_borough FROM (SELECT *, CAST(sum(rows) OVER (PARTITION BY agency_code) AS BIGINT) "
+    "AS agency_rows, sum(CASE WHEN borough IN " + _BOROUGH_NAMES + " THEN 0 ELSE rows END) "
+    "OVER (PARTITION BY agency_code) AS unknown_rows FROM (SELECT agency_code, borough, "
+    "CAST(count(*) AS BIGINT) AS rows FROM staged GROUP BY 1, 2))")

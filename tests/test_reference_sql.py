@@ -54,6 +54,8 @@ PAIRS = {
     "new_vs_updated_keys": sql.NEW_VS_UPDATED_KEYS,
     "payload_field_profile": sql.PAYLOAD_FIELD_PROFILE,
     "capped_paged_load": sql.CAPPED_PAGE_COUNTS,
+    "quality_summary_by_load": sql.QUALITY_SUMMARY_BY_LOAD,
+    "agency_borough_matrix": sql.AGENCY_BOROUGH_MATRIX,
 }
 
 
