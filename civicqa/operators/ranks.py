@@ -4,8 +4,9 @@ A median by ``percentile_disc`` or a window sorted per group would send every
 value of a group to one task; a group holding a large share of the rows would
 then dominate the stage.  Here rows are range-partitioned on (group, value),
 so a large group is split across many tasks at sampled boundaries; each task
-numbers its rows locally, and a small per-(task, group) count table turns
-local numbers into ranks within the group.
+numbers its rows locally, and a small per-(task, group) count table gives
+each task's rank offset within the group and the group's size.  Only rows
+whose rank is asked for survive to the final aggregate.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PID = "_pid"
-_LOCAL = "_local_rank"
 
 
 def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
@@ -25,43 +25,44 @@ def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str], prefix: str)
     return cond
 
 
-def rank_in_group(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Rows (keys, value, _rank) with _rank 1, 2, ... by ascending value per group.
-
-    Equal values take consecutive ranks in an arbitrary order, which is enough
-    to select the value at a given rank.  NULL values are excluded.
-    """
-    base = df.select(*keys, value).where(F.col(value).isNotNull())
-    parts = base.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
-    local = parts.withColumn(_PID, F.spark_partition_id())
-    local = local.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PID, *keys).orderBy(value)))
-    # Per task and group: the row count, and the running sum over earlier
-    # tasks, which is the group's rank offset in each task.  One row per
-    # (task, group) pair, so it stays small however large a group is.
-    counts = local.groupBy(_PID, *keys).agg(F.max(_LOCAL).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(_PID).alias("_o" + _PID), *[F.col(k).alias("_o" + k) for k in keys],
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    cond = (local[_PID] == offsets["_o" + _PID]) & _keys_equal(local, offsets, keys, "_o")
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(*keys, value, (F.col("_offset") + F.col(_LOCAL)).alias("_rank"))
-
-
 def values_at_fractions(df: DataFrame, keys: list[str], value: str,
                         fractions: dict[str, float]) -> DataFrame:
-    """Per group: n and, for each named fraction q, the value at rank ceil(q * n).
+    """Per group: n and, for each named fraction q, the value at rank ceil(q * n) ascending.
 
     This is the discrete percentile (no interpolation): for q = 0.5 it is the
-    lower median.  One output row per group with at least one non-NULL value.
+    lower median.  NULL values are left out; one row per group with at least
+    one value.
+
+    Rows shuffle once, into range partitions sorted by (group, value); a
+    row's position within its task comes from ``monotonically_increasing_id``
+    (task index in the high bits, row order in the low bits), so no second
+    shuffle is needed to number rows.
     """
-    ranked = rank_in_group(df, keys, value)
-    sizes = ranked.groupBy(*keys).agg(F.max("_rank").alias("_size"))
-    sizes = sizes.select(*[F.col(k).alias("_s" + k) for k in keys], "_size")
-    joined = ranked.join(sizes, _keys_equal(ranked, sizes, keys, "_s"), "inner")
-    picks = []
-    for name, q in fractions.items():
-        target = F.greatest(F.ceil(F.col("_size") * F.lit(q)), F.lit(1))
-        picks.append(F.max(F.when(F.col("_rank") == target, F.col(value))).alias(name))
-    return joined.groupBy(*keys).agg(F.max("_size").alias("n"), *picks)
+    base = df.select(*keys, value).where(F.col(value).isNotNull())
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
+    pos = (base.repartitionByRange(*order).sortWithinPartitions(*order)
+           .withColumn("_pos", F.monotonically_increasing_id())
+           .withColumn(_PID, F.shiftright("_pos", 33)))
+
+    # One row per (task, group): first position, row count, the rows of the
+    # group in earlier tasks, and the group's size.
+    counts = pos.groupBy(_PID, *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    by_group = Window.partitionBy(*keys)
+    earlier = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col(_PID).alias("_o" + _PID), *[F.col(k).alias("_o" + k) for k in keys], "_first", "_n",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(by_group).alias("_size"))
+    targets = {name: F.greatest(F.ceil(F.col("_size") * F.lit(q)), F.lit(1)) for name, q in fractions.items()}
+    # Keep only the (task, group) pairs holding a wanted rank: at most one
+    # per group and fraction, so this side stays small.
+    holds = F.lit(False)
+    for t in targets.values():
+        holds = holds | ((t > F.col("_offset")) & (t <= F.col("_offset") + F.col("_n")))
+    offsets = offsets.where(holds)
+
+    cond = (pos[_PID] == offsets["_o" + _PID]) & _keys_equal(pos, offsets, keys, "_o")
+    ranked = pos.join(offsets, cond, "inner").withColumn(
+        "_rank", F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+    picks = [F.max(F.when(F.col("_rank") == t, F.col(value))).alias(name) for name, t in targets.items()]
+    return ranked.groupBy(*keys).agg(F.max("_size").alias("n"), *picks)

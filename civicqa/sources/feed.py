@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicqa.schema import FIELDS_AS_TEXT, LOADED_AT, RAW_FIELDS
 
@@ -39,6 +40,31 @@ def land_records(records: DataFrame, loaded_at: dt.datetime | Column) -> DataFra
             .select(*[F.col(f"_r.{f}").alias(f) for f in RAW_FIELDS], LOADED_AT))
 
 
+def nested_to_json(df: DataFrame) -> DataFrame:
+    """Objects and arrays in any column become JSON text; other columns pass through."""
+    nested = (T.StructType, T.ArrayType, T.MapType)
+    return df.select(*[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
+def land_as_text(df: DataFrame, loaded_at: dt.datetime | Column, columns: list[str] = RAW_FIELDS) -> DataFrame:
+    """Already-parsed records (for example read with a JSON schema) as the raw all-text table.
+
+    Nested values become JSON text, everything else is cast to text, absent
+    columns become NULL and extra columns are dropped; nothing is cleaned.
+    """
+    flat = nested_to_json(df)
+    present = set(flat.columns)
+    return stamp_load_time(flat.select(*[(F.col(c).cast("string") if c in present else F.lit(None).cast("string"))
+                                         .alias(c) for c in columns]), loaded_at)
+
+
+def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
+    """Add ``_loaded_at``: one instant for the whole load."""
+    stamp = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
+    return df.withColumn(LOADED_AT, stamp.cast("timestamp"))
+
+
 def delivered_key(payload: Column) -> Column:
     """The payload's unique_key as text (a JSON number as its text); NULL when absent."""
     return F.get_json_object(payload, "$.unique_key")

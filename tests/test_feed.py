@@ -115,3 +115,28 @@ def test_run_summary_and_new_keys(spark, sf_small):
     landed = jobs.land_api_records(spark, sf_small)
     assert landed.count() == jobs.api_records(spark, sf_small).count()
     assert landed.where(F.col("_loaded_at") != F.lit(jobs.FEED_LOADED_AT)).count() == 0
+
+
+def test_http_reader_fetches_pages_on_executors(spark, scratch_dir):
+    from civicqa.sources.http_feed import page_count, page_url, read_feed
+    # Made-up pages served as local files, so no server is needed.
+    objects = [{"unique_key": str(i), "incident_zip": 10000 + i} for i in range(7)]
+    for offset in range(0, 12, 3):
+        with open(f"{scratch_dir}/page_{offset}.json", "w") as fh:
+            json.dump(objects[offset:offset + 3], fh)
+    rows = read_feed(spark, f"file://{scratch_dir}/page_{{offset}}.json", page_size=3, max_rows=7)
+    got = rows.orderBy("page_offset", "position").collect()
+    assert [json.loads(r["payload"])["unique_key"] for r in got] == [str(i) for i in range(7)]
+    landed = feed.land_records(rows, T0).collect()
+    assert sorted(r["incident_zip"] for r in landed) == [str(10000 + i) for i in range(7)]
+    assert page_count(0, 3) == 0 and page_count(500_000, 50_000) == 10 and page_count(500_001, 50_000) == 11
+    assert page_url("https://x/resource.json", 100, 50) == "https://x/resource.json?$limit=50&$offset=100&$order=:id"
+
+
+def test_parsed_records_land_as_text(spark):
+    schema = "unique_key long, location struct<latitude:string>, tags array<string>, status string, extra string"
+    df = spark.createDataFrame([(5, ("40.7",), ["a"], " Open", "x"), (None, None, None, None, None)], schema)
+    got = feed.land_as_text(df, T0).collect()
+    assert got[0]["unique_key"] == "5" and json.loads(got[0]["location"]) == {"latitude": "40.7"}
+    assert got[0]["status"] == " Open" and got[0]["borough"] is None and "extra" not in got[0].asDict()
+    assert got[1]["location"] is None and got[0]["_loaded_at"] == T0
