@@ -412,9 +412,8 @@ def incremental_upsert_requests(spark, data_dir):
     landed = raw_requests(spark, data_dir)
     versions = landed.where(F.col("unique_key").isNotNull()).select(
         *[c for c in landed.columns if c != "_loaded_at"], F.col("_loaded_at").alias("arrived_at"))
-    merge_by_key(spark, path, versions, "unique_key", fs.keep_latest)
-    merged = merge_by_key(spark, path, fs.delivered_versions(api_records(spark, data_dir)), "unique_key",
-                          fs.keep_latest)
+    deliveries = fs.delivered_versions(api_records(spark, data_dir))
+    merged = merge_by_key(spark, path, versions.unionByName(deliveries), "unique_key", fs.keep_latest)
     return merged.select(*ver.CURRENT_COLUMNS)
 
 

@@ -96,23 +96,36 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
 
 
 def validate_payloads(records: DataFrame) -> DataFrame:
-    """(delivery_id, problem, field) for every way a delivery breaks the landing schema."""
+    """(delivery_id, problem, field) for every way a delivery breaks the landing schema.
+
+    One pass, no shuffle: each payload is parsed once into a VARIANT, and
+    its problems are built as an array and exploded.
+    """
     v = F.try_parse_json("payload")
-    base = records.select("delivery_id", "payload", v.alias("_v"))
+    base = records.select("delivery_id", v.alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    not_object = base.where(~is_object).select(
-        "delivery_id", F.lit("not_object").alias("problem"), F.lit(None).cast("string").alias("field"))
-    key_type = F.schema_of_variant(F.expr("_v:unique_key"))
-    key_ok = (key_type == "STRING") & (F.expr("cast(_v:unique_key as string)") != "")
-    missing_key = base.where(is_object & ~F.coalesce(key_ok, F.lit(False))).select(
-        "delivery_id", F.lit("missing_key").alias("problem"), F.lit(None).cast("string").alias("field"))
-    fields = _top_level(records).where(F.col("_payload_type").startswith("OBJECT") & F.col("field").isNotNull())
-    known = F.col("field").isin(RAW_FIELDS)
-    non_text = fields.where(known & ~F.col("field").isin(*NESTED_FIELDS)
-                            & F.col("json_type").isin("number", "boolean", "object", "array")).select(
-        "delivery_id", F.lit("non_text_field").alias("problem"), "field")
-    extra = fields.where(~known).select("delivery_id", F.lit("extra_field").alias("problem"), "field")
-    return not_object.unionByName(missing_key).unionByName(non_text).unionByName(extra)
+    key_ok = F.coalesce((F.schema_of_variant(F.expr("_v:unique_key")) == "STRING")
+                        & (F.expr("cast(_v:unique_key as string)") != ""), F.lit(False))
+    fields = F.expr("try_cast(_v AS map<string, variant>)")
+    problem = "struct<problem:string,field:string>"
+
+    def entry(kind: str, field: Column) -> Column:
+        return F.struct(F.lit(kind).alias("problem"), field.cast("string").alias("field"))
+
+    raw_fields = F.array(*[F.lit(f) for f in RAW_FIELDS])
+    text_only = F.array(*[F.lit(f) for f in RAW_FIELDS if f not in NESTED_FIELDS])
+    non_text = F.transform(
+        F.filter(F.map_entries(fields), lambda e: F.array_contains(text_only, e["key"])
+                 & json_type(e["value"]).isin("number", "boolean", "object", "array")),
+        lambda e: entry("non_text_field", e["key"]))
+    extra = F.transform(F.filter(F.map_keys(fields), lambda k: ~F.array_contains(raw_fields, k)),
+                        lambda k: entry("extra_field", k))
+    problems = F.when(~is_object, F.array(entry("not_object", F.lit(None)))).otherwise(F.concat(
+        F.when(~key_ok, F.array(entry("missing_key", F.lit(None)))).otherwise(F.array().cast(f"array<{problem}>")),
+        F.coalesce(non_text, F.array().cast(f"array<{problem}>")),
+        F.coalesce(extra, F.array().cast(f"array<{problem}>"))))
+    return base.select("delivery_id", F.explode(problems).alias("_p")).select(
+        "delivery_id", "_p.problem", "_p.field")
 
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
