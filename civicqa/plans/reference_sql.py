@@ -10,8 +10,8 @@ rounded half away from zero before becoming doubles, as the jobs do.
 
 from __future__ import annotations
 
-# The staged, flagged and fact layers as common table expressions.
-LAYERS = r"""
+# The staged, flagged and fact layers as common table expressions over a raw source.
+_LAYERS_TEMPLATE = r"""
 staged AS (
   SELECT unique_key,
     CAST(NULLIF(created_date, '') AS TIMESTAMP) AS created_at,
@@ -38,7 +38,7 @@ staged AS (
     CASE WHEN regexp_full_match(longitude, '-?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(longitude AS DECIMAL(38, 18)) END AS longitude,
     upper(trim(open_data_channel_type, ' ')) AS channel,
     CAST(_loaded_at AS TIMESTAMP) AS _loaded_at
-  FROM service_requests
+  FROM {source}
 ),
 flagged AS (
   SELECT *,
@@ -65,8 +65,11 @@ fact AS (
 )"""
 
 
-def _with(body: str, extra: str = "") -> str:
-    return f"WITH {LAYERS}{extra}\n{body}"
+LAYERS = _LAYERS_TEMPLATE.replace("{source}", "service_requests")
+
+
+def _with(body: str, extra: str = "", source: str = "service_requests") -> str:
+    return f"WITH {_LAYERS_TEMPLATE.replace('{source}', source)}{extra}\n{body}"
 
 
 def _pct(part: str, total: str) -> str:
@@ -99,9 +102,9 @@ def _summary(source: str, keys: list[str]) -> str:
             f"{_pct('affected_rows', 'total_rows')} AS pct_affected FROM rows_")
 
 
-def _summary_query(source: str, keys: list[str], order: str = "") -> str:
+def _summary_query(source: str, keys: list[str], order: str = "", raw: str = "service_requests") -> str:
     extra, body = _summary(source, keys)
-    return _with(body + order, extra)
+    return _with(body + order, extra, raw)
 
 
 STAGED_LAYER = _with("SELECT * FROM staged")
@@ -388,3 +391,55 @@ AGENCY_BOROUGH_MATRIX = _with(
     "AS agency_rows, sum(CASE WHEN borough IN " + _BOROUGH_NAMES + " THEN 0 ELSE rows END) "
     "OVER (PARTITION BY agency_code) AS unknown_rows FROM (SELECT agency_code, borough, "
     "CAST(count(*) AS BIGINT) AS rows FROM staged GROUP BY 1, 2))")
+
+# Feed deliveries landed as raw text rows, with the load time the packaged jobs stamp.
+_FEED_FIELDS = _RAW_COLS
+LANDED_DELIVERIES = (
+    "SELECT " + ", ".join(f"CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' "
+                          f"THEN json_extract_string(payload, '$.\"{c}\"') END AS {c}" for c in _FEED_FIELDS)
+    + ", TIMESTAMP '2025-08-01 00:00:00' AS _loaded_at FROM api_records")
+
+_LANDED = f"({LANDED_DELIVERIES})"
+
+FEED_QUALITY_SUMMARY = _summary_query("flagged", [], " ORDER BY affected_rows DESC NULLS FIRST, dq_issue", _LANDED)
+
+FEED_HOURLY_DISTINCT_REQUESTS = _with(
+    "SELECT agency_code, date_trunc('hour', created_at) AS created_hour, "
+    "CAST(count(DISTINCT unique_key) AS BIGINT) AS requests FROM staged GROUP BY 1, 2", source=_LANDED)
+
+DISTINCT_PAYLOADS = (
+    "SELECT min(delivery_id) AS delivery_id, CAST(arg_min(fetched_at, delivery_id) AS TIMESTAMP) AS fetched_at, "
+    "payload, CAST(count(*) AS BIGINT) AS copies FROM api_records GROUP BY payload")
+
+FACT_WITH_CANONICAL_NAME = _with(
+    "SELECT f.*, d.canonical_name AS canonical_agency_name FROM fact f LEFT JOIN ("
+    "SELECT agency_code, agency_name AS canonical_name FROM (SELECT agency_code, agency_name, "
+    "row_number() OVER (PARTITION BY agency_code ORDER BY n DESC, agency_name ASC NULLS LAST) AS r "
+    "FROM (SELECT agency_code, agency_name, count(*) AS n FROM staged WHERE agency_code IS NOT NULL "
+    "GROUP BY 1, 2)) WHERE r = 1) d ON f.agency_code = d.agency_code")
+
+ACCEPTED_VALUE_VIOLATIONS = _with(
+    "SELECT c.check_id, v.value, CAST(sum(v.n) AS BIGINT) AS rows FROM check_rules c JOIN ("
+    "SELECT 'status' AS column_name, status AS value, count(*) AS n FROM staged GROUP BY 2 UNION ALL "
+    "SELECT 'borough', borough, count(*) FROM staged GROUP BY 2) v ON v.column_name = c.column_name "
+    "WHERE c.kind = 'accepted_values' AND c.relation = 'staged' AND c.where_sql IS NULL AND v.value IS NOT NULL "
+    "AND NOT list_contains(c.accepted, v.value) GROUP BY 1, 2")
+
+FACT_BY_MONTH = _with("SELECT *, strftime(created_at, '%Y-%m') AS created_month FROM fact")
+
+_TEXT_ONLY = ", ".join(f"'{c}'" for c in _RAW_COLS if c != "location")
+_ALL_NAMES = ", ".join(f"'{c}'" for c in _RAW_COLS)
+
+PAYLOAD_PROBLEMS = (
+    "WITH objects AS (SELECT delivery_id, payload FROM api_records "
+    "WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'), "
+    "fields AS (SELECT delivery_id, k, json_type(payload, '$.\"' || k || '\"') AS t FROM "
+    "(SELECT delivery_id, payload, unnest(json_keys(payload)) AS k FROM objects)) "
+    "SELECT delivery_id, 'not_object' AS problem, CAST(NULL AS VARCHAR) AS field FROM api_records "
+    "WHERE NOT json_valid(payload) OR json_type(payload) <> 'OBJECT' "
+    "UNION ALL SELECT delivery_id, 'missing_key', NULL FROM objects "
+    "WHERE json_type(payload, '$.unique_key') IS DISTINCT FROM 'VARCHAR' "
+    "OR json_extract_string(payload, '$.unique_key') = '' "
+    f"UNION ALL SELECT delivery_id, 'non_text_field', k FROM fields WHERE k IN ({_TEXT_ONLY}) "
+    "AND t NOT IN ('VARCHAR', 'NULL') "
+    f"UNION ALL SELECT delivery_id, 'extra_field', k FROM fields WHERE k NOT IN ({_ALL_NAMES})")

@@ -56,6 +56,16 @@ PAIRS = {
     "capped_paged_load": sql.CAPPED_PAGE_COUNTS,
     "quality_summary_by_load": sql.QUALITY_SUMMARY_BY_LOAD,
     "agency_borough_matrix": sql.AGENCY_BOROUGH_MATRIX,
+    "land_api_records": sql.LANDED_DELIVERIES,
+    "end_to_end_feed_build": sql.FEED_QUALITY_SUMMARY,
+    "stream_quality_counts": sql.FEED_QUALITY_SUMMARY,
+    "stream_hourly_request_counts": sql.FEED_HOURLY_DISTINCT_REQUESTS,
+    "stream_dedupe_deliveries": sql.DISTINCT_PAYLOADS,
+    "fact_with_canonical_agency": sql.FACT_WITH_CANONICAL_NAME,
+    "accepted_values_violations": sql.ACCEPTED_VALUE_VIOLATIONS,
+    "partitioned_fact_rebuild": sql.FACT_BY_MONTH,
+    "export_fact_to_database": sql.CLEAN_FACT,
+    "validate_api_payloads": sql.PAYLOAD_PROBLEMS,
 }
 
 
