@@ -226,21 +226,32 @@ def address_episodes(staged: DataFrame, gap_days: int = 7, min_requests: int = 3
     """Episodes of repeated complaints of one type at one address.
 
     Requests are ordered by creation per (address, type); a gap of more than
-    ``gap_days`` starts a new episode.  The window partitions by address and
-    type, whose groups are small; episodes with at least ``min_requests``
-    requests are returned.
+    ``gap_days`` starts a new episode.  Two requests in the same slot of
+    ``gap_days`` width are less than the gap apart, so a slot never splits
+    an episode: rows first aggregate (partially on each task) to one row per
+    (address, type, slot) with its first and last creation and its count,
+    and the gap window runs over those slots.  A busy address therefore
+    costs the window one row per slot of the data's time span, however many
+    requests it holds.  Episodes with at least ``min_requests`` requests are
+    returned.
     """
-    rows = (staged.where(~blank_or_null(F.col("incident_address")) & F.col("created_at").isNotNull())
-            .select(normalized_address(F.col("incident_address")).alias("address"), "complaint_type",
-                    "created_at"))
-    w = Window.partitionBy("address", "complaint_type").orderBy("created_at")
+    if gap_days <= 0:
+        raise ValueError("gap_days must be positive")
+    width = gap_days * MICROS_PER_DAY
     t = epoch_micros(F.col("created_at"))
-    gap = t - F.lag(t).over(w)
-    starts = rows.withColumn("_new", F.when(gap > gap_days * MICROS_PER_DAY, 1).otherwise(0))
+    slots = (staged.where(~blank_or_null(F.col("incident_address")) & F.col("created_at").isNotNull())
+             .select(normalized_address(F.col("incident_address")).alias("address"), "complaint_type",
+                     "created_at", (t - F.pmod(t, F.lit(width))).alias("_slot"))
+             .groupBy("address", "complaint_type", "_slot")
+             .agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"),
+                  F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("address", "complaint_type").orderBy("_slot")
+    gap = epoch_micros(F.col("_first")) - epoch_micros(F.lag("_last").over(w))
+    starts = slots.withColumn("_new", F.when(gap > width, 1).otherwise(0))
     numbered = starts.withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (numbered.groupBy("address", "complaint_type", "_episode")
-            .agg(F.min("created_at").alias("episode_start"), F.max("created_at").alias("episode_end"),
-                 F.count(F.lit(1)).alias("requests"))
+            .agg(F.min("_first").alias("episode_start"), F.max("_last").alias("episode_end"),
+                 F.sum("_n").alias("requests"))
             .where(F.col("requests") >= min_requests)
             .select("address", "complaint_type", "episode_start", "episode_end", "requests"))
 

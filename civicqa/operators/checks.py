@@ -22,6 +22,8 @@ from civicqa.functions import decimal_text, timestamp_text
 
 ROW_LEVEL_KINDS = ("not_null", "between", "length_between")
 REPORT_COLUMNS = ["check_id", "relation", "column_name", "kind", "severity", "failures", "status"]
+# Most rows one task builds from a single chunk of a key's leaked pairs.
+PAIR_CHUNK = 100_000
 
 
 @dataclass(frozen=True)
@@ -249,10 +251,17 @@ def leaked_rows(fact: DataFrame, flagged_blocked: DataFrame, key: str = "unique_
 
     Pairs are counted per key after a single aggregation of both key sets and
     expanded only for keys that actually leak, so no join of the two large
-    inputs is planned.
+    inputs is planned.  A key's pairs expand in chunks of at most
+    ``PAIR_CHUNK`` rows, and the chunks are spread over tasks by (key, chunk),
+    so a key with very many pairs neither builds one huge array nor lands in
+    a single task.
     """
     tagged = (fact.select(F.col(key), F.lit(1).alias("_a"), F.lit(0).alias("_b"))
               .unionByName(flagged_blocked.select(F.col(key), F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
     per_key = (tagged.where(F.col(key).isNotNull()).groupBy(key)
                .agg((F.sum("_a") * F.sum("_b")).alias("_pairs")).where(F.col("_pairs") > 0))
-    return per_key.select(F.explode(F.array_repeat(F.col(key), F.col("_pairs").cast("int"))).alias(key))
+    chunks = per_key.select(key, "_pairs", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.expr(f"(_pairs - 1) div {PAIR_CHUNK}"))).alias("_chunk"))
+    rows_in_chunk = F.least(F.lit(PAIR_CHUNK).cast("bigint"), F.col("_pairs") - F.col("_chunk") * PAIR_CHUNK)
+    return (chunks.repartition(key, "_chunk")
+            .select(F.explode(F.array_repeat(F.col(key), rows_in_chunk.cast("int"))).alias(key)))

@@ -5,16 +5,18 @@ distance k share a string reachable from each by at most k deletions, so an
 equi-join on (code, deletion variant) finds every close pair without
 comparing all pairs of a code.  Candidates are confirmed with ``levenshtein``
 and clustered by iterative minimum-label propagation, each round a join and
-an aggregate, with a reliable checkpoint to keep the plan short.
+an aggregate, with a reliable checkpoint to keep the plan short.  Rounds run
+until no label changes, which takes at most the longest shortest path in a
+cluster plus one; no round limit can cut a long chain of spellings short.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 50
-
 
 def name_form(c: Column) -> Column:
     """Lower case, runs of whitespace made one space, outer spaces removed."""
@@ -42,7 +44,7 @@ def close_pairs(forms: DataFrame, key: str, max_edits: int = 2) -> DataFrame:
     return cand.where(F.levenshtein("form_a", "form_b") <= max_edits)
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, key: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Minimum label per connected component.
 
     ``nodes``: (key, form, label); ``edges``: (key, form_a, form_b), undirected.
@@ -53,7 +55,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, key: str, max_rounds: i
         edges.select(key, F.col("form_b").alias("_src"), F.col("form_a").alias("_dst")))
     both = both.checkpoint(eager=True)
     labels = nodes.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for _ in count():
         sent = (both.join(labels.select(F.col(key), F.col("form").alias("_src"), "label"), [key, "_src"])
                 .groupBy(key, F.col("_dst").alias("form")).agg(F.min("label").alias("_offer")))
         updated = (labels.join(sent, [key, "form"], "left")

@@ -200,3 +200,71 @@ def test_episodes_split_on_gaps_longer_than_seven_days(spark):
            .orderBy("episode_start").collect()]
     assert got == [("1 MAIN ST", "Noise", day, day + dt.timedelta(days=10), 3),
                    ("1 MAIN ST", "Noise", day + dt.timedelta(days=20), day + dt.timedelta(days=22), 3)]
+
+
+def _brute_episodes(rows, gap, min_requests):
+    groups = defaultdict(list)
+    for addr, ctype, created in rows:
+        groups[(addr, ctype)].append(created)
+    out = []
+    for (addr, ctype), times in groups.items():
+        times.sort()
+        start, prev, n = times[0], times[0], 0
+        for t in times:
+            if t - prev > gap:
+                out.append((addr, ctype, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        out.append((addr, ctype, start, prev, n))
+    return sorted((e for e in out if e[4] >= min_requests), key=_episode_order)
+
+
+def _episode_order(e):
+    return e[0], e[1] or "", e[2]
+
+
+def test_episodes_of_a_hot_address_match_brute_force(spark):
+    import datetime as dt
+    from civicqa.operators.analyses import address_episodes
+    rnd = random.Random(11)
+    week = dt.timedelta(days=7)
+    slot_edge = dt.datetime(1970, 1, 1) + 2800 * week
+    rows = []
+    # One address holds most rows, with gaps of exactly seven days and one
+    # microsecond more on both sides of slot edges.
+    t = slot_edge - dt.timedelta(days=3)
+    for _ in range(2500):
+        t += rnd.choice([dt.timedelta(minutes=rnd.randint(0, 600)), week, week + dt.timedelta(microseconds=1),
+                         dt.timedelta(days=rnd.randint(1, 20))])
+        rows.append(("1 MAIN ST", "Noise", t))
+    rows += [("1 MAIN ST", "Noise", rows[5][2])] * 3
+    for addr in ("2 ELM ST", "3 OAK AVE"):
+        for ctype in ("Noise", "Heat", None):
+            base = slot_edge + dt.timedelta(days=rnd.randint(-30, 30))
+            rows += [(addr, ctype, base + dt.timedelta(hours=rnd.randint(0, 24 * 40))) for _ in range(rnd.randint(1, 9))]
+    rows.append(("4 PINE ST", "Heat", dt.datetime(1969, 12, 25)))
+    rows += [("4 PINE ST", "Heat", dt.datetime(1969, 12, 25) + d) for d in (week, 2 * week, 3 * week + dt.timedelta(seconds=1))]
+    staged = spark.createDataFrame([(a, c, ts) for a, c, ts in rows],
+                                   "incident_address string, complaint_type string, created_at timestamp").repartition(5)
+    got = sorted((tuple(r) for r in address_episodes(staged).collect()), key=_episode_order)
+    assert got == _brute_episodes(rows, week, 3)
+    assert len(got) > 10
+
+
+def test_leaked_pairs_of_one_key_span_several_chunks(spark):
+    from civicqa.operators.checks import PAIR_CHUNK, leaked_rows
+    clean, dirty = 401, 300
+    assert clean * dirty > PAIR_CHUNK
+    fact = spark.createDataFrame([("hot",)] * clean + [("a",), ("b",), (None,)], "unique_key string")
+    blocked = spark.createDataFrame([("hot",)] * dirty + [("a",), ("a",), ("c",), (None,)], "unique_key string")
+    got = {r["unique_key"]: r["n"] for r in leaked_rows(fact, blocked).groupBy("unique_key")
+           .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"hot": clean * dirty, "a": 2}
+
+
+def test_a_long_chain_of_spellings_forms_one_cluster(spark):
+    names = [f"b{'a' * (2 * i)}" for i in range(60)] + ["zzzz zzzz"]
+    staged = spark.createDataFrame([("X", n) for n in names], "agency_code string, agency_name string")
+    got = {r["agency_name"]: (r["cluster_name"], r["cluster_size"]) for r in name_clusters(staged).collect()}
+    assert got == {**{n: ("b", 60) for n in names[:60]}, "zzzz zzzz": ("zzzz zzzz", 1)}
