@@ -44,25 +44,25 @@ def test_each_check_kind_counts_as_declared(spark):
     ]
     relations, _ = _relations(spark, rows)
     checks = [
-        Check("C1", "staged", "unique_key", "not_null"),
-        Check("C2", "staged", "unique_key", "not_null", where_sql="status = 'CLOSED'"),
-        Check("C3", "staged", "unique_key", "unique"),
-        Check("C4", "staged", "status", "accepted_values", accepted=("CLOSED", "OPEN")),
-        Check("C5", "staged", "created_at", "between", min_value="2010-01-01T00:00:00"),
-        Check("C6", "staged", "agency_code", "length_between", min_value="1", max_value="10"),
-        Check("C7", "staged", "latitude", "between", severity="warn", where_sql="latitude is not null",
+        Check("key_present", "staged", "unique_key", "not_null"),
+        Check("closed_key_present", "staged", "unique_key", "not_null", where_sql="status = 'CLOSED'"),
+        Check("key_unique", "staged", "unique_key", "unique"),
+        Check("status_known", "staged", "status", "accepted_values", accepted=("CLOSED", "OPEN")),
+        Check("created_in_range", "staged", "created_at", "between", min_value="2010-01-01T00:00:00"),
+        Check("agency_length", "staged", "agency_code", "length_between", min_value="1", max_value="10"),
+        Check("lat_in_box", "staged", "latitude", "between", severity="warn", where_sql="latitude is not null",
               min_value="40.4", max_value="40.95"),
-        Check("C8", "fact", "unique_key", "no_blocked_match"),
+        Check("no_leaks", "fact", "unique_key", "no_blocked_match"),
     ]
     report = {r["check_id"]: r for r in run_checks(spark, relations, checks, AS_OF).collect()}
-    assert report["C1"]["failures"] == 1 and report["C1"]["status"] == "fail"
-    assert report["C2"]["failures"] == 1
-    assert report["C3"]["failures"] == 1
-    assert report["C4"]["failures"] == 2
-    assert report["C5"]["failures"] == 1
-    assert report["C6"]["failures"] == 1
-    assert report["C7"]["failures"] == 1 and report["C7"]["status"] == "warn"
-    assert report["C8"]["failures"] == 0 and report["C8"]["status"] == "pass"
+    assert report["key_present"]["failures"] == 1 and report["key_present"]["status"] == "fail"
+    assert report["closed_key_present"]["failures"] == 1
+    assert report["key_unique"]["failures"] == 1
+    assert report["status_known"]["failures"] == 2
+    assert report["created_in_range"]["failures"] == 1
+    assert report["agency_length"]["failures"] == 1
+    assert report["lat_in_box"]["failures"] == 1 and report["lat_in_box"]["status"] == "warn"
+    assert report["no_leaks"]["failures"] == 0 and report["no_leaks"]["status"] == "pass"
 
 
 def test_violation_rows_render_values_as_plain_text(spark):

@@ -42,23 +42,23 @@ def test_fact_filter_reaches_the_scan_as_data_filters(spark, sf_small):
 def test_gate_publishes_clean_builds_and_keeps_old_marts_when_blocked(spark, scratch_dir):
     import datetime as dt
     as_of = dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
-    checks = [Check("S1", "staged", "unique_key", "not_null"),
-              Check("S2", "staged", "latitude", "between", "warn", "latitude is not null", None, "40.4", "40.95"),
-              Check("F1", "flagged", "unique_key", "unique"),
-              Check("X1", "fact", "unique_key", "not_null"),
-              Check("D1", "dimension", "agency_code", "unique")]
+    checks = [Check("key_present", "staged", "unique_key", "not_null"),
+              Check("lat_in_box", "staged", "latitude", "between", "warn", "latitude is not null", None, "40.4", "40.95"),
+              Check("flagged_key_unique", "flagged", "unique_key", "unique"),
+              Check("fact_key_present", "fact", "unique_key", "not_null"),
+              Check("dim_code_unique", "dimension", "agency_code", "unique")]
     good = build_layers(raw_frame(spark, [{"unique_key": "1"}, {"unique_key": "2", "latitude": "41.5"}]))
     result = gated_build(spark, good, checks, as_of, scratch_dir)
     assert all(r["published"] for r in result.marts.collect())
     assert not result.failed
-    assert {r["check_id"]: r["status"] for r in result.report.collect()}["S2"] == "warn"
+    assert {r["check_id"]: r["status"] for r in result.report.collect()}["lat_in_box"] == "warn"
     before = spark.table("marts.fct_requests").count()
 
     bad = build_layers(raw_frame(spark, [{"unique_key": None}, {"unique_key": "3"}, {"unique_key": "3"}]))
     result = gated_build(spark, bad, checks, as_of, scratch_dir)
     marts = {r["mart"]: (r["published"], r["blocked_by"]) for r in result.marts.collect()}
-    assert marts == {"fct_requests": (False, ["F1", "S1"]), "dim_agency": (False, ["S1"]),
-                     "mart_dq_summary": (False, ["F1", "S1"])}
+    assert marts == {"fct_requests": (False, ["flagged_key_unique", "key_present"]), "dim_agency": (False, ["key_present"]),
+                     "mart_dq_summary": (False, ["flagged_key_unique", "key_present"])}
     assert result.failed
     assert spark.table("marts.fct_requests").count() == before
 
