@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,23 @@ def test_incremental_upsert_equals_latest_over_all_versions(spark, sf_small):
         delivered_versions(jobs.api_records(spark, sf_small)))
     expected = ver.current_state(versions)
     assert norm_rows(merged) == norm_rows(expected.collect()) == norm_rows(again)
+
+
+def test_merge_reads_only_the_buckets_incoming_keys_fall_in(spark, scratch_dir):
+    path = f"{scratch_dir}/store"
+    rows = spark.range(2000).selectExpr("cast(id as string) as unique_key", "id as v")
+    merge_by_key(spark, path, rows, "unique_key", lambda stored, new: new, buckets=16)
+    seen = {}
+
+    def combine(stored, new):
+        seen["plan"] = stored._jdf.queryExecution().executedPlan().toString()
+        seen["rows"] = stored.count()
+        return stored.join(new.select("unique_key"), "unique_key", "left_anti").unionByName(new)
+
+    incoming = spark.createDataFrame([("7", -1)], "unique_key string, v long")
+    merged = merge_by_key(spark, path, incoming, "unique_key", combine)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(key_bucket#\d+ (=|IN) ", seen["plan"])
+    assert "Exchange" not in seen["plan"]
+    assert 0 < seen["rows"] < 2000 // 4
+    assert merged.count() == 2000
+    assert merged.where("unique_key = '7'").first()["v"] == -1
