@@ -5,12 +5,14 @@ partition per page offset, and each task fetches its page and yields one row
 per JSON object, so pages download in parallel and no object passes through
 the driver.  The number of pages is planned from ``max_rows`` (rounded up to
 whole pages, as the loader's cap between pages does); pages past the end of
-the feed come back empty and yield nothing.
+the feed come back empty and yield nothing.  Without a cap, ``read_feed_to_end``
+reads waves of pages in parallel until a wave holds a short page.
 
 Options: ``url`` (with ``{offset}`` and ``{limit}`` placeholders, or a base
 URL to which ``$limit``, ``$offset`` and ``$order=:id`` are added),
 ``page_size`` (default 50000), ``max_rows`` (default 500000), ``token``
-(sent as ``X-App-Token``), ``timeout`` seconds (default 60) and ``run_id``.
+(sent as ``X-App-Token``), ``timeout`` seconds (default 60), ``run_id``, and
+``first_offset`` (default 0), the offset of the first planned page.
 An HTTP error fails the task, and Spark retries it.
 
 Rows: (run_id, page_offset, position, fetched_at, payload); landing them
@@ -24,6 +26,7 @@ import json
 import math
 import urllib.parse
 import urllib.request
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -56,9 +59,11 @@ class PagedJsonReader(DataSourceReader):
         self.token = options.get("token")
         self.timeout = float(options.get("timeout", 60))
         self.run_id = int(options.get("run_id", 0))
+        self.first_offset = int(options.get("first_offset", 0))
 
     def partitions(self):
-        return [PageOffset(i * self.page_size) for i in range(page_count(self.max_rows, self.page_size))]
+        return [PageOffset(self.first_offset + i * self.page_size)
+                for i in range(page_count(self.max_rows, self.page_size))]
 
     def read(self, partition: PageOffset):
         request = urllib.request.Request(page_url(self.url, partition.offset, self.page_size))
@@ -84,11 +89,36 @@ class PagedJsonFeed(DataSource):
 
 
 def read_feed(spark: SparkSession, url: str, page_size: int = 50_000, max_rows: int = 500_000,
-              token: str | None = None, run_id: int = 0) -> DataFrame:
+              token: str | None = None, run_id: int = 0, first_offset: int = 0) -> DataFrame:
     """The feed's objects as rows, one input partition per page."""
     spark.dataSource.register(PagedJsonFeed)
     reader = (spark.read.format(PagedJsonFeed.name()).option("url", url).option("page_size", page_size)
-              .option("max_rows", max_rows).option("run_id", run_id))
+              .option("max_rows", max_rows).option("run_id", run_id).option("first_offset", first_offset))
     if token:
         reader = reader.option("token", token)
     return reader.load()
+
+
+def read_feed_to_end(spark: SparkSession, url: str, page_size: int = 50_000, token: str | None = None,
+                     run_id: int = 0, pages_per_wave: int | None = None) -> DataFrame:
+    """Every object of the feed, without a row cap: an empty or short page is the end.
+
+    Pages are fetched in waves of ``pages_per_wave`` (default: the cluster's
+    parallelism), one task per page.  Each wave is checkpointed to the
+    shared checkpoint folder, so no page is fetched twice and a lost
+    executor cannot lose fetched rows; only the wave's per-page row counts
+    reach the driver to decide whether another wave is needed.  Pages after
+    the first short page are dropped, as a sequential loader never reads them.
+    """
+    wave_pages = pages_per_wave or spark.sparkContext.defaultParallelism
+    waves, offset = [], 0
+    while True:
+        wave = read_feed(spark, url, page_size, wave_pages * page_size, token, run_id, offset).checkpoint(eager=True)
+        rows = dict(wave.groupBy("page_offset").count().collect())
+        short = [o for o in range(offset, offset + wave_pages * page_size, page_size) if rows.get(o, 0) < page_size]
+        if short:
+            waves.append(wave.where(wave["page_offset"] <= short[0]))
+            break
+        waves.append(wave)
+        offset += wave_pages * page_size
+    return reduce(DataFrame.unionByName, waves)

@@ -140,3 +140,24 @@ def test_parsed_records_land_as_text(spark):
     assert got[0]["unique_key"] == "5" and json.loads(got[0]["location"]) == {"latitude": "40.7"}
     assert got[0]["status"] == " Open" and got[0]["borough"] is None and "extra" not in got[0].asDict()
     assert got[1]["location"] is None and got[0]["_loaded_at"] == T0
+
+
+def test_http_reader_without_a_cap_reads_waves_until_a_short_page(spark, scratch_dir):
+    from civicqa.sources.http_feed import read_feed_to_end
+    # Made-up pages served as local files; pages past the end are empty, as a feed returns them.
+    objects = [{"unique_key": str(i)} for i in range(11)]
+    for offset in range(0, 30, 2):
+        with open(f"{scratch_dir}/page_{offset}.json", "w") as fh:
+            json.dump(objects[offset:offset + 2], fh)
+    # A full page after the short one is never part of the load.
+    with open(f"{scratch_dir}/page_12.json", "w") as fh:
+        json.dump([{"unique_key": "late1"}, {"unique_key": "late2"}], fh)
+    rows = read_feed_to_end(spark, f"file://{scratch_dir}/page_{{offset}}.json", page_size=2, pages_per_wave=2)
+    got = [json.loads(r["payload"])["unique_key"] for r in rows.orderBy("page_offset", "position").collect()]
+    assert got == [str(i) for i in range(11)]
+    # Four objects in pages of two: both pages are full, so the next wave's empty page ends the load.
+    for offset in range(0, 8, 2):
+        with open(f"{scratch_dir}/even_{offset}.json", "w") as fh:
+            json.dump(objects[offset:offset + 2] if offset < 4 else [], fh)
+    exact = read_feed_to_end(spark, f"file://{scratch_dir}/even_{{offset}}.json", page_size=2, pages_per_wave=2)
+    assert sorted(json.loads(r["payload"])["unique_key"] for r in exact.collect()) == ["0", "1", "2", "3"]
