@@ -369,11 +369,15 @@ def resume_interrupted_load(spark, data_dir):
 
 
 def validate_api_payloads(spark, data_dir):
-    """Schema problems per delivery; bad deliveries are also written apart for review."""
-    records = api_records(spark, data_dir)
-    _, bad = feed.split_valid(records)
-    publish_table(bad, _root(spark), "quarantine", "api_records_invalid")
-    return feed.validate_payloads(records)
+    """Schema problems per delivery; bad deliveries are also written apart for review.
+
+    Only bad deliveries have problems, so the problem rows are listed from
+    the quarantine table just written: all payloads are parsed once, and
+    only the bad ones a second time.
+    """
+    _, bad = feed.split_valid(api_records(spark, data_dir))
+    quarantined = publish_table(bad, _root(spark), "quarantine", "api_records_invalid")
+    return feed.validate_payloads(quarantined)
 
 
 def payload_field_profile(spark, data_dir):

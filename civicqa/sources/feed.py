@@ -95,14 +95,13 @@ def payload_field_profile(records: DataFrame) -> DataFrame:
             .groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("deliveries")))
 
 
-def validate_payloads(records: DataFrame) -> DataFrame:
-    """(delivery_id, problem, field) for every way a delivery breaks the landing schema.
+def with_payload_problems(records: DataFrame) -> DataFrame:
+    """Records with ``_problems``: every way the payload breaks the landing schema, as an array of
+    (problem, field), empty when the delivery is landable.
 
-    One pass, no shuffle: each payload is parsed once into a VARIANT, and
-    its problems are built as an array and exploded.
+    The payload is parsed once into a VARIANT and checked without a shuffle.
     """
-    v = F.try_parse_json("payload")
-    base = records.select("delivery_id", v.alias("_v"))
+    parsed = records.withColumn("_v", F.try_parse_json("payload"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     key_ok = F.coalesce((F.schema_of_variant(F.expr("_v:unique_key")) == "STRING")
                         & (F.expr("cast(_v:unique_key as string)") != ""), F.lit(False))
@@ -124,15 +123,28 @@ def validate_payloads(records: DataFrame) -> DataFrame:
         F.when(~key_ok, F.array(entry("missing_key", F.lit(None)))).otherwise(F.array().cast(f"array<{problem}>")),
         F.coalesce(non_text, F.array().cast(f"array<{problem}>")),
         F.coalesce(extra, F.array().cast(f"array<{problem}>"))))
-    return base.select("delivery_id", F.explode(problems).alias("_p")).select(
-        "delivery_id", "_p.problem", "_p.field")
+    return parsed.withColumn("_problems", problems).drop("_v")
+
+
+def validate_payloads(records: DataFrame) -> DataFrame:
+    """(delivery_id, problem, field) for every way a delivery breaks the landing schema.
+
+    One pass, no shuffle: each payload's problem array is exploded.
+    """
+    return (with_payload_problems(records.select("delivery_id", "payload"))
+            .select("delivery_id", F.explode("_problems").alias("_p"))
+            .select("delivery_id", "_p.problem", "_p.field"))
 
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(landable deliveries, deliveries set apart for review) by ``validate_payloads``."""
-    bad = validate_payloads(records).select(F.col("delivery_id").alias("_bad")).distinct()
-    return (records.join(bad, records["delivery_id"] == bad["_bad"], "left_anti"),
-            records.join(bad, records["delivery_id"] == bad["_bad"], "left_semi"))
+    """(landable deliveries, deliveries set apart for review) by their payload problems.
+
+    A filter on each row's own problem list, so neither side needs a join
+    or a shuffle.
+    """
+    checked = with_payload_problems(records)
+    clean = F.size("_problems") == 0
+    return checked.where(clean).drop("_problems"), checked.where(~clean).drop("_problems")
 
 
 def run_delivery_summary(records: DataFrame) -> DataFrame:
