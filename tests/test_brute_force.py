@@ -268,3 +268,17 @@ def test_a_long_chain_of_spellings_forms_one_cluster(spark):
     staged = spark.createDataFrame([("X", n) for n in names], "agency_code string, agency_name string")
     got = {r["agency_name"]: (r["cluster_name"], r["cluster_size"]) for r in name_clusters(staged).collect()}
     assert got == {**{n: ("b", 60) for n in names[:60]}, "zzzz zzzz": ("zzzz zzzz", 1)}
+
+
+def test_attached_flags_keep_null_key_rows_and_multiply_repeated_keys(spark):
+    from civicqa.operators.analyses import attach_flags
+    fact_rows = [(None, f"n{i}") for i in range(300)] + [("k1", "a"), ("k1", "b"), ("k2", "c"), ("k3", "d")]
+    flag_rows = [("k1", True), ("k1", False), ("k2", None), (None, True), ("k4", True)]
+    fact = spark.createDataFrame(fact_rows, "unique_key string, note string").repartition(4)
+    flagged = spark.createDataFrame(flag_rows, "unique_key string, is_x boolean")
+    got = sorted((tuple(r) for r in attach_flags(fact, flagged, ["is_x"]).collect()), key=repr)
+    want = []
+    for k, note in fact_rows:
+        hits = [f for fk, f in flag_rows if k is not None and fk == k]
+        want += [(k, note, f) for f in hits] or [(k, note, None)]
+    assert got == sorted(want, key=repr)
