@@ -17,6 +17,7 @@ from civicqa.functions import (
 )
 from civicqa.functions.timing import MICROS_PER_MINUTE, epoch_micros
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking, flag_bad_coordinates
+from civicqa.operators.joins import left_join_spreading_nulls
 from civicqa.operators.ranks import values_at_fractions
 from civicqa.schema import BOROUGHS, CLOSED_STATUS, MAX_RESPONSE_DAYS
 
@@ -28,17 +29,11 @@ def attach_flags(fact: DataFrame, flagged: DataFrame, flags: list[str] = FLAG_CO
     A left join: unmatched fact rows keep NULL flags, and repeated keys
     multiply rows.  Both sides grow with the data, so no side is broadcast
     by hint; the planner shuffles both on the key (or broadcasts at run time
-    when a side turns out small).  A NULL key never matches, yet hashing it
-    would send every NULL-key fact row to one task; a second join column,
-    a hash of the row for NULL keys and 0 otherwise, spreads those rows
-    while matching keys compare as before.
+    when a side turns out small).  NULL-key fact rows are spread over tasks
+    rather than hashed into one.
     """
-    spread = F.when(F.col(key).isNull(), F.xxhash64(*[F.col(c) for c in fact.columns])).otherwise(F.lit(0))
-    left = fact.withColumn("_spread", spread)
-    right = flagged.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.lit(0).cast("bigint").alias("_rs"),
-                                                         *flags)
-    cond = (left[key] == right["_k"]) & (left["_spread"] == right["_rs"])
-    return left.join(right, cond, "left").drop("_k", "_rs", "_spread")
+    right = flagged.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), *flags)
+    return left_join_spreading_nulls(fact, right, key, "_k")
 
 
 def _absent(c: Column) -> Column:

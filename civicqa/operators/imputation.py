@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicqa.operators.analyses import grid_cell, zip_class
+from civicqa.operators.joins import left_join_spreading_nulls
 from civicqa.schema import BOROUGHS
 
 MIN_SUPPORT = 3
@@ -58,7 +59,9 @@ def predict(rows: DataFrame, models: dict[str, DataFrame], fallback: str,
     """Rows with predicted_borough, evidence (the column used) and confidence."""
     out = rows
     for n, model in models.items():
-        out = out.join(model, f"_ev_{n}", "left")
+        # Rows without this evidence (NULL) are spread over tasks, not hashed into one.
+        out = left_join_spreading_nulls(out, model.withColumnRenamed(f"_ev_{n}", "_model_key"), f"_ev_{n}",
+                                        "_model_key")
     options = [F.when(F.col(f"_sup_{n}") >= min_support,
                       F.struct(F.col(f"_conf_{n}").alias("confidence"), F.col(f"_sup_{n}").alias("support"),
                                F.lit(n).alias("evidence"), F.col(f"_pred_{n}").alias("borough")))
