@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -265,3 +265,20 @@ def leaked_rows(fact: DataFrame, flagged_blocked: DataFrame, key: str = "unique_
     rows_in_chunk = F.least(F.lit(PAIR_CHUNK).cast("bigint"), F.col("_pairs") - F.col("_chunk") * PAIR_CHUNK)
     return (chunks.repartition(key, "_chunk")
             .select(F.explode(F.array_repeat(F.col(key), rows_in_chunk.cast("int"))).alias(key)))
+
+
+def append_report(report: DataFrame, path: str, run_at: dt.datetime) -> None:
+    """Append one run's check report, stamped with the run's time, to the report history at ``path``."""
+    (report.select(F.lit(run_at).cast("timestamp").alias("run_at"), *REPORT_COLUMNS)
+     .write.mode("append").parquet(path))
+
+
+def report_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored run of every check, with the change in failures since that check's previous run.
+
+    The window holds one row per run of a check, so it grows with the
+    number of runs, not with the data checked.
+    """
+    w = Window.partitionBy("check_id").orderBy("run_at")
+    return spark.read.parquet(path).select(
+        "run_at", *REPORT_COLUMNS, (F.col("failures") - F.lag("failures").over(w)).alias("failures_change"))

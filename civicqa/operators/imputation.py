@@ -86,3 +86,35 @@ def impute_borough(staged: DataFrame) -> DataFrame:
         "unique_key", "created_at", "agency_code", "borough", "incident_zip", "city", "community_board",
         *[f"_ev_{n}" for n in evidence_columns()])
     return predict(unknown, train(known), fallback)
+
+
+def holdout_accuracy(staged: DataFrame, folds: int = 5, fold: int = 0,
+                     min_support: int = MIN_SUPPORT) -> DataFrame:
+    """How well the vote model predicts boroughs it has not seen, per evidence column.
+
+    Rows with a known borough are split by a hash of (unique_key,
+    created_at) into ``folds`` parts; the model is trained on all parts but
+    ``fold`` and predicts the held-out part, whose true borough is known.
+    Every known row is used, either to train or to test.  For each evidence
+    column the model fell back on (``overall`` is the most common training
+    borough), and for ``all`` rows together: held-out rows, correct
+    predictions, accuracy, and the accuracy of always answering the most
+    common training borough, the baseline a model must beat.
+    """
+    rows = with_evidence(staged).where(F.col("borough").isin(BOROUGHS))
+    in_fold = F.pmod(F.xxhash64("unique_key", "created_at"), F.lit(folds)) == fold
+    train_rows, test_rows = rows.where(~in_fold), rows.where(in_fold)
+    majority_row = train_rows.groupBy("borough").count().orderBy(F.desc("count"), "borough").first()
+    majority = majority_row["borough"] if majority_row else BOROUGHS[0]
+    test_rows = test_rows.select("unique_key", "borough", *[f"_ev_{n}" for n in evidence_columns()])
+    predicted = predict(test_rows, train(train_rows), majority, min_support)
+    scored = predicted.select(
+        "evidence", (F.col("predicted_borough") == F.col("borough")).alias("_hit"),
+        (F.col("borough") == F.lit(majority)).alias("_base_hit"))
+    return (scored.rollup("evidence")
+            .agg(F.grouping("evidence").alias("_total"), F.count(F.lit(1)).alias("held_out_rows"),
+                 F.count_if("_hit").alias("correct"), F.count_if("_base_hit").alias("_base"))
+            .select(F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.col("evidence")).alias("evidence"),
+                    "held_out_rows", "correct",
+                    (F.col("correct") / F.col("held_out_rows")).alias("accuracy"),
+                    (F.col("_base") / F.col("held_out_rows")).alias("majority_accuracy")))

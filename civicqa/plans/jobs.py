@@ -21,11 +21,12 @@ from civicqa.operators import raw_audit as audit
 from civicqa.operators import summaries as summ
 from civicqa.operators import versions as ver
 from civicqa.operators.checks import (
-    accepted_value_violations, duplicate_keys, leaked_rows, load_checks, run_checks, violation_rows,
+    accepted_value_violations, append_report, duplicate_keys, leaked_rows, load_checks, report_history, run_checks,
+    violation_rows,
 )
 from civicqa.operators.clustering import name_clusters
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking
-from civicqa.operators.imputation import impute_borough
+from civicqa.operators.imputation import holdout_accuracy, impute_borough
 from civicqa.plans.build import gated_build
 from civicqa.plans.pipeline import Layers, build_layers, with_created_month
 from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
@@ -142,6 +143,11 @@ def impute_unknown_borough(spark, data_dir):
     return impute_borough(layers(spark, data_dir).staged)
 
 
+def borough_imputation_accuracy(spark, data_dir):
+    """Held-out accuracy of the borough model per evidence column, against always guessing the top borough."""
+    return holdout_accuracy(layers(spark, data_dir).staged)
+
+
 # -- summaries ----------------------------------------------------------------------
 
 def closed_scope_summary(spark, data_dir):
@@ -190,6 +196,19 @@ def fact_exclusion_reconciliation(spark, data_dir):
 
 # -- checks -------------------------------------------------------------------------
 
+def check_report_history(spark, data_dir):
+    """Run the check suite, append its report with the run time, and return every stored run.
+
+    Failures per check can then be trended across builds; each row also
+    carries the change since that check's previous run.
+    """
+    lay = layers(spark, data_dir)
+    report = run_checks(spark, lay.relations(), check_list(spark, data_dir), CHECK_AS_OF)
+    path = _store(spark, data_dir, "check_report_history")
+    append_report(report, path, dt.datetime.now(dt.timezone.utc))
+    return report_history(spark, path)
+
+
 def run_check_suite(spark, data_dir):
     lay = layers(spark, data_dir)
     report = run_checks(spark, lay.relations(), check_list(spark, data_dir), CHECK_AS_OF)
@@ -384,6 +403,11 @@ def payload_field_profile(spark, data_dir):
     return feed.payload_field_profile(api_records(spark, data_dir))
 
 
+def delivery_lag_by_fetch_hour(spark, data_dir):
+    """Per fetch hour, how long after creation deliveries arrive (p50, p90, max), to size stream state."""
+    return feed.delivery_lag_by_fetch_hour(api_records(spark, data_dir))
+
+
 def run_delivery_summary(spark, data_dir):
     return feed.run_delivery_summary(api_records(spark, data_dir))
 

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicqa.functions.parse import parse_timestamp
+from civicqa.functions.timing import MICROS_PER_HOUR, elapsed_micros
+from civicqa.operators.ranks import values_at_fractions
 from civicqa.schema import FIELDS_AS_TEXT, LOADED_AT, RAW_FIELDS
 
 PAGE_SIZE = 50_000
@@ -212,3 +215,29 @@ def capped_records(records: DataFrame, plan: DataFrame) -> DataFrame:
     taken = plan.where("loaded").select(F.col("run_id").alias("_run"), F.col("page_offset").alias("_offset"))
     cond = (records["run_id"] == taken["_run"]) & (records["page_offset"] == taken["_offset"])
     return records.join(taken, cond, "left_semi")
+
+
+def delivery_lag_by_fetch_hour(records: DataFrame) -> DataFrame:
+    """Per hour of fetch: how long after their creation deliveries arrive.
+
+    The lag is fetch time minus the payload's ``created_date`` (read
+    leniently: text that does not parse counts as untimed).  Per hour:
+    deliveries, timed deliveries, deliveries created after they were
+    fetched (clock problems), and the exact 50th and 90th percentile and
+    the largest lag in hours.  Percentiles are discrete, the lag at rank
+    ceil(q * n), and are computed without putting an hour's rows in one
+    task, so a burst hour does not stall the job.  The percentiles size how
+    long a stream must keep state for late deliveries.
+    """
+    created = parse_timestamp(F.get_json_object(F.col("payload"), "$.created_date"), strict=False)
+    rows = records.select(F.date_trunc("hour", "fetched_at").alias("fetch_hour"),
+                          elapsed_micros(created, F.col("fetched_at")).alias("_lag_us"))
+    counts = rows.groupBy("fetch_hour").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count("_lag_us").alias("timed_deliveries"),
+        F.count_if(F.col("_lag_us") < 0).alias("created_after_fetch"), F.max("_lag_us").alias("_max_us"))
+    ranks = values_at_fractions(rows, ["fetch_hour"], "_lag_us", {"_p50_us": 0.5, "_p90_us": 0.9})
+    hours = {name: F.col(f"_{name}_us") / F.lit(MICROS_PER_HOUR) for name in ("p50", "p90", "max")}
+    return (counts.join(ranks.drop("n"), counts["fetch_hour"].eqNullSafe(ranks["fetch_hour"]), "left")
+            .select(counts["fetch_hour"], "deliveries", "timed_deliveries", "created_after_fetch",
+                    hours["p50"].alias("p50_lag_hours"), hours["p90"].alias("p90_lag_hours"),
+                    hours["max"].alias("max_lag_hours")))
