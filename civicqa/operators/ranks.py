@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PID = "_pid"
+# Largest table of wanted ranks (groups x fractions rows) sent whole to every task.
+BROADCAST_WANTED_ROWS = 1_000_000
 
 
 def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
@@ -26,7 +28,7 @@ def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str], prefix: str)
 
 
 def values_at_fractions(df: DataFrame, keys: list[str], value: str,
-                        fractions: dict[str, float]) -> DataFrame:
+                        fractions: dict[str, float], broadcast_rows: int = BROADCAST_WANTED_ROWS) -> DataFrame:
     """Per group: n and, for each named fraction q, the value at rank ceil(q * n) ascending.
 
     This is the discrete percentile (no interpolation): for q = 0.5 it is the
@@ -37,6 +39,12 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
     row's position within its task comes from ``monotonically_increasing_id``
     (task index in the high bits, row order in the low bits), so no second
     shuffle is needed to number rows.
+
+    The table of wanted ranks has at most one row per group and fraction.
+    When that bound, from a count of distinct groups (a scan of the group
+    columns only), is at most ``broadcast_rows``, the table is broadcast and
+    rows are matched in the tasks that sorted them; otherwise both sides are
+    shuffled on (task, group).
     """
     base = df.select(*keys, value).where(F.col(value).isNotNull())
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
@@ -60,6 +68,9 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
     for t in targets.values():
         holds = holds | ((t > F.col("_offset")) & (t <= F.col("_offset") + F.col("_n")))
     offsets = offsets.where(holds)
+    groups = base.select(*keys).distinct().count() if keys else 1
+    if groups * len(fractions) <= broadcast_rows:
+        offsets = F.broadcast(offsets)
 
     cond = (pos[_PID] == offsets["_o" + _PID]) & _keys_equal(pos, offsets, keys, "_o")
     ranked = pos.join(offsets, cond, "inner").withColumn(

@@ -15,14 +15,15 @@ from civicqa.plans import jobs
 from tests.rows import raw_frame
 
 
-def test_rank_selection_matches_sorting_with_a_hot_group(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_rank_selection_matches_sorting_with_a_hot_group(spark, broadcast_rows):
     rnd = random.Random(7)
     rows = [("hot", rnd.choice([1.0, 2.0, 2.0, 3.5, rnd.random()])) for _ in range(3000)]
     rows += [(g, rnd.random() * 10) for g in ("a", "b", None) for _ in range(rnd.randint(1, 40))]
     rows += [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     got = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in
-           values_at_fractions(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}).collect()}
+           values_at_fractions(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, broadcast_rows).collect()}
     groups = defaultdict(list)
     for g, v in rows:
         if v is not None:
