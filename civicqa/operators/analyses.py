@@ -18,7 +18,7 @@ from civicqa.functions import (
 from civicqa.functions.timing import MICROS_PER_MINUTE, epoch_micros
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking, flag_bad_coordinates
 from civicqa.operators.joins import left_join_spreading_nulls
-from civicqa.operators.ranks import values_at_fractions
+from civicqa.operators.ranks import BROADCAST_WANTED_ROWS, top_k_per_group, values_at_fractions
 from civicqa.schema import BOROUGHS, CLOSED_STATUS, MAX_RESPONSE_DAYS
 
 
@@ -297,3 +297,70 @@ def agency_borough_matrix(staged: DataFrame) -> DataFrame:
                         unknown.alias("_unknown")).select(
         "agency_code", "borough", "rows", "agency_rows",
         percent_half_up("_unknown", "agency_rows").alias("pct_unknown_borough"))
+
+
+def stale_open_by_board(flagged: DataFrame, as_of: dt.datetime, fraction: float = 0.9,
+                        broadcast_rows: int = BROADCAST_WANTED_ROWS) -> DataFrame:
+    """Per community board: open requests, and how many are older than the board usually needs.
+
+    "Usually" is the board's own ``fraction`` percentile of response hours
+    over documented closures (exact, discrete).  A request is open when it
+    has no closing time; its age is measured at ``as_of``.  Per board: open
+    requests, those older than the threshold, the oldest creation time,
+    documented closures behind the threshold and the threshold itself
+    (NULL, and nothing counted as stale, for a board without closures).
+
+    The threshold table has one row per board; it is broadcast when a count
+    of distinct boards among open requests bounds it under
+    ``broadcast_rows``, so open requests are compared where they are read
+    and a busy board is never gathered into one task.
+    """
+    closures = documented_closures(flagged)
+    thresholds = values_at_fractions(closures, ["community_board"], "response_time_hours", {"_threshold": fraction})
+    thresholds = thresholds.select(F.col("community_board").alias("_b"), F.col("n").alias("_closures"), "_threshold")
+    age_hours = (F.lit(int(as_of.timestamp() * 1_000_000)) - epoch_micros(F.col("created_at"))) / F.lit(MICROS_PER_HOUR)
+    open_rows = (flagged.where(F.col("closed_at").isNull() & F.col("created_at").isNotNull())
+                 .select("community_board", "created_at", age_hours.alias("_age")))
+    if open_rows.select("community_board").distinct().count() <= broadcast_rows:
+        thresholds = F.broadcast(thresholds)
+    joined = open_rows.join(thresholds, open_rows["community_board"].eqNullSafe(thresholds["_b"]), "left")
+    return joined.groupBy("community_board").agg(
+        F.count(F.lit(1)).alias("open_requests"),
+        F.count_if(F.col("_age") > F.col("_threshold")).alias("stale_requests"),
+        F.min("created_at").alias("oldest_open_created_at"),
+        F.coalesce(F.max("_closures"), F.lit(0)).alias("closures"),
+        F.max("_threshold").alias("closure_hours_threshold"))
+
+
+# Dates like 3/14/2024 or 2024-03-14, and any other run of digits, in resolution text.
+DATE_IN_TEXT = r"\b[0-9]{1,4}[/-][0-9]{1,2}[/-][0-9]{1,4}\b"
+DIGITS_IN_TEXT = r"[0-9]+"
+
+
+def resolution_template(text: Column) -> Column:
+    """Resolution text with dates and numbers masked and runs of white space made one space."""
+    masked = F.regexp_replace(F.regexp_replace(text, DATE_IN_TEXT, "<date>"), DIGITS_IN_TEXT, "<n>")
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
+
+
+def resolution_templates(staged: DataFrame, k: int = 10) -> DataFrame:
+    """Per agency, the ``k`` most common resolution templates of closed requests.
+
+    Dates and numbers are masked, so texts differing only in them count as
+    one template.  Per agency and template: rows, the share of the agency's
+    closed requests with a resolution text, the agency's number of distinct
+    templates, and the rank (ties by template text).  Ranking runs through
+    ``top_k_per_group``, so an agency with very many distinct texts is not
+    sorted in one task.
+    """
+    closed = staged.where((F.col("status") == CLOSED_STATUS) & ~blank_or_null(F.col("resolution_description")))
+    counts = (closed.groupBy("agency_code", resolution_template(F.col("resolution_description")).alias("template"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    per_agency = (counts.groupBy("agency_code")
+                  .agg(F.sum("rows").alias("_closed"), F.count(F.lit(1)).alias("distinct_templates"))
+                  .withColumnRenamed("agency_code", "_a"))
+    top = top_k_per_group(counts, ["agency_code"], [F.col("rows").desc(), F.col("template").asc()], k,
+                          item=["template"])
+    return (top.join(per_agency, top["agency_code"].eqNullSafe(per_agency["_a"]), "left")
+            .select("agency_code", "rank", "template", "rows",
+                    (F.col("rows") / F.col("_closed")).alias("share"), "distinct_templates"))

@@ -77,3 +77,24 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
         "_rank", F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
     picks = [F.max(F.when(F.col("_rank") == t, F.col(value))).alias(name) for name, t in targets.items()]
     return ranked.groupBy(*keys).agg(F.max("_size").alias("n"), *picks)
+
+
+def top_k_per_group(rows: DataFrame, keys: list[str], order: list[Column], k: int,
+                    spread: int = 64, item: list[str] | None = None) -> DataFrame:
+    """The first ``k`` rows of each group under ``order``, numbered 1..k as ``rank``.
+
+    A window over a whole group would sort all of its rows in one task.
+    Instead each group is first cut into ``spread`` slices by a hash of
+    ``item`` (the columns that identify a row within its group), the top
+    ``k`` of every slice is kept, and only those survivors, at most
+    ``spread * k`` per group, are ranked per group.  ``order`` must be a
+    total order within a group (end it with the item columns), so the result
+    equals a plain per-group ranking.
+    """
+    item = item or [c for c in rows.columns if c not in keys]
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*[F.col(c) for c in item]), F.lit(spread)))
+    local = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    survivors = (sliced.withColumn("_local", F.row_number().over(local))
+                 .where(F.col("_local") <= k).drop("_local", "_slice"))
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+    return ranked.where(F.col("rank") <= k)

@@ -317,6 +317,16 @@ def open_request_backlog(spark, data_dir):
     return an.open_backlog(layers(spark, data_dir).staged, BACKLOG_AS_OF)
 
 
+def stale_open_requests_by_board(spark, data_dir):
+    """Open requests per community board older than the board's own 90th percentile of closure time."""
+    return an.stale_open_by_board(layers(spark, data_dir).flagged, BACKLOG_AS_OF)
+
+
+def resolution_text_templates(spark, data_dir):
+    """The ten most common resolution texts per agency once numbers and dates are masked."""
+    return an.resolution_templates(layers(spark, data_dir).staged)
+
+
 def due_date_compliance_by_agency(spark, data_dir):
     return an.due_date_compliance(layers(spark, data_dir).fact)
 

@@ -1,4 +1,4 @@
-"""Held-out model accuracy, delivery lag and check-report history, checked by brute force."""
+"""Held-out model accuracy, delivery lag, check-report history, stale open requests and resolution templates, checked by brute force."""
 
 from __future__ import annotations
 
@@ -103,3 +103,68 @@ def test_check_report_history_appends_each_run(spark, sf_tiny):
     assert all(r["failures_change"] == 0 for r in latest)
     earliest = [r for r in second if r["run_at"] == runs[0]]
     assert all(r["failures_change"] is None for r in earliest)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_stale_open_requests_match_plain_python(spark, request, data_root, folder):
+    import datetime as dt
+    data = f"{data_root}/odd" if folder == "odd" else request.getfixturevalue("sf_small")
+    rows = jobs.layers(spark, data).flagged.select(
+        "community_board", "created_at", "closed_at", "response_time_hours", "is_timeline_inverted",
+        "is_response_time_outlier", "is_geocoding_failed", "is_missing_resolution").collect()
+    closures, open_rows = defaultdict(list), defaultdict(list)
+    for r in rows:
+        blocked = r["is_timeline_inverted"] or r["is_response_time_outlier"] or r["is_geocoding_failed"]
+        if r["response_time_hours"] is not None and not blocked and not r["is_missing_resolution"]:
+            closures[r["community_board"]].append(r["response_time_hours"])
+        if r["closed_at"] is None and r["created_at"] is not None:
+            open_rows[r["community_board"]].append(r["created_at"])
+    as_of = jobs.BACKLOG_AS_OF.replace(tzinfo=None)
+    expected = []
+    for board, created in open_rows.items():
+        hours = sorted(closures.get(board, []))
+        threshold = hours[max(math.ceil(0.9 * len(hours)), 1) - 1] if hours else None
+        ages = [((as_of - c) // dt.timedelta(microseconds=1)) / 3.6e9 for c in created]
+        stale = sum(1 for a in ages if threshold is not None and a > threshold)
+        expected.append((board, len(created), stale, min(created), len(hours), threshold))
+    got = jobs.stale_open_requests_by_board(spark, data).collect()
+    assert norm_rows(got) == norm_rows(expected)
+
+
+def _template(text):
+    import re
+    masked = re.sub(r"[0-9]+", "<n>", re.sub(r"\b[0-9]{1,4}[/-][0-9]{1,2}[/-][0-9]{1,4}\b", "<date>", text))
+    return re.sub(r"[ \t\n\x0b\f\r]+", " ", masked).strip(" ")
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_resolution_templates_match_plain_python(spark, request, data_root, folder):
+    data = f"{data_root}/odd" if folder == "odd" else request.getfixturevalue("sf_small")
+    rows = jobs.layers(spark, data).staged.select("agency_code", "status", "resolution_description").collect()
+    counts = defaultdict(Counter)
+    for agency, status, text in rows:
+        if status == "CLOSED" and text is not None and text.strip(" ") != "":
+            counts[agency][_template(text)] += 1
+    expected = []
+    for agency, c in counts.items():
+        total = sum(c.values())
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        expected += [(agency, i, t, n, n / total, len(c)) for i, (t, n) in enumerate(ranked, 1)]
+    got = jobs.resolution_text_templates(spark, data).collect()
+    assert norm_rows(got) == norm_rows(expected)
+
+
+def test_top_k_per_group_equals_a_plain_ranking_with_a_hot_group(spark):
+    import random
+    from civicqa.operators.ranks import top_k_per_group
+    rnd = random.Random(3)
+    rows = [("hot", f"t{i}", rnd.randint(1, 50)) for i in range(2000)]
+    rows += [(g, f"t{i}", rnd.randint(1, 5)) for g in ("a", None) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, t string, n int")
+    got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("t").asc()], 5, spread=16, item=["t"]).collect()
+    groups = defaultdict(list)
+    for g, t, n in rows:
+        groups[g].append((t, n))
+    expected = [(g, t, n, i) for g, items in groups.items()
+                for i, (t, n) in enumerate(sorted(items, key=lambda x: (-x[1], x[0]))[:5], 1)]
+    assert norm_rows(got) == norm_rows(expected)
