@@ -33,7 +33,7 @@ from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
 from civicqa.sources import feed
 from civicqa.sources.database import export_table
 from civicqa.sources.paged_load import resumable_load
-from civicqa.sources.stores import merge_by_key, path_exists, write_partitions
+from civicqa.sources.stores import clustered_by_partition, merge_by_key, path_exists, write_partitions
 from civicqa.sources.tables import publish_table, read_raw_requests, read_table, replace_table_atomically
 from civicqa.streaming import feed_stream as fs
 
@@ -440,7 +440,7 @@ def partitioned_fact_rebuild(spark, data_dir):
     """Write the fact partitioned by creation month, replacing only the months in this build."""
     path = _store(spark, data_dir, "fct_requests_by_month")
     fact = with_created_month(layers(spark, data_dir).fact)
-    write_partitions(fact, path, ["created_month"])
+    write_partitions(clustered_by_partition(fact, ["created_month"]), path, ["created_month"])
     return spark.read.schema(fact.schema).parquet(path).select(*FACT_COLUMNS, "created_month")
 
 
