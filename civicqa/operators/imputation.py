@@ -6,7 +6,8 @@ its share of that value's rows and the number of rows behind it.  A row with
 an unknown borough takes the prediction of its most confident evidence that
 has enough support, else the most common borough overall.  Model tables have
 one row per distinct evidence value, so they grow with the variety of
-places, not with the number of requests.
+places, not with the number of requests; each is broadcast to the rows it
+scores when its counted size is under a bound.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from civicqa.operators.joins import left_join_spreading_nulls
 from civicqa.schema import BOROUGHS
 
 MIN_SUPPORT = 3
+# Largest model table (distinct evidence values) sent whole to every task.
+BROADCAST_MODEL_ROWS = 1_000_000
 
 
 def evidence_columns() -> dict[str, Column]:
@@ -40,8 +43,12 @@ def with_evidence(staged: DataFrame) -> DataFrame:
     return staged.select("*", *[c.alias(f"_ev_{n}") for n, c in evidence_columns().items()])
 
 
-def train(known: DataFrame) -> dict[str, DataFrame]:
-    """Per evidence column: value -> (borough, confidence, support)."""
+def train(known: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """Per evidence column: value -> (borough, confidence, support).
+
+    With ``materialize`` each model table is written once to the session's
+    checkpoint folder, so sizing it and joining it do not train it twice.
+    """
     models = {}
     for n in evidence_columns():
         col = f"_ev_{n}"
@@ -51,17 +58,27 @@ def train(known: DataFrame) -> dict[str, DataFrame]:
                      .select(col, F.col("_best.borough").alias(f"_pred_{n}"),
                              (F.col("_best._n") / F.col("_support")).alias(f"_conf_{n}"),
                              F.col("_support").alias(f"_sup_{n}")))
+        if materialize:
+            models[n] = models[n].checkpoint(eager=True)
     return models
 
 
 def predict(rows: DataFrame, models: dict[str, DataFrame], fallback: str,
-            min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Rows with predicted_borough, evidence (the column used) and confidence."""
+            min_support: int = MIN_SUPPORT, broadcast_rows: int | None = None) -> DataFrame:
+    """Rows with predicted_borough, evidence (the column used) and confidence.
+
+    With ``broadcast_rows``, a model table of at most that many rows (one
+    row per distinct evidence value, counted here) is broadcast, so the rows
+    are not shuffled to meet it; larger models are joined by shuffle.
+    """
     out = rows
     for n, model in models.items():
-        # Rows without this evidence (NULL) are spread over tasks, not hashed into one.
-        out = left_join_spreading_nulls(out, model.withColumnRenamed(f"_ev_{n}", "_model_key"), f"_ev_{n}",
-                                        "_model_key")
+        model = model.withColumnRenamed(f"_ev_{n}", "_model_key")
+        if broadcast_rows is not None and model.count() <= broadcast_rows:
+            out = out.join(F.broadcast(model), out[f"_ev_{n}"] == model["_model_key"], "left").drop("_model_key")
+        else:
+            # Rows without this evidence (NULL) are spread over tasks, not hashed into one.
+            out = left_join_spreading_nulls(out, model, f"_ev_{n}", "_model_key")
     options = [F.when(F.col(f"_sup_{n}") >= min_support,
                       F.struct(F.col(f"_conf_{n}").alias("confidence"), F.col(f"_sup_{n}").alias("support"),
                                F.lit(n).alias("evidence"), F.col(f"_pred_{n}").alias("borough")))
@@ -85,7 +102,7 @@ def impute_borough(staged: DataFrame) -> DataFrame:
     unknown = rows.where(~F.coalesce(is_known, F.lit(False))).select(
         "unique_key", "created_at", "agency_code", "borough", "incident_zip", "city", "community_board",
         *[f"_ev_{n}" for n in evidence_columns()])
-    return predict(unknown, train(known), fallback)
+    return predict(unknown, train(known, materialize=True), fallback, broadcast_rows=BROADCAST_MODEL_ROWS)
 
 
 def holdout_accuracy(staged: DataFrame, folds: int = 5, fold: int = 0,
@@ -107,7 +124,8 @@ def holdout_accuracy(staged: DataFrame, folds: int = 5, fold: int = 0,
     majority_row = train_rows.groupBy("borough").count().orderBy(F.desc("count"), "borough").first()
     majority = majority_row["borough"] if majority_row else BOROUGHS[0]
     test_rows = test_rows.select("unique_key", "borough", *[f"_ev_{n}" for n in evidence_columns()])
-    predicted = predict(test_rows, train(train_rows), majority, min_support)
+    predicted = predict(test_rows, train(train_rows, materialize=True), majority, min_support,
+                        broadcast_rows=BROADCAST_MODEL_ROWS)
     scored = predicted.select(
         "evidence", (F.col("predicted_borough") == F.col("borough")).alias("_hit"),
         (F.col("borough") == F.lit(majority)).alias("_base_hit"))
