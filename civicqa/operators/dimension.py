@@ -29,12 +29,20 @@ def rank_variants(counts: DataFrame, key: str = "agency_code", name: str = "agen
 
 
 def canonical_names(staged: DataFrame, key: str = "agency_code", name: str = "agency_name") -> DataFrame:
-    """One row per code: most frequent name, its count, the number of variants."""
-    ranked = rank_variants(variant_counts(staged, key, name), key, name)
-    return (ranked.where(F.col("name_rank") == 1)
-            .select(key, F.col(name).alias("canonical_name"), "name_occurrences",
-                    "distinct_name_variants",
-                    (F.col("distinct_name_variants") > 1).alias("has_name_inconsistency")))
+    """One row per code: most frequent name, its count, the number of variants.
+
+    The top name is the smallest (-count, name is NULL, name), the same
+    order ``rank_variants`` ranks by, taken as an aggregate: a code with
+    very many spellings is reduced partially on each task instead of being
+    sorted whole in one window partition.
+    """
+    order = F.struct((-F.col("name_occurrences")).alias("_neg"), F.col(name).isNull().alias("_null"),
+                     F.col(name).alias("_name"), F.col("name_occurrences").alias("_n"))
+    best = (variant_counts(staged, key, name).groupBy(key)
+            .agg(F.min(order).alias("_best"), F.count(F.lit(1)).alias("distinct_name_variants")))
+    return best.select(key, F.col("_best._name").alias("canonical_name"),
+                       F.col("_best._n").alias("name_occurrences"), "distinct_name_variants",
+                       (F.col("distinct_name_variants") > 1).alias("has_name_inconsistency"))
 
 
 def variants_by_year(staged: DataFrame) -> DataFrame:
@@ -44,14 +52,24 @@ def variants_by_year(staged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def attach_canonical_name(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+# Largest dimension (one row per code) sent whole to every task.
+BROADCAST_DIMENSION_ROWS = 1_000_000
+
+
+def attach_canonical_name(fact: DataFrame, dimension: DataFrame,
+                          broadcast_rows: int = BROADCAST_DIMENSION_ROWS) -> DataFrame:
     """Fact rows with the code's canonical name appended.
 
-    The dimension has one row per code, so it is bounded by the number of
-    agencies, not by the data; it is broadcast only when its estimated size
-    is under the session's broadcast threshold, and sort-merged otherwise.
+    The dimension has one row per code, so it grows with the number of
+    agencies, not with the requests.  It is materialised once in the
+    checkpoint folder and counted; under ``broadcast_rows`` it is broadcast,
+    so fact rows are never shuffled by code (a code holding a large share of
+    the rows would otherwise land in one task), and above it the join is
+    sort-merged.
     """
     dim = dimension.select(F.col("agency_code").alias("_code"),
-                           F.col("canonical_name").alias("canonical_agency_name"))
+                           F.col("canonical_name").alias("canonical_agency_name")).checkpoint(eager=True)
+    if dim.count() <= broadcast_rows:
+        dim = F.broadcast(dim)
     return (fact.join(dim, fact["agency_code"] == dim["_code"], "left")
             .drop("_code"))

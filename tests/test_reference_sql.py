@@ -78,7 +78,10 @@ def test_job_matches_reference_sql(spark, sf_small, name):
 
 
 @pytest.mark.parametrize("name", ["build_quality_summary", "flag_totals", "raw_column_profile",
-                                  "agency_name_variants", "load_batch_audit", "leaked_dirty_rows"])
+                                  "agency_name_variants", "load_batch_audit", "leaked_dirty_rows",
+                                  "build_agency_dimension", "fact_with_canonical_agency", "build_clean_fact",
+                                  "duplicate_unique_keys", "exact_duplicate_rows", "conflicting_key_versions",
+                                  "attach_flags_to_fact", "response_time_stats_by_agency"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     # The odd copy holds NULLs, repeated rows and repeated keys.
     folder = f"{data_root}/odd"
