@@ -273,13 +273,14 @@ def top_types_per_borough(staged: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent complaint types per borough with their row counts.
 
     Counts are exact (partial aggregation per task, one shuffle of the
-    (borough, type) pairs), which is within any error bound; the rank
-    window runs over the aggregated pairs only.
+    (borough, type) pairs), which is within any error bound; ranking runs
+    over the aggregated pairs through ``top_k_per_group``, so a borough with
+    very many types is not sorted whole in one task.
     """
     counts = staged.groupBy("borough", "complaint_type").agg(F.count(F.lit(1)).alias("est_rows"))
-    w = Window.partitionBy("borough").orderBy(F.col("est_rows").desc(), F.col("complaint_type").asc_nulls_last())
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("borough", "rank", "complaint_type", "est_rows"))
+    order = [F.col("est_rows").desc(), F.col("complaint_type").asc_nulls_last()]
+    return (top_k_per_group(counts, ["borough"], order, k, item=["complaint_type"])
+            .select("borough", F.col("rank").cast("int").alias("rank"), "complaint_type", "est_rows"))
 
 
 def agency_borough_matrix(staged: DataFrame) -> DataFrame:
