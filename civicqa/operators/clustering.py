@@ -1,13 +1,21 @@
 """Clusters of near-identical spellings per code (edit distance on normalised forms).
 
-Candidate pairs come from deletion neighbourhoods: two strings within edit
-distance k share a string reachable from each by at most k deletions, so an
-equi-join on (code, deletion variant) finds every close pair without
-comparing all pairs of a code.  Candidates are confirmed with ``levenshtein``
-and clustered by iterative minimum-label propagation, each round a join and
-an aggregate, with a reliable checkpoint to keep the plan short.  Rounds run
-until no label changes, which takes at most the longest shortest path in a
-cluster plus one; no round limit can cut a long chain of spellings short.
+Spellings are linked without comparing pairs.  Each form yields variants:
+``k`` characters deleted, then ``s`` positions wildcarded, with k + s at
+most the allowed edits.  Two forms sharing a variant are within
+k_a + k_b + s edits of each other (delete, insert, substitute at the
+wildcards), and two forms within the allowed edits always share a variant
+with k_a + k_b + s inside the limit (a deletion in either form, or a
+wildcard on both for a substitution).  So within one variant group, the
+member with the fewest deletions can stand for it: every member it is
+allowed to link with is linked to it alone, one edge per member, and the
+components are exactly those of the close pairs.  A variant shared by many
+spellings therefore costs work linear in them, never all their pairs.
+
+Clusters are found by iterative minimum-label propagation, each round a
+join and an aggregate, with a reliable checkpoint to keep the plan short.
+Rounds run until no label changes, so no round limit can cut a long chain
+of spellings short.
 """
 
 from __future__ import annotations
@@ -23,25 +31,67 @@ def name_form(c: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
 
 
-def _deletions(form: str) -> str:
-    """SQL for the distinct strings reachable from ``form`` by at most two single-character deletions."""
-    one = (f"transform(sequence(1, greatest(length({form}), 1)), "
-           f"i -> concat(substr({form}, 1, i - 1), substr({form}, i + 1)))")
-    two = (f"flatten(transform({one}, s -> transform(sequence(1, greatest(length(s), 1)), "
-           f"j -> concat(substr(s, 1, j - 1), substr(s, j + 1)))))")
-    return f"array_distinct(concat(array({form}), {one}, {two}))"
+def _positions(t: str) -> str:
+    """SQL for the character positions 1..length of ``t`` (empty for '')."""
+    return f"filter(sequence(1, greatest(length({t}), 1)), p -> p <= length({t}))"
+
+
+def _deleted_once(t: str) -> str:
+    """SQL for the distinct strings ``t`` leaves with one character deleted."""
+    return f"array_distinct(transform({_positions(t)}, d -> concat(substr({t}, 1, d - 1), substr({t}, d + 1))))"
+
+
+def _wildcarded(t: str, most: int) -> str:
+    """SQL for (rest, wild) pairs: ``t`` with at most ``most`` (<= 2) sorted positions taken out."""
+    out = [f"array(named_struct('rest', {t}, 'wild', cast(array() as array<int>)))"]
+    if most >= 1:
+        out.append(f"transform({_positions(t)}, w1 -> named_struct("
+                   f"'rest', concat(substr({t}, 1, w1 - 1), substr({t}, w1 + 1)), 'wild', array(w1)))")
+    if most >= 2:
+        out.append(f"flatten(transform({_positions(t)}, w1 -> transform(filter({_positions(t)}, w2 -> w2 > w1), "
+                   f"w2 -> named_struct('rest', concat(substr({t}, 1, w1 - 1), substr({t}, w1 + 1, w2 - w1 - 1), "
+                   f"substr({t}, w2 + 1)), 'wild', array(w1, w2)))))")
+    return f"concat({', '.join(out)})"
+
 
+def _variants(forms: DataFrame, key: str, max_edits: int) -> DataFrame:
+    """(key, form, _rest, _wild, _k): every variant of every form.
 
-def close_pairs(forms: DataFrame, key: str, max_edits: int = 2) -> DataFrame:
-    """(key, form_a, form_b) with form_a < form_b and edit distance at most ``max_edits`` (<= 2)."""
-    if max_edits > 2:
-        raise ValueError("deletion neighbourhoods are built for up to two edits")
-    variants = forms.select(key, "form", F.explode(F.expr(_deletions("form"))).alias("_variant"))
-    a = variants.select(F.col(key).alias("_ka"), F.col("form").alias("form_a"), F.col("_variant").alias("_va"))
-    b = variants.select(F.col(key).alias("_kb"), F.col("form").alias("form_b"), F.col("_variant").alias("_vb"))
-    cand = a.join(b, (a["_ka"] == b["_kb"]) & (a["_va"] == b["_vb"]) & (a["form_a"] < b["form_b"]))
-    cand = cand.select(F.col("_ka").alias(key), "form_a", "form_b").distinct()
-    return cand.where(F.levenshtein("form_a", "form_b") <= max_edits)
+    ``_k`` characters are deleted, then the characters at the sorted
+    positions ``_wild`` (at most max_edits - k of them) are taken out and
+    ``_rest`` is what remains; (rest, wild) identifies the variant exactly,
+    whatever characters the text holds.  Deletions and wildcards are
+    exploded in steps, one small expression each.
+    """
+    levels = [forms.select(key, "form", F.col("form").alias("_t"), F.lit(0).alias("_k"))]
+    for k in range(1, max_edits + 1):
+        levels.append(levels[-1].select(key, "form", F.explode(F.expr(_deleted_once("_t"))).alias("_t"),
+                                        F.lit(k).alias("_k")).distinct())
+    parts = [lvl.select(key, "form", "_k", F.explode(F.expr(_wildcarded("_t", max_edits - k))).alias("_v"))
+             for k, lvl in enumerate(levels)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(key, "form", F.col("_v.rest").alias("_rest"), F.col("_v.wild").alias("_wild"), "_k")
+
+
+def linking_edges(forms: DataFrame, key: str, max_edits: int = 2) -> DataFrame:
+    """(key, form_a, form_b) edges, each within ``max_edits`` (<= 2), whose components are the close pairs'.
+
+    Per (key, variant), the member with the fewest deletions (then the
+    smallest form) is the centre; a member links to it when the two
+    deletion counts plus the variant's wildcards are within ``max_edits``.
+    """
+    if not 0 <= max_edits <= 2:
+        raise ValueError("variants are built for up to two edits")
+    variants = _variants(forms, key, max_edits).checkpoint(eager=True)
+    group = [key, "_rest", "_wild"]
+    centres = variants.groupBy(*group).agg(F.min(F.struct("_k", "form")).alias("_c"))
+    linked = (variants.join(centres, group)
+              .where((F.col("form") != F.col("_c.form"))
+                     & (F.col("_k") + F.col("_c._k") + F.size("_wild") <= max_edits)))
+    return (linked.select(key, F.least("form", "_c.form").alias("form_a"), F.greatest("form", "_c.form").alias("form_b"))
+            .distinct())
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
@@ -75,7 +125,7 @@ def name_clusters(staged: DataFrame, key: str = "agency_code", name: str = "agen
     names = (staged.where(F.col(key).isNotNull() & F.col(name).isNotNull()).select(key, name).distinct()
              .withColumn("form", name_form(F.col(name))))
     nodes = names.groupBy(key, "form").agg(F.min(name).alias("label"))
-    labels = connected_labels(nodes, close_pairs(nodes.select(key, "form"), key, max_edits), key)
+    labels = connected_labels(nodes, linking_edges(nodes.select(key, "form"), key, max_edits), key)
     named = names.join(labels, [key, "form"])
     sizes = named.groupBy(key, "label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (named.join(sizes, [key, "label"])
