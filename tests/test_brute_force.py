@@ -90,6 +90,34 @@ def test_name_clusters_match_brute_force(spark):
     assert got == _brute_clusters(staged_pairs)
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_linking_edges_are_close_and_connect_like_all_close_pairs(spark, max_edits):
+    # Short random strings over two letters share variants widely, so variant groups are large.
+    from civicqa.operators.clustering import linking_edges
+    rnd = random.Random(11)
+    forms = sorted({"".join(rnd.choice("ab") for _ in range(rnd.randint(0, 6))) for _ in range(60)})
+    df = spark.createDataFrame([("c", f) for f in forms], "code string, form string")
+    edges = [(r["form_a"], r["form_b"]) for r in linking_edges(df, "code", max_edits).collect()]
+    assert all(_levenshtein(a, b) <= max_edits for a, b in edges)
+
+    def components(links):
+        parent = {f: f for f in forms}
+
+        def find(x):
+            while parent[x] != x:
+                x = parent[x]
+            return x
+        for a, b in links:
+            parent[find(a)] = find(b)
+        groups = defaultdict(set)
+        for f in forms:
+            groups[find(f)].add(f)
+        return sorted(sorted(g) for g in groups.values())
+    close = [(a, b) for i, a in enumerate(forms) for b in forms[i + 1:] if _levenshtein(a, b) <= max_edits]
+    assert components(edges) == components(close)
+    assert set(edges) <= set(close)
+
+
 def test_name_clusters_on_real_spellings(spark, sf_small):
     staged = jobs.layers(spark, sf_small).staged
     pairs = [(r[0], r[1]) for r in staged.select("agency_code", "agency_name").distinct().collect()]
