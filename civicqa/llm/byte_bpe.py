@@ -31,8 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LATIN_SPLIT = r""" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+"""
 BEYOND_LATIN = r"[^\t\n\r -~\u00c0-\u024f]"
 
-#: Distinct words a task remembers (about 100 MB); beyond it the memory starts afresh.
-REMEMBERED = 400_000
+#: Distinct words a task remembers (about 60 MB); beyond it the memory starts afresh.
+REMEMBERED = 250_000
 
 #: Longer words merge one by one, with a heap.
 SHORT = 100

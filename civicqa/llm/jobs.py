@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicqa.llm import byte_bpe, license_scan, personal_data
+from civicqa.llm import byte_bpe, license_scan, near_duplicates, personal_data, quality, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,18 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence statements per document."""
     return license_scan.scan_licenses(_documents(spark, data_dir))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of documents and the one that each group keeps."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from labelled ones outside the held-out fold."""
+    return quality.score_quality(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from labelled ones outside the held-out fold."""
+    return toxicity.score_toxicity(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))

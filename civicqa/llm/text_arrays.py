@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, and 5 modulo 8, so differences of powers keep almost all bits
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -86,8 +86,9 @@ class Chunk:
         return self.data[self.offsets[i]:self.offsets[i + 1]].tobytes()
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut Arrow batches into chunks of at most ``size`` text bytes, or one row; a null text is empty."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES,
+           rows: int = 1 << 20) -> Iterator[Chunk]:
+    """Cut Arrow batches into chunks of at most ``size`` text bytes and ``rows`` rows, or one row; a null text is empty."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -99,6 +100,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+            last = min(last, first + rows)
             own = offsets[first:last + 1]
             yield Chunk(batch.slice(first, last - first), data[own[0]:own[-1]], own - own[0])
             first = last
