@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicqa.llm import byte_bpe, license_scan, near_duplicates, personal_data, quality, toxicity
+from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, personal_data, quality, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned from labelled ones outside the held-out fold."""
     return toxicity.score_toxicity(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.leaked_items(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -158,6 +158,15 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return table[data]
 
 
+def lower_latin(data: np.ndarray) -> np.ndarray:
+    """Lower case for ASCII and for the letters U+00C0 to U+00DE, whose two bytes keep their length."""
+    low = lower_ascii(data)
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    second = second[(data[second] >= 0x80) & (data[second] <= 0x9E) & (data[second] != 0x97)]
+    low[second] += 32
+    return low
+
+
 def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` values, the position of its first smallest value.
 

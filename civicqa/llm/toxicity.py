@@ -1,14 +1,13 @@
 """Toxicity scores by the nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over the terms that tell toxic from clean
-examples: words, and the first five bytes of longer words, which hold together
+Texts are compared by TF-IDF cosine over the terms that mark toxic examples: words, and the first five bytes of longer words, which hold together
 inflected forms.  Terms and examples come from a bounded sample of labelled
 documents, document frequencies from all documents.
 
 The examples form an inverted index in blocks.  For a text, each block's largest
 weights bound the similarity of everything in it, so blocks are read from the
 most promising on until no other can hold a nearer example: the nearest ones are
-exact.  They vote by similarity, and the share of toxic votes is turned into a
+exact.  They vote by similarity, and the toxic votes are turned into a
 probability by a rising curve fitted on the examples' votes about each other.
 
 A text without any of the terms, empty or null ones included, gets the rate of
@@ -35,8 +34,8 @@ FOLD = Fold(5, 0)
 
 BLOCK = 128
 
-#: A term must occur in this many examples and part the classes at a chi-squared of this much.
-LEAST_EXAMPLES, LEAST_CHI2 = 3, 12.0
+#: A term must occur in this many examples, this many times as often in toxic as in clean ones, and part them at this chi-squared.
+LEAST_EXAMPLES, LEAST_LIFT, LEAST_CHI2 = 3, 3.0, 10.0
 
 _WORD = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _PREFIX, _PREFIX_SALT = 5, np.uint64(0x5851F42D4C957F2D)
@@ -123,9 +122,8 @@ class Examples:
         return places, scores
 
     def vote(self, places: np.ndarray, scores: np.ndarray) -> float:
-        """The toxic share of the votes, each weighted by similarity and by the documents its example stands for."""
-        votes = scores * self.weights[places]
-        return float(votes @ self.labels[places] / votes.sum())
+        """Toxic votes, each weighted by similarity, over all that could be cast: a text that is barely like its neighbours gets few."""
+        return float(scores @ self.labels[places] / NEIGHBOURS)
 
     def calibrate(self, vectors: list) -> None:
         """Fit the rising curve from votes to probabilities, each example judged by the others."""
@@ -181,7 +179,7 @@ def fit_examples(rows: DataFrame, labels: DataFrame, per_class: int, fold: Fold)
         chi2 = (n0 + n1) * (a * (n0 - b) - b * (n1 - a)) ** 2 / ((a + b) * (n0 + n1 - a - b + 0.5) * float(n0) * n1)
         parting = (sample.mapInArrow(distinct_terms, "term bigint, label int").groupBy("term")
                    .agg(F.sum("label").cast("double").alias("toxic"), F.count("*").cast("double").alias("seen"))
-                   .where(F.col("seen") >= LEAST_EXAMPLES).select("term", chi2.alias("chi2"))
+                   .where((F.col("seen") >= LEAST_EXAMPLES) & (a / n1 >= LEAST_LIFT * b / n0)).select("term", chi2.alias("chi2"))
                    .where(F.col("chi2") >= LEAST_CHI2).orderBy(F.desc("chi2"), "term").limit(TERMS))
         known = np.sort(np.array([r["term"] for r in parting.collect()], np.int64))
     vocabulary = Vocabulary(known, np.ones(len(known)))
