@@ -11,8 +11,9 @@ far below the threshold.  The rest are confirmed on their full sets.
 Groups of copies never become all their pairs:
 
 - documents with equal sets are one class, represented by the smallest id;
-- in a first turn every class is compared with one partner, the smallest it
-  shares a key with; large groups of near copies join up there;
+- in a first turn every class is compared with one partner: of the smallest
+  classes under its keys, the one it meets most often; large groups of near
+  copies join up there;
 - in a second turn only classes that are still in different components are
   compared, so what is left is what the links of the first turn did not settle.
 
@@ -163,13 +164,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = members.groupBy("band").agg(F.min("class").alias("least"), F.count("*").alias("size")).where("size > 1")
     met = members.join(shared, "band").select("band", "class", "least").checkpoint()  # keys that two classes share
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        sides = (pairs.join(bits.withColumnsRenamed({"class": "u", "bits": "a"}), "u")
-                 .join(bits.withColumnsRenamed({"class": "v", "bits": "b"}), "v"))
-        return sides.where(estimated_similarity(F.col("a"), F.col("b")) >= LEAST_ESTIMATE).select("u", "v")
-
-    first = likely(met.where("class <> least").select(F.col("class").alias("u"), F.col("least").alias("v")).distinct())
-    links = confirmed(first.groupBy("u").agg(F.min("v").alias("v")).checkpoint(), docs).checkpoint()
+    pairs = met.where("class <> least").groupBy("class", "least").count()
+    first = pairs.groupBy(F.col("class").alias("u")).agg(F.max_by("least", F.struct("count", "least")).alias("v"))
+    similar = estimated_similarity(F.col("a"), F.col("b")) >= LEAST_ESTIMATE
+    first = (first.join(bits.withColumnsRenamed({"class": "u", "bits": "a"}), "u")
+             .join(bits.withColumnsRenamed({"class": "v", "bits": "b"}), "v").where(similar).select("u", "v"))
+    links = confirmed(first.checkpoint(), docs).checkpoint()
     joined = connected_components(links)
 
     # Keys under which several components still meet: all but each key's commonest component look for partners.
@@ -177,10 +177,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                 .select("band", "class", F.coalesce("component_id", "class").alias("component")))
     mixed = (labelled.groupBy("band", "component").count().groupBy("band")
              .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = labelled.join(mixed.select("band", "main"), "band")
-    seekers = apart.where("component <> main").select("band", F.col("class").alias("u"), F.col("component").alias("cu"))
-    others = apart.select("band", F.col("class").alias("v"), F.col("component").alias("cv"), "main")
-    second = likely(seekers.join(others, "band").where("cu <> cv and (cv = main or u > v)").select("u", "v").distinct())
+    apart = labelled.join(mixed.select("band", "main"), "band").join(bits, "class")
+    seekers = apart.where("component <> main").select("band", F.col("class").alias("u"), F.col("component").alias("cu"), F.col("bits").alias("a"))
+    others = apart.select("band", F.col("class").alias("v"), F.col("component").alias("cv"), "main", F.col("bits").alias("b"))
+    unsettled = (F.col("cu") != F.col("cv")) & ((F.col("cv") == F.col("main")) | (F.col("u") > F.col("v")))
+    second = seekers.join(others, (seekers["band"] == others["band"]) & unsettled & similar).select("u", "v").distinct()
     more = confirmed(second.checkpoint(), docs)
     components = connected_components(links.unionByName(more))
 
