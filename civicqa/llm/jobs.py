@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, personal_data, quality, toxicity
+from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, nearest_vectors, personal_data, quality, suffix_arrays, suffix_trees, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +52,22 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.leaked_items(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def nearest_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return nearest_vectors.nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def _digested(found: DataFrame) -> DataFrame:
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words per document that belong to 50-word passages of earlier documents, and a digest of the rest."""
+    return _digested(suffix_trees.remove_repeated_passages(_documents(spark, data_dir)))
+
+
+def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes per document that belong to 100-byte strings seen earlier, and a digest of the rest."""
+    return _digested(suffix_arrays.remove_earlier_strings(_documents(spark, data_dir)))
