@@ -32,7 +32,7 @@ from civicqa.session import checkpoint_dir
 CROWD = 5_000
 
 #: Rows of complete groups that a task compares at a time (more where one group has more).
-GROUP_ROWS = 20_000
+GROUP_ROWS = 8_000
 
 #: Up to this many document ids (16 MB) are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
