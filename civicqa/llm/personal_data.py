@@ -234,7 +234,7 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             old = batch.column(place)
-            new = pa.array([t if t is None else mask(t) for t in map(pa.Scalar.as_py, old)], old.type)
+            new = pa.array([t if t is None else mask(t) for t in old.to_pylist()], old.type)
             yield pa.RecordBatch.from_arrays([*batch.columns[:place], new, *batch.columns[place + 1:]], schema=batch.schema)
 
     return docs.mapInArrow(rewrite, docs.schema)
