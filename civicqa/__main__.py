@@ -11,6 +11,7 @@ cluster's settings (warehouse folder, checkpoint folder, resources).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("civicqa").getOrCreate()
     if args.command == "build":
         result = gated_build(spark, jobs.layers(spark, args.data_dir), jobs.check_list(spark, args.data_dir),
-                             jobs.CHECK_AS_OF, jobs.session.lake_root(spark))
+                             dt.datetime.now(dt.timezone.utc), jobs.session.lake_root(spark))
         result.marts.show(truncate=False)
         result.report.show(100, truncate=False)
         return 1 if result.failed else 0

@@ -21,11 +21,11 @@ ISO_TIMESTAMP_PATTERN = (
 def parse_timestamp(c: Column, strict: bool = True, name: str | None = None) -> Column:
     """Read ISO text as a timestamp in the session time zone.
 
-    NULL and '' give NULL.  With ``strict`` a text that does not parse fails
-    the job; otherwise it gives NULL.
+    NULL and '' give NULL.  With ``strict`` a text that is not a full ISO date
+    with an optional time fails the job; otherwise it gives NULL.
     """
     text = F.nullif(c, F.lit(""))
-    typed = text.try_cast("timestamp")
+    typed = F.when(iso_timestamp_ok(text), text.try_cast("timestamp"))
     if not strict:
         return typed
     label = name or "timestamp"

@@ -209,7 +209,7 @@ def zip_format_profile(staged: DataFrame) -> DataFrame:
 
 def grid_cell(c: Column) -> Column:
     """A coordinate rounded down to a multiple of 0.01 degree, as an exact decimal."""
-    return (F.floor(c * F.lit(100)) / F.lit(100)).cast("decimal(6,2)")
+    return F.floor(c, F.lit(2)).cast("decimal(6,2)")
 
 
 def grid_density(fact: DataFrame) -> DataFrame:
@@ -306,13 +306,13 @@ def stale_open_by_board(flagged: DataFrame, as_of: dt.datetime, fraction: float
 
     "Usually" is the board's own ``fraction`` percentile of response hours
     over documented closures (exact, discrete).  A request is open when it
-    has no closing time; its age is measured at ``as_of``.  Per board: open
+    has no closing time; its age is measured at ``as_of``, and one without a creation time is never stale.  Per board: open
     requests, those older than the threshold, the oldest creation time,
     documented closures behind the threshold and the threshold itself
     (NULL, and nothing counted as stale, for a board without closures).
 
     The threshold table has one row per board; it is broadcast when a count
-    of distinct boards among open requests bounds it under
+    of distinct boards among closures bounds it under
     ``broadcast_rows``, so open requests are compared where they are read
     and a busy board is never gathered into one task.
     """
@@ -320,9 +320,9 @@ def stale_open_by_board(flagged: DataFrame, as_of: dt.datetime, fraction: float
     thresholds = values_at_fractions(closures, ["community_board"], "response_time_hours", {"_threshold": fraction})
     thresholds = thresholds.select(F.col("community_board").alias("_b"), F.col("n").alias("_closures"), "_threshold")
     age_hours = (F.lit(int(as_of.timestamp() * 1_000_000)) - epoch_micros(F.col("created_at"))) / F.lit(MICROS_PER_HOUR)
-    open_rows = (flagged.where(F.col("closed_at").isNull() & F.col("created_at").isNotNull())
+    open_rows = (flagged.where(F.col("closed_at").isNull())
                  .select("community_board", "created_at", age_hours.alias("_age")))
-    if open_rows.select("community_board").distinct().count() <= broadcast_rows:
+    if closures.select("community_board").distinct().count() <= broadcast_rows:
         thresholds = F.broadcast(thresholds)
     joined = open_rows.join(thresholds, open_rows["community_board"].eqNullSafe(thresholds["_b"]), "left")
     return joined.groupBy("community_board").agg(

@@ -2,11 +2,10 @@
 
 A median by ``percentile_disc`` or a window sorted per group would send every
 value of a group to one task; a group holding a large share of the rows would
-then dominate the stage.  Here rows are range-partitioned on (group, value),
-so a large group is split across many tasks at sampled boundaries; each task
-numbers its rows locally, and a small per-(task, group) count table gives
-each task's rank offset within the group and the group's size.  Only rows
-whose rank is asked for survive to the final aggregate.
+then dominate the stage.  Here the counts of equal values are range-partitioned
+on (group, value), so a large group is split across many tasks at sampled
+boundaries; each task adds up its own counts, and a small per-(task, group)
+table gives each task's rank offset within the group and the group's size.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicqa.session import checkpoint_dir
+
 _PID = "_pid"
 # Largest table of wanted ranks (groups x fractions rows) sent whole to every task.
 BROADCAST_WANTED_ROWS = 1_000_000
@@ -35,10 +36,9 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
     lower median.  NULL values are left out; one row per group with at least
     one value.
 
-    Rows shuffle once, into range partitions sorted by (group, value); a
-    row's position within its task comes from ``monotonically_increasing_id``
-    (task index in the high bits, row order in the low bits), so no second
-    shuffle is needed to number rows.
+    Equal values are counted first, so a value that most rows hold is one row
+    per task before anything is shuffled.  The counts are range-partitioned
+    and checkpointed: the ranks and the sizes read the same partitions.
 
     The table of wanted ranks has at most one row per group and fraction.
     When that bound, from a count of distinct groups (a scan of the group
@@ -48,17 +48,18 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
     """
     base = df.select(*keys, value).where(F.col(value).isNotNull())
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    pos = (base.repartitionByRange(*order).sortWithinPartitions(*order)
-           .withColumn("_pos", F.monotonically_increasing_id())
-           .withColumn(_PID, F.shiftright("_pos", 33)))
-
-    # One row per (task, group): first position, row count, the rows of the
-    # group in earlier tasks, and the group's size.
-    counts = pos.groupBy(_PID, *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(df.sparkSession)
+    pos = (base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(*order)
+           .withColumn(_PID, F.spark_partition_id()).checkpoint())
+    within = Window.partitionBy(_PID, *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+
+    # One row per (task, group): its rows, those of the group in earlier tasks, and the group's size.
+    counts = pos.groupBy(_PID, *keys).agg(F.sum("_c").alias("_n"))
+    pos = pos.withColumn("_upto", F.sum("_c").over(within))
     by_group = Window.partitionBy(*keys)
     earlier = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col(_PID).alias("_o" + _PID), *[F.col(k).alias("_o" + k) for k in keys], "_first", "_n",
+        F.col(_PID).alias("_o" + _PID), *[F.col(k).alias("_o" + k) for k in keys], "_n",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_n").over(by_group).alias("_size"))
     targets = {name: F.greatest(F.ceil(F.col("_size") * F.lit(q)), F.lit(1)) for name, q in fractions.items()}
@@ -73,9 +74,9 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
         offsets = F.broadcast(offsets)
 
     cond = (pos[_PID] == offsets["_o" + _PID]) & _keys_equal(pos, offsets, keys, "_o")
-    ranked = pos.join(offsets, cond, "inner").withColumn(
-        "_rank", F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
-    picks = [F.max(F.when(F.col("_rank") == t, F.col(value))).alias(name) for name, t in targets.items()]
+    ranked = pos.join(offsets, cond, "inner").withColumn("_last", F.col("_offset") + F.col("_upto"))
+    picks = [F.max(F.when((t <= F.col("_last")) & (t > F.col("_last") - F.col("_c")), F.col(value))).alias(name)
+             for name, t in targets.items()]
     return ranked.groupBy(*keys).agg(F.max("_size").alias("n"), *picks)
 
 

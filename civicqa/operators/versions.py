@@ -87,46 +87,17 @@ def _number_versions(versions: DataFrame, key: str) -> DataFrame:
                            F.row_number().over(w).alias("version"))
 
 
-def apply_load_to_history(history: DataFrame, load: DataFrame, key: str = "unique_key") -> DataFrame:
-    """The history after one more load: changed keys get a new current version.
+def update_history(stored: DataFrame | None, load: DataFrame, key: str = "unique_key") -> DataFrame:
+    """The history after ``load``, whose rows may belong to new, late or repeated loads.
 
-    ``load`` holds raw rows of loads later than everything in ``history``.
-    Rows of keys the load does not change pass through unchanged; for a
-    changed key the current version is closed at the new load time and the
-    new version is appended.  Only current rows of touched keys are joined.
+    A stored version counts as a row of the load it first appeared in, so a
+    late load takes its place between the versions around it, and a changed
+    key's previous version is closed.
     """
-    new = per_load_versions(load, key)
-    w_last = Window.partitionBy(key).orderBy(LOADED_AT)
-    new = (new.withColumn("_prev_new", F.lag(_fields_struct(RAW_FIELDS)).over(w_last))
-           .withColumn("_first_new", F.row_number().over(w_last) == 1))
-    current = history.where("is_current").select(
-        F.col(key).alias("_ck"), _fields_struct(RAW_FIELDS).alias("_cur"), F.col("version").alias("_cv"),
-        F.col("valid_from").alias("_cfrom"))
-    joined = new.join(current, new[key] == current["_ck"], "left")
-    previous = F.when(F.col("_first_new"), F.col("_cur")).otherwise(F.col("_prev_new"))
-    appended = joined.where(~_fields_struct(RAW_FIELDS).eqNullSafe(previous))
-    # Version numbers continue from the stored current version.
-    w_new = Window.partitionBy(key).orderBy(LOADED_AT)
-    numbered = appended.select(
-        *RAW_FIELDS, F.col(LOADED_AT).alias("valid_from"), F.lead(LOADED_AT).over(w_new).alias("valid_to"),
-        (F.coalesce(F.col("_cv"), F.lit(0)) + F.row_number().over(w_new)).cast("int").alias("version"))
-    numbered = numbered.select(*RAW_FIELDS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-                               "version")
-    first_new = (numbered.groupBy(key).agg(F.min("valid_from").alias("_closed_at"))
-                 .withColumnRenamed(key, "_tk"))
-    closed = (history.join(first_new, (history[key] == first_new["_tk"]) & history["is_current"], "left")
-              .select(*RAW_FIELDS, "valid_from",
-                      F.coalesce(F.col("valid_to"), F.col("_closed_at")).alias("valid_to"),
-                      (F.col("is_current") & F.col("_closed_at").isNull()).alias("is_current"),
-                      "version"))
-    return closed.unionByName(numbered).select(*HISTORY_COLUMNS)
-
-
-def update_history(stored: DataFrame | None, load: DataFrame, key: str = "unique_key") -> DataFrame:
-    """The history after ``load``: built from scratch when nothing is stored yet."""
     if stored is None:
         return history_versions(load, key)
-    return apply_load_to_history(stored.select(*HISTORY_COLUMNS), load, key)
+    known = stored.select(*RAW_FIELDS, F.col("valid_from").alias(LOADED_AT))
+    return history_versions(load.select(*RAW_FIELDS, LOADED_AT).unionByName(known), key)
 
 
 def current_state(versions: DataFrame, key: str = "unique_key") -> DataFrame:

@@ -282,15 +282,11 @@ def status_transitions_between_loads(spark, data_dir):
 def request_history_versions(spark, data_dir):
     """Bring the stored history up to date with the raw table and return it.
 
-    The first run builds the history from all loads; later runs apply only
-    loads newer than the stored history, closing changed current versions
-    and touching only the key buckets those loads fall in.
+    Every load of the raw table is merged with the stored versions, so late
+    loads and rows added to a known load are kept as well.
     """
     raw = raw_requests(spark, data_dir)
     path = _store(spark, data_dir, "request_history")
-    if path_exists(spark, path):
-        last = spark.read.parquet(path).agg(F.max("valid_from")).first()[0]
-        raw = raw.where(F.col("_loaded_at") > F.lit(last))
     merge_by_key(spark, path, raw, "unique_key", ver.update_history)
     return spark.read.parquet(path).select(*ver.HISTORY_COLUMNS)
 
@@ -394,7 +390,7 @@ def capped_paged_load(spark, data_dir, page_size: int = feed.PAGE_SIZE, max_rows
 
 def resume_interrupted_load(spark, data_dir):
     path = _store(spark, data_dir, "paged_landing")
-    return resumable_load(spark, api_records(spark, data_dir), f"{path}/pages", f"{path}/progress")
+    return resumable_load(spark, api_records(spark, data_dir), f"{path}/pages", f"{path}/progress", pages_per_commit=1_000)
 
 
 def validate_api_payloads(spark, data_dir):
@@ -437,11 +433,18 @@ def end_to_end_feed_build(spark, data_dir):
 # -- stores ----------------------------------------------------------------------------
 
 def partitioned_fact_rebuild(spark, data_dir):
-    """Write the fact partitioned by creation month, replacing only the months in this build."""
+    """Write the fact partitioned by creation month, replacing every month that this build has requests of.
+
+    A month whose requests are all blocked is replaced too: each month holds
+    one marker row, left out on reading, so that it is written even without facts.
+    """
     path = _store(spark, data_dir, "fct_requests_by_month")
-    fact = with_created_month(layers(spark, data_dir).fact)
-    write_partitions(clustered_by_partition(fact, ["created_month"]), path, ["created_month"])
-    return spark.read.schema(fact.schema).parquet(path).select(*FACT_COLUMNS, "created_month")
+    lay = layers(spark, data_dir)
+    months = with_created_month(lay.staged).select("created_month").distinct().withColumn("_is_fact", F.lit(False))
+    rows = (with_created_month(lay.fact).withColumn("_is_fact", F.lit(True))
+            .unionByName(months, allowMissingColumns=True))
+    write_partitions(clustered_by_partition(rows, ["created_month"]), path, ["created_month"])
+    return spark.read.schema(rows.schema).parquet(path).where("_is_fact").select(*FACT_COLUMNS, "created_month")
 
 
 def incremental_upsert_requests(spark, data_dir):

@@ -177,8 +177,10 @@ def new_vs_updated_keys(records: DataFrame, landed: DataFrame, key: str = "uniqu
                  .where(F.col("_key").isNotNull() & (F.col("_key") != "")).distinct())
     existing = landed.where(F.col(key).isNotNull()).select(F.col(key).alias("_known")).distinct()
     marked = delivered.join(existing, delivered["_key"] == existing["_known"], "left")
-    return (marked.groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered_keys"),
-                                         F.count("_known").alias("existing_keys"))
+    counts = marked.groupBy("run_id").agg(F.count(F.lit(1)).alias("delivered_keys"),
+                                          F.count("_known").alias("existing_keys"))
+    runs = records.select("run_id").distinct()  # a run without any key has a row too
+    return (runs.join(counts, "run_id", "left").fillna(0, ["delivered_keys", "existing_keys"])
             .select("run_id", "delivered_keys", "existing_keys",
                     (F.col("delivered_keys") - F.col("existing_keys")).alias("new_keys")))
 

@@ -88,9 +88,11 @@ class PagedJsonFeed(DataSource):
         return PagedJsonReader(self.options)
 
 
-def read_feed(spark: SparkSession, url: str, page_size: int = 50_000, max_rows: int = 500_000,
+def read_feed(spark: SparkSession, url: str, page_size: int = 50_000, max_rows: int | None = None,
               token: str | None = None, run_id: int = 0, first_offset: int = 0) -> DataFrame:
-    """The feed's objects as rows, one input partition per page."""
+    """The feed's objects as rows, one input partition per page; all of them unless ``max_rows`` caps the load."""
+    if max_rows is None:
+        return read_feed_to_end(spark, url, page_size, token, run_id)
     spark.dataSource.register(PagedJsonFeed)
     reader = (spark.read.format(PagedJsonFeed.name()).option("url", url).option("page_size", page_size)
               .option("max_rows", max_rows).option("run_id", run_id).option("first_offset", first_offset))

@@ -42,7 +42,7 @@ def test_history_built_load_by_load_equals_full_build(spark, sf_small):
     loads = sorted(r[0] for r in raw.select("_loaded_at").distinct().collect())
     hist = ver.history_versions(raw.where(F.col("_loaded_at") == loads[0]))
     for load in loads[1:]:
-        hist = ver.apply_load_to_history(hist, raw.where(F.col("_loaded_at") == load)).checkpoint()
+        hist = ver.update_history(hist, raw.where(F.col("_loaded_at") == load)).checkpoint()
     full = ver.history_versions(raw)
     assert norm_rows(hist.collect()) == norm_rows(full.collect())
     assert hist.where("is_current").groupBy("unique_key").count().where("count <> 1").count() == 0
