@@ -44,6 +44,9 @@ LEAST_ESTIMATE = 0.57
 #: Up to this many document ids (16 MB) are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
+#: Sets on each side of a tile in which pairs are confirmed.
+TILE_SETS = 2_000
+
 _CHUNK_BYTES, _CHUNK_ROWS = 1 << 20, 4096
 _ROW_BITS = np.uint64(52)
 _LOW = np.uint64((1 << 52) - 1)
@@ -140,12 +143,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([chunk.rows.column(0), pa.ListArray.from_arrays(
                 offsets.astype(np.int32), values.astype(np.int64))], ["id", "shingles"])
 
+    def compare(asked: pa.Table, lying: pa.Table) -> pa.Table:
+        sets = dict(zip(lying["id"].to_pylist(), (x.values.to_numpy() for x in lying["shingles"]), strict=True))
+        keep = []
+        for u, v in zip(asked["u"].to_pylist(), asked["v"].to_pylist(), strict=True):
+            a, b = sets[u], sets[v]
+            both = np.sort(np.concatenate([a, b]))
+            shared = np.count_nonzero(both[1:] == both[:-1])
+            keep.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
+        return asked.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+
+    kind = docs.schema["id"].dataType.simpleString()
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct().checkpoint()
-    sets = _picked(docs, ids).mapInArrow(full_sets, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>").checkpoint()
-    both = (pairs.join(sets.withColumnsRenamed({"id": "u", "shingles": "a"}), "u")
-            .join(sets.withColumnsRenamed({"id": "v", "shingles": "b"}), "v"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * shared >= SIMILAR_PERCENT * (F.size("a") + F.size("b") - shared)).select("u", "v")
+    sets = _picked(docs, ids).mapInArrow(full_sets, f"id {kind}, shingles array<bigint>").checkpoint()
+    # Pairs meet in tiles, so a set is sent once per tile and not once per pair.
+    tiles = ids.count() // TILE_SETS + 1
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(tiles))
+    tiled = pairs.select("u", "v", slot("u").alias("i"), slot("v").alias("j"))
+    wanted = tiled.select(F.col("i").alias("p"), F.col("j").alias("q"), F.explode(F.array("u", "v")).alias("id")).distinct().join(sets, "id")
+    return tiled.groupBy("i", "j").cogroup(wanted.groupBy("p", "q")).applyInArrow(compare, f"u {kind}, v {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
