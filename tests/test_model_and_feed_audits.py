@@ -117,16 +117,16 @@ def test_stale_open_requests_match_plain_python(spark, request, data_root, folde
         blocked = r["is_timeline_inverted"] or r["is_response_time_outlier"] or r["is_geocoding_failed"]
         if r["response_time_hours"] is not None and not blocked and not r["is_missing_resolution"]:
             closures[r["community_board"]].append(r["response_time_hours"])
-        if r["closed_at"] is None and r["created_at"] is not None:
+        if r["closed_at"] is None:
             open_rows[r["community_board"]].append(r["created_at"])
     as_of = jobs.BACKLOG_AS_OF.replace(tzinfo=None)
     expected = []
     for board, created in open_rows.items():
         hours = sorted(closures.get(board, []))
         threshold = hours[max(math.ceil(0.9 * len(hours)), 1) - 1] if hours else None
-        ages = [((as_of - c) // dt.timedelta(microseconds=1)) / 3.6e9 for c in created]
+        ages = [((as_of - c) // dt.timedelta(microseconds=1)) / 3.6e9 for c in created if c is not None]
         stale = sum(1 for a in ages if threshold is not None and a > threshold)
-        expected.append((board, len(created), stale, min(created), len(hours), threshold))
+        expected.append((board, len(created), stale, min((c for c in created if c is not None), default=None), len(hours), threshold))
     got = jobs.stale_open_requests_by_board(spark, data).collect()
     assert norm_rows(got) == norm_rows(expected)
 
