@@ -22,7 +22,7 @@ from civicqa.plans.build import gated_build
 
 
 def job_names() -> list[str]:
-    skip = {"raw_requests", "api_records", "layers", "check_list"}
+    skip = {"raw_requests", "api_records", "layers", "check_list", "request_versions"}
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith("_")
                   and n not in skip)

@@ -26,6 +26,6 @@ def blank_or_null(c: Column) -> Column:
     return F.coalesce(F.trim(c), F.lit("")) == F.lit("")
 
 
-def collapse_spaces(c: Column) -> Column:
-    """Strip outer spaces and turn inner runs of spaces into one."""
-    return F.regexp_replace(F.trim(c), " {2,}", " ")
+def place_name(c: Column) -> Column:
+    """An address or city as compared: upper case, each run of spaces, tabs and line breaks one space; '' gives NULL."""
+    return F.nullif(F.upper(F.trim(F.regexp_replace(c, r"[ \t\r\n]+", " "))), F.lit(""))

@@ -112,7 +112,3 @@ def any_blocking(rules=None) -> Column:
 def clean_fact(flagged: DataFrame, columns=FACT_COLUMNS) -> DataFrame:
     """Rows free of every blocking flag, projected to the fact columns; no dedup."""
     return flagged.where(~any_blocking()).select(*columns)
-
-
-def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull())

@@ -16,13 +16,13 @@ STRIPPED_TEXT = [
 ]
 
 
-def stage_requests(raw: DataFrame, strict: bool = True) -> DataFrame:
+def stage_requests(raw: DataFrame, strict: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Type and normalise raw service requests into the 25 staged columns.
 
     Narrow, row-by-row projection: no shuffle, and Catalyst prunes the raw
     columns it drops (state-plane coordinates and ``location``).  The key is
     passed through untrimmed.  ``strict`` makes malformed timestamp text fail
-    the job instead of becoming NULL.
+    the job instead of becoming NULL.  Columns named in ``keep`` come along as they are.
     """
     c = F.col
     exprs = {
@@ -37,4 +37,4 @@ def stage_requests(raw: DataFrame, strict: bool = True) -> DataFrame:
         "_loaded_at": c("_loaded_at"),
         **{name: strip_spaces(c(name)) for name in STRIPPED_TEXT},
     }
-    return raw.select(*[exprs[name].alias(name) for name in STAGED_COLUMNS])
+    return raw.select(*[exprs[name].alias(name) for name in STAGED_COLUMNS], *(keep or []))

@@ -32,6 +32,12 @@ def latest_per_key(df: DataFrame, key: str, order: str, fields: list[str]) -> Da
             .select(*[F.col(key) if f == key else F.col(f"_best.{f}").alias(f) for f in fields]))
 
 
+def rows_of_latest_load(raw: DataFrame, key: str = "unique_key") -> DataFrame:
+    """Every row of each non-NULL key's latest load, differing and repeated ones alike."""
+    newest = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(LOADED_AT).alias(LOADED_AT))
+    return raw.join(newest, [key, LOADED_AT], "left_semi")
+
+
 def latest_versions(raw: DataFrame, key: str = "unique_key") -> DataFrame:
     """The raw table reduced to each key's row from its latest load (all 28 columns)."""
     return latest_per_key(raw, key, LOADED_AT, RAW_COLUMNS)
@@ -100,6 +106,27 @@ def update_history(stored: DataFrame | None, load: DataFrame, key: str = "unique
     return history_versions(load.select(*RAW_FIELDS, LOADED_AT).unionByName(known), key)
 
 
+def field_changes(versions: DataFrame, key: str = "unique_key") -> DataFrame:
+    """One row per field that changed between two arrivals of a request.
+
+    ``versions`` holds raw fields and ``arrived_at``.  Where a key arrives in
+    several versions at once, each field takes its greatest value.  Texts are
+    compared exactly, and NULL differs from ''.  ``location`` is left out: its
+    form depends on where a version came from.  The window holds one row per
+    arrival of a key.
+    """
+    fields = [f for f in RAW_FIELDS if f not in (key, "location")]
+    arrivals = (versions.where(F.col(key).isNotNull()).groupBy(key, "arrived_at")
+                .agg(*[F.max(f).alias(f) for f in fields]))
+    before = F.lag(_fields_struct(fields)).over(Window.partitionBy(key).orderBy("arrived_at"))
+    pairs = arrivals.withColumn("_old", before).where(F.col("_old").isNotNull())
+    changed = F.filter(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"_old.{f}").alias("old_value"), F.col(f).alias("new_value")) for f in fields]),
+        lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return (pairs.select(key, F.col("arrived_at").alias("changed_at"), F.explode(changed).alias("_c"))
+            .select(key, "_c.field", "changed_at", "_c.old_value", "_c.new_value"))
+
+
 def current_state(versions: DataFrame, key: str = "unique_key") -> DataFrame:
     """One row per non-NULL key: the fields of its latest-arriving version and that arrival."""
     return latest_per_key(versions, key, "arrived_at", CURRENT_COLUMNS)

@@ -18,6 +18,7 @@ from civicqa import session
 from civicqa.operators import analyses as an
 from civicqa.operators import dimension as dim
 from civicqa.operators import raw_audit as audit
+from civicqa.operators import places, trends
 from civicqa.operators import summaries as summ
 from civicqa.operators import versions as ver
 from civicqa.operators.checks import (
@@ -28,6 +29,7 @@ from civicqa.operators.clustering import name_clusters
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking
 from civicqa.operators.imputation import holdout_accuracy, impute_borough
 from civicqa.plans.build import gated_build
+from civicqa.plans import quarantine
 from civicqa.plans.pipeline import Layers, build_layers, with_created_month
 from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
 from civicqa.sources import feed
@@ -221,6 +223,15 @@ def gated_build_and_publish(spark, data_dir):
     return result.marts
 
 
+def quarantine_and_publish(spark, data_dir, as_of: dt.datetime | None = CHECK_AS_OF):
+    """Set rows that break checks aside, publish the marts from the rest; the outcome of every raw row.
+
+    With ``as_of=None`` checks use the current time.
+    """
+    return quarantine.quarantine_and_publish(
+        spark, raw_requests(spark, data_dir), check_list(spark, data_dir), _root(spark), as_of).outcomes
+
+
 def check_violation_rows(spark, data_dir):
     lay = layers(spark, data_dir)
     return violation_rows(lay.relations(), check_list(spark, data_dir), CHECK_AS_OF)
@@ -291,6 +302,19 @@ def request_history_versions(spark, data_dir):
     return spark.read.parquet(path).select(*ver.HISTORY_COLUMNS)
 
 
+def request_versions(spark, data_dir):
+    """All versions of each request with their arrival: landed rows, then feed deliveries."""
+    landed = raw_requests(spark, data_dir)
+    versions = landed.where(F.col("unique_key").isNotNull()).select(
+        *[c for c in landed.columns if c != "_loaded_at"], F.col("_loaded_at").alias("arrived_at"))
+    return versions.unionByName(fs.delivered_versions(api_records(spark, data_dir)))
+
+
+def request_field_changes(spark, data_dir):
+    """Every change to a request's fields across loads and deliveries."""
+    return ver.field_changes(request_versions(spark, data_dir))
+
+
 # -- analyses ------------------------------------------------------------------------
 
 def coordinate_failure_reasons(spark, data_dir):
@@ -372,6 +396,33 @@ def monthly_response_change_by_agency(spark, data_dir):
     return an.monthly_median_change(an.documented_closures(layers(spark, data_dir).flagged))
 
 
+def recover_coordinates_from_address(spark, data_dir):
+    """Coordinates for requests whose geocoding failed, from others at the same address."""
+    return places.recover_coordinates(layers(spark, data_dir).flagged)
+
+
+def repeat_callers_by_address_and_day(spark, data_dir):
+    """Requests that repeat an open one of the same type, address and day, with the newest load included."""
+    recent = read_raw_requests(spark, f"{data_dir}/recent_requests.parquet")
+    rows = ver.rows_of_latest_load(raw_requests(spark, data_dir).unionByName(recent))
+    return places.repeat_callers(build_layers(rows).staged)
+
+
+def borough_boundary_mismatch(spark, data_dir):
+    """Per agency, requests located in another borough than the one they name."""
+    return places.boundary_mismatches(layers(spark, data_dir).flagged, read_table(spark, f"{data_dir}/borough_boxes.parquet"))
+
+
+def agency_backlog_by_month(spark, data_dir):
+    """Requests opened, closed and still open per agency and month."""
+    return trends.backlog_by_month(raw_requests(spark, data_dir), BACKLOG_AS_OF)
+
+
+def category_drift_by_load(spark, data_dir):
+    """How far each load's mix of categories is from that of all earlier loads."""
+    return trends.category_drift(layers(spark, data_dir).staged)
+
+
 # -- the feed --------------------------------------------------------------------------
 
 def land_api_records(spark, data_dir, loaded_at: dt.datetime = FEED_LOADED_AT):
@@ -450,11 +501,7 @@ def partitioned_fact_rebuild(spark, data_dir):
 def incremental_upsert_requests(spark, data_dir):
     """Merge landed versions, then feed deliveries, into the keyed current-state table."""
     path = _store(spark, data_dir, "current_requests")
-    landed = raw_requests(spark, data_dir)
-    versions = landed.where(F.col("unique_key").isNotNull()).select(
-        *[c for c in landed.columns if c != "_loaded_at"], F.col("_loaded_at").alias("arrived_at"))
-    deliveries = fs.delivered_versions(api_records(spark, data_dir))
-    merged = merge_by_key(spark, path, versions.unionByName(deliveries), "unique_key", fs.keep_latest)
+    merged = merge_by_key(spark, path, request_versions(spark, data_dir), "unique_key", fs.keep_latest)
     return merged.select(*ver.CURRENT_COLUMNS)
 
 
@@ -476,9 +523,9 @@ def stream_land_api_records(spark, data_dir):
 
 
 def stream_dedupe_deliveries(spark, data_dir):
-    sink = _store(spark, data_dir, "dedupe_stream")
+    sink = _store(spark, data_dir, "distinct_payloads")
     fs.dedupe_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), sink,
-                     _checkpoint(spark, data_dir, "dedupe_stream"))
+                     _checkpoint(spark, data_dir, "distinct_payloads"))
     return fs.deduped_deliveries(spark, sink)
 
 

@@ -16,7 +16,6 @@ from civicqa.operators.dimension import canonical_names
 from civicqa.operators.flags import any_blocking, clean_fact, flag_requests
 from civicqa.operators.staging import stage_requests
 from civicqa.operators.summaries import quality_summary
-from civicqa.schema import STAGED_COLUMNS
 
 STAGED_VIEW = "staged_requests"
 FLAGGED_VIEW = "flagged_requests"
@@ -66,9 +65,5 @@ def build_layers(raw: DataFrame, strict: bool = True) -> Layers:
     return Layers(raw, staged, flag_requests(staged))
 
 
-def staged_only(flagged: DataFrame) -> DataFrame:
-    return flagged.select(*STAGED_COLUMNS)
-
-
 def with_created_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn("created_month", F.date_format("created_at", "yyyy-MM"))

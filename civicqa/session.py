@@ -14,6 +14,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     checkpoints go to the shared folder named by ``spark.checkpoint.dir``.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # an object that repeats a key is still an object
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)

@@ -25,17 +25,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a lazy layer to SQL by name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def lake_root(spark: SparkSession) -> str:
-    """The session's warehouse folder, where published layers live."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
 def table_location(root: str, layer: str, name: str) -> str:
     return f"{root}/{layer}/{name}"
 
@@ -72,24 +61,3 @@ def replace_table_atomically(df: DataFrame, root: str, layer: str, name: str) ->
     df.write.mode("errorifexists").parquet(location)
     _register(spark, layer, name, location)
     return spark.table(f"`{layer}`.`{name}`")
-
-
-def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
-    return spark.catalog.tableExists(f"{layer}.{name}")
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
-               properties: dict | None = None) -> None:
-    """Replace a database table's contents, sending rows in batches.
-
-    ``truncate`` keeps the table definition and empties it instead of
-    dropping it; executors write their partitions in parallel.
-    """
-    (df.write.mode("overwrite")
-     .option("batchsize", batch_size)
-     .option("truncate", "true")
-     .jdbc(url, table, properties=properties or {}))
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=properties or {})
