@@ -46,7 +46,11 @@ _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], whole: bool, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """(id, window, place, slots) of the template windows; ``whole``: short texts give themselves as one window."""
+    """(id, window, place, slots, length) of the template windows; ``whole``: short texts give themselves as one window."""
+    if wanted is not None:  # most windows fail this look at their lowest bits and need no search
+        low_bits = np.uint64((1 << max(16, (16 * len(wanted)).bit_length())) - 1)
+        sieve = np.zeros(int(low_bits) + 1, bool)
+        sieve[wanted & low_bits] = True
     for chunk in chunks(batches):
         low = lower_latin(chunk.data)
         words = find_words(chunk, _WORD)
@@ -73,6 +77,8 @@ def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], whole: bool,
             start = start[fits & (plain[start + length] - plain[start] >= PLAIN_WORDS)]
             found = hashes(start, start + length) ^ np.uint64(length)
             if wanted is not None:
+                near = sieve[found & low_bits]
+                start, found = start[near], found[near]
                 at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
                 start, found = start[wanted[at] == found], found[wanted[at] == found]
             if len(start):
@@ -80,13 +86,14 @@ def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], whole: bool,
                 lists = pa.ListArray.from_arrays(np.arange(0, own.size + 1, WINDOW, dtype=np.int32), own.ravel())
                 yield pa.RecordBatch.from_arrays(
                     [chunk.rows.column(0).take(pa.array(row[start])), pa.array(found.view(np.int64)),
-                     pa.array(start - words.offsets[row[start]]), lists], ["id", "window", "place", "slots"])
+                     pa.array(start - words.offsets[row[start]]), lists, pa.array(np.full(len(start), length, np.int32))],
+                    ["id", "window", "place", "slots", "length"])
 
 
 def _read_windows(texts: DataFrame, lengths: list[int], whole: bool, wanted: np.ndarray | None = None) -> DataFrame:
     return texts.where("id is not null").mapInArrow(
         lambda batches: _windows(batches, lengths, whole, wanted),
-        f"id {texts.schema['id'].dataType.simpleString()}, window bigint, place bigint, slots array<bigint>")
+        f"id {texts.schema['id'].dataType.simpleString()}, window bigint, place bigint, slots array<bigint>, length int")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -97,12 +104,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     lengths = list(range(SHORTEST, WINDOW + 1))
     known = _read_windows(items, lengths, True).withColumnsRenamed({"id": "item_id", "place": "item_place", "slots": "item_slots"}).checkpoint()
     few = known.count() <= BROADCAST_WINDOWS
+    lengths = sorted(r["length"] for r in known.select("length").distinct().collect())  # those that the benchmark has
     wanted = np.unique(known.select("window").toPandas()["window"].to_numpy(np.int64).view(np.uint64)) if few else None
-    if few and not len(wanted):
-        lengths = []
     sizes = known.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
     known = known.join(sizes, "item_id")
-    met = _read_windows(rows, lengths, False, wanted).join(F.broadcast(known) if few else known, "window")
+    met = _read_windows(rows, lengths, False, wanted).join(F.broadcast(known) if few else known, ["window", "length"])
 
     occurrence = ["id", "item_id", F.col("place") - F.col("item_place")]
     met = met.select("id", "item_id", occurrence[2].alias("shift"), "windows", "item_place", "slots", "item_slots")
