@@ -23,14 +23,18 @@ from pyspark.sql import functions as F
 
 from civicqa.session import checkpoint_dir
 
-#: Vectors that the partitions are learned from, and the most parts they form.
-SAMPLE, PARTS = 8_192, 64
+#: Vectors that the partitions are learned from.
+SAMPLE = 8_192
 
-#: Parts hold at least this many vectors, so small tables are searched whole.
-LEAST_PART = 1_024
+#: The fewest and the most parts; a table with fewer vectors than LEAST_ROWS is searched whole.
+FEWEST_PARTS, PARTS, LEAST_ROWS = 8, 64, 1_024
+
+#: Twice as many parts must leave at most this much of what a query visits: each visit adds partial results,
+#: and vectors without clear groups have their neighbours in most parts, however many there are.
+WORTHWHILE = 0.75
 
 #: The share of true neighbours within the sample that the probed parts must hold.
-WANTED_RECALL = 0.97
+WANTED_RECALL = 0.95
 
 CANDIDATES_PER_TILE, QUERIES_PER_TILE = 16_384, 8_192
 
@@ -91,6 +95,18 @@ def _balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int) -> np.nd
     return part
 
 
+def best_router(vectors: np.ndarray) -> Router:
+    """A router over as many parts as pay: parts are doubled while a query then visits clearly less."""
+    best = learn_router(vectors, FEWEST_PARTS)
+    share = best.probes / FEWEST_PARTS
+    while (parts := 2 * best.weights.shape[1]) <= PARTS:
+        finer = learn_router(vectors, parts)
+        if finer.probes / parts > WORTHWHILE * share:
+            break
+        best, share = finer, finer.probes / parts
+    return best
+
+
 def learn_router(vectors: np.ndarray, parts: int) -> Router:
     """Cut the sample's neighbour graph into parts and fit the classifier on them."""
     if parts == 1:
@@ -163,9 +179,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_column:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
     rows = rows.where(F.size("vector") == widths["width"])
 
-    parts = min(PARTS, 1 << max(0, (widths["count"] // LEAST_PART).bit_length() - 1))
     sample = rows.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
-    router = learn_router(_matrix(sample["vector"]), parts)
+    router = best_router(_matrix(sample["vector"])) if widths["count"] >= LEAST_ROWS else learn_router(_matrix(sample["vector"]), 1)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
