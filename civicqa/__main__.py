@@ -2,6 +2,8 @@
 
     python -m civicqa build DATA_DIR     # check, publish allowed marts; exit 1 if an error check failed
     python -m civicqa run JOB DATA_DIR   # run one job from civicqa.plans.jobs and show its rows
+    python -m civicqa publish DATA_DIR   # set rows that break checks aside, publish the marts from the rest
+    python -m civicqa report             # show the published quality summary without rebuilding it
     python -m civicqa list               # list the jobs
 
 Use it through ``spark-submit`` on a cluster so the session carries the
@@ -18,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from civicqa.plans import jobs
-from civicqa.plans.build import gated_build
+from civicqa.plans.build import gated_build, stored_summary
 
 
 def job_names() -> list[str]:
@@ -33,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build")
     build.add_argument("data_dir")
+    sub.add_parser("publish").add_argument("data_dir")
+    sub.add_parser("report")
     run = sub.add_parser("run")
     run.add_argument("job", choices=job_names())
     run.add_argument("data_dir")
@@ -44,6 +48,13 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = SparkSession.builder.appName("civicqa").getOrCreate()
+    if args.command == "report":
+        stored_summary(spark, jobs.session.lake_root(spark)).show(truncate=False)
+        return 0
+    if args.command == "publish":
+        outcomes = jobs.quarantine_and_publish(spark, args.data_dir, as_of=None)
+        outcomes.groupBy("outcome", "broken_checks").count().orderBy("outcome", "broken_checks").show(100, truncate=False)
+        return 0
     if args.command == "build":
         result = gated_build(spark, jobs.layers(spark, args.data_dir), jobs.check_list(spark, args.data_dir),
                              dt.datetime.now(dt.timezone.utc), jobs.session.lake_root(spark))

@@ -10,6 +10,7 @@ import pytest
 
 from civicqa.operators import places, trends, versions
 from civicqa.operators.checks import Check
+from civicqa.plans.build import stored_summary
 from civicqa.plans.pipeline import build_layers
 from civicqa.plans.quarantine import quarantine_and_publish
 from tests.rows import LOAD_1, LOAD_2, raw_frame
@@ -94,4 +95,5 @@ def test_rows_that_break_checks_are_set_aside_and_the_rest_published(spark, scra
         ("old", "superseded"), ("old", "published"), ("good", "published"), ("good", "repeat"), ("twice", "quarantined", "C2"),
         ("twice", "quarantined", "C2"), ("far", "blocked"), ("odd", "quarantined", "unparseable"), ("", "quarantined", "C1"), ("who", "quarantined", "C3")])
     assert {r["unique_key"] for r in spark.read.parquet(f"{scratch_dir}/marts/fct_requests").collect()} == {"old", "good"}
+    assert {(r["total_rows"]) for r in stored_summary(spark, scratch_dir).collect()} == {3}
     assert [(r["check_id"], r["status"]) for r in result.report.collect()] == [("C5", "pass")]
