@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicqa.llm import quality, toxicity
 from civicqa.llm.components import connected_components
-from civicqa.llm.nearest_vectors import learn_router, nearest_vectors
+from civicqa.llm.nearest_vectors import FEWEST_PARTS, best_router, learn_router, nearest_vectors
 
 
 def labelled(spark, n: int = 900):
@@ -99,3 +99,12 @@ def test_components_of_paths_stars_and_loops(spark):
     rng.shuffle(links)
     found = {r["id"]: r["component_id"] for r in connected_components(spark.createDataFrame(links, "u bigint, v bigint")).collect()}
     assert found == {i: 100 for i in range(101, 161)} | {i: 500 for i in range(501, 600)} | {9: 8}
+
+
+def test_vectors_are_cut_further_only_where_they_form_groups():
+    rng = np.random.default_rng(5)
+    loose = rng.normal(size=(4000, 32))
+    centres = rng.normal(size=(64, 32))
+    grouped = centres[rng.integers(0, 64, 4000)] + 0.05 * rng.normal(size=(4000, 32))
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    assert best_router(unit(loose)).weights.shape[1] == FEWEST_PARTS < best_router(unit(grouped)).weights.shape[1]
