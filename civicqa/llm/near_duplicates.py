@@ -16,6 +16,10 @@ Groups of copies never become all their pairs:
   copies join up there;
 - in a second turn only classes that are still in different components are
   compared, so what is left is what the links of the first turn did not settle.
+  Around a large component lie texts a little too far from it, each near all of
+  its members.  They are told apart by how they differ from one member, the pivot:
+  sets that differ from it by many shingles can only be similar where they share
+  many of these differences, and small bitmaps of them bound how many that can be.
 
 A document without words has an empty set and is linked with nothing.  Null ids
 are never linked either.
@@ -23,7 +27,7 @@ are never linked either.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,9 @@ SIMILAR_PERCENT = 75
 #: Candidates estimated below this are dropped: five standard deviations under the threshold.
 LEAST_ESTIMATE = 0.57
 
+#: Bits that mark a set's differences from its pivot; with longer texts they fill up and rule out less.
+DIFFERENCE_BITS = 1024
+
 #: Up to this many document ids (16 MB) are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -134,8 +141,8 @@ def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs (u, v) whose full sets are similar enough."""
+def _on_full_sets(pairs: DataFrame, docs: DataFrame, answer: Callable[[pa.Table, dict], pa.Table], more: str = "") -> DataFrame:
+    """The rows that ``answer`` gives for the pairs (u, v) and their documents' full sets by id; ``more`` names its further columns."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=_CHUNK_BYTES, rows=_CHUNK_ROWS):
@@ -143,15 +150,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([chunk.rows.column(0), pa.ListArray.from_arrays(
                 offsets.astype(np.int32), values.astype(np.int64))], ["id", "shingles"])
 
-    def compare(asked: pa.Table, lying: pa.Table) -> pa.Table:
-        sets = dict(zip(lying["id"].to_pylist(), (x.values.to_numpy() for x in lying["shingles"]), strict=True))
-        keep = []
-        for u, v in zip(asked["u"].to_pylist(), asked["v"].to_pylist(), strict=True):
-            a, b = sets[u], sets[v]
-            both = np.sort(np.concatenate([a, b]))
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            keep.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
-        return asked.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+    def of_tile(asked: pa.Table, lying: pa.Table) -> pa.Table:
+        return answer(asked.select(["u", "v"]), dict(zip(
+            lying["id"].to_pylist(), (x.values.to_numpy().view(np.uint64) for x in lying["shingles"]), strict=True)))
 
     kind = docs.schema["id"].dataType.simpleString()
     ids = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct().checkpoint()
@@ -161,7 +162,59 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(tiles))
     tiled = pairs.select("u", "v", slot("u").alias("i"), slot("v").alias("j"))
     wanted = tiled.select(F.col("i").alias("p"), F.col("j").alias("q"), F.explode(F.array("u", "v")).alias("id")).distinct().join(sets, "id")
-    return tiled.groupBy("i", "j").cogroup(wanted.groupBy("p", "q")).applyInArrow(compare, f"u {kind}, v {kind}")
+    return tiled.groupBy("i", "j").cogroup(wanted.groupBy("p", "q")).applyInArrow(of_tile, f"u {kind}, v {kind}{more}")
+
+
+def _each_pair(asked: pa.Table, sets: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both sets of each pair in one sorted array, and where a value is followed by its like."""
+    for u, v in zip(asked["u"].to_pylist(), asked["v"].to_pylist(), strict=True):
+        both = np.sort(np.concatenate([sets[u], sets[v]]))
+        yield both, both[1:] == both[:-1]
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (u, v) whose full sets are similar enough."""
+
+    def compare(asked: pa.Table, sets: dict) -> pa.Table:
+        keep = []
+        for both, twice in _each_pair(asked, sets):
+            shared = np.count_nonzero(twice)
+            keep.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
+        return asked.filter(pa.array(keep, pa.bool_()))
+
+    return _on_full_sets(pairs, docs, compare)
+
+
+def differences(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per pair (u, v) of documents: how u differs from its pivot v, in the shingles that one of both lacks.
+
+    ``marks`` has a bit for each, ``crowded`` counts those whose bit another one had already set, and ``excess`` is
+    their number less the share of u's shingles that two similar sets may be apart, times 100 + SIMILAR_PERCENT.
+    """
+
+    def mark(asked: pa.Table, sets: dict) -> pa.Table:
+        found = [both[~(np.append(twice, False) | np.append(False, twice))] for both, twice in _each_pair(asked, sets)]
+        apart = np.array([len(x) for x in found])
+        marks = np.zeros((len(found), DIFFERENCE_BITS), bool)
+        marks[np.repeat(np.arange(len(found)), apart), mix(np.concatenate(found)) % np.uint64(DIFFERENCE_BITS)] = True
+        sizes = np.array([len(sets[u]) for u in asked["u"].to_pylist()])
+        return (asked.append_column("marks", _lists(np.packbits(marks, axis=1).view(np.int64)))
+                .append_column("crowded", pa.array(apart - marks.sum(axis=1)))
+                .append_column("excess", pa.array(apart * (100 + SIMILAR_PERCENT) - sizes * (100 - SIMILAR_PERCENT))))
+
+    return _on_full_sets(pairs, docs, mark, ", marks array<bigint>, crowded bigint, excess bigint")
+
+
+def _too_far_apart(a: str, b: str) -> Column:
+    """True where two sets' differences from the same pivot prove that they are not similar enough.
+
+    Sets are apart by both differences less twice what these share.  They share at most the bits that both
+    have set, and the crowded ones of either.
+    """
+    shared = sum((F.bit_count(F.get(f"{a}.marks", F.lit(i)).bitwiseAND(F.get(f"{b}.marks", F.lit(i)))) for i in range(DIFFERENCE_BITS // 64)),
+                 F.least(f"{a}.crowded", f"{b}.crowded"))
+    return F.coalesce((F.col(f"{a}.pivot") == F.col(f"{b}.pivot"))
+                      & (F.col(f"{a}.excess") + F.col(f"{b}.excess") > 2 * (100 + SIMILAR_PERCENT) * shared), F.lit(False))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -192,12 +245,23 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     labelled = (met.join(joined.withColumnRenamed("id", "class"), "class", "left")
                 .select("band", "class", F.coalesce("component_id", "class").alias("component")))
     mixed = (labelled.groupBy("band", "component").count().groupBy("band")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = labelled.join(mixed.select("band", "main"), "band").join(bits, "class")
-    seekers = apart.where("component <> main").select("band", F.col("class").alias("u"), F.col("component").alias("cu"), F.col("bits").alias("a"))
-    others = apart.select("band", F.col("class").alias("v"), F.col("component").alias("cv"), "main", F.col("bits").alias("b"))
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("held"),
+                  F.count("*").alias("parts")).where("parts > 1"))
+    apart = labelled.join(mixed.select("band", "main", "held"), "band").checkpoint()
+    # A class's pivot is the smallest member of the largest component it meets.
+    pivots = (apart.groupBy(F.col("class").alias("u")).agg(F.max_by("main", F.struct("held", "main")).alias("v")).where("u <> v")
+              .join(bits.withColumnsRenamed({"class": "u", "bits": "a"}), "u")
+              .join(bits.withColumnsRenamed({"class": "v", "bits": "b"}), "v").where(similar).select("u", "v"))
+    from_pivot = differences(pivots.checkpoint(), docs).select(
+        F.col("u").alias("class"), F.struct(F.col("v").alias("pivot"), "marks", "crowded", "excess").alias("differs"))
+    apart = apart.join(bits.join(from_pivot, "class", "left"), "class")
+    seekers = apart.where("component <> main").select(
+        "band", F.col("class").alias("u"), F.col("component").alias("cu"), F.col("bits").alias("a"), F.col("differs").alias("du"))
+    others = apart.select("band", F.col("class").alias("v"), F.col("component").alias("cv"), "main", F.col("bits").alias("b"),
+                          F.col("differs").alias("dv"))
     unsettled = (F.col("cu") != F.col("cv")) & ((F.col("cv") == F.col("main")) | (F.col("u") > F.col("v")))
-    second = seekers.join(others, (seekers["band"] == others["band"]) & unsettled & similar).select("u", "v").distinct()
+    close = unsettled & similar & ~_too_far_apart("du", "dv")
+    second = seekers.join(others, (seekers["band"] == others["band"]) & close).select("u", "v").distinct()
     more = confirmed(second.checkpoint(), docs)
     components = connected_components(links.unionByName(more))
 

@@ -69,6 +69,28 @@ def test_disguised_identifiers_are_found_where_they_were_written(text, found):
     assert [text[a:z] for _, a, z in spans] == ([found] if found else [])
 
 
+def test_texts_around_a_large_group_of_near_copies_join_only_over_real_links(spark):
+    """Made-up copies of one text with one to thirty words changed: some are too far from the rest."""
+    rng = random.Random(11)
+    whole = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(whole))]
+    for i in range(1, 160):
+        near = list(whole)
+        for at in rng.sample(range(150), rng.randint(1, 12) if i % 2 else rng.randint(4, 30)):
+            near[at] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(near)))
+    shingles = {i: {tuple(t.split()[k:k + 5]) for k in range(146)} for i, t in rows}
+    group = {i: i for i, _ in rows}
+    for i in shingles:
+        for j in range(i):
+            if 100 * len(shingles[i] & shingles[j]) >= 75 * len(shingles[i] | shingles[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = {k: new if g == old else g for k, g in group.items()}
+    assert len(set(group.values())) > 20
+    found = near_duplicates.near_duplicate_groups(texts(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+
+
 def test_spans_and_masking_keep_rows_and_columns(spark):
     docs = texts(spark, [(1, "a@b.co and 10.0.0.1"), (2, None), (3, ""), (None, "c@d.org")])
     report = {r["doc_id"]: r for r in personal_data.digest_spans(personal_data.personal_data_spans(docs)).collect()}
