@@ -74,7 +74,8 @@ def _shingle_sets(chunk) -> tuple[np.ndarray, np.ndarray]:
     values = hashes(start, start + np.minimum(counts, SHINGLE)[row])
     keyed = np.sort(row.astype(np.uint64) << _ROW_BITS | values & _LOW)
     keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])[:len(keyed)]]
-    return keyed & _LOW, np.searchsorted(keyed, np.arange(len(n) + 1, dtype=np.uint64) << _ROW_BITS)
+    # The limit after a full chunk's last row would not fit the bits left for row numbers.
+    return keyed & _LOW, np.append(np.searchsorted(keyed, np.arange(len(n), dtype=np.uint64) << _ROW_BITS), len(keyed))
 
 
 def _mix32(x: np.ndarray) -> np.ndarray:

@@ -134,6 +134,15 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
     assert near_duplicates.drop_near_duplicates(texts(spark, rows)).count() == len(set(group.values()))
 
 
+def test_near_copies_among_thousands_of_short_texts_are_linked(spark):
+    """Made-up pairs that differ in their last word, read by one task, with an empty text among them."""
+    rows = [(i, " ".join(f"{i // 2}x{k}" for k in range(20)) + f" {i}") for i in range(4300)]
+    rows[4095] = (4095, "")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {i: (17, i - i % 2) for i, _ in rows} | {4095: (0, 4095)}
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
 def test_repeated_passages_and_strings_equal_a_search_of_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
