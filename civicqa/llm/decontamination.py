@@ -1,10 +1,10 @@
 """Benchmark items that leaked into documents, also with other names and numbers.
 
 Texts are reduced to templates: a number, a capitalised name inside a sentence
-and a unit after a number each become a placeholder of their type, other words
-are lower-cased.  Windows of eight template words are looked up among those of
-the benchmark.  Where a document holds enough of an item in one place, the slots
-are compared: in a re-parameterised question each value of the item must stand
+and a unit after a number each become a placeholder of their type, however many
+words a number or name has; other words are lower-cased.  Windows of eight template words are looked up among those of
+the benchmark.  Where a document holds enough of an item in one place, be it with
+a few words more or less, the slots are compared: in a re-parameterised question each value of the item must stand
 for one value in the document throughout.
 
 A window with fewer than four plain words says too little and is left out.  An
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicqa.llm.text_arrays import RangeHash, byte_table, chunks, find_words, hash_bytes, lower_latin
@@ -65,13 +65,19 @@ def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], whole: bool,
         name = (first >= 65) & (first <= 90) & ~opens & (words.end - words.start > 1) & ((second < 65) | (second > 90))
         unit = np.append(False, number[:-1]) & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)] == values)
         kind = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], np.uint64(0))
-        hashes = RangeHash(np.where(kind > 0, kind, values))
-        slots = np.append(np.where(kind > 0, values, np.uint64(0)).view(np.int64), np.zeros(WINDOW, np.int64))
+        # '1,000', '3.5' and 'Tom Smith' are one value each: a run goes on where number follows number, or name name.
+        goes_on = np.append(False, (row[1:] == row[:-1]) & (kind[1:] == kind[:-1]) & ((kind[1:] == _NUMBER) | (kind[1:] == _NAME)))
+        head = np.flatnonzero(~goes_on)
+        kind, row, offsets = kind[head], row[head], np.searchsorted(head, words.offsets)
+        # A person is known by the first name, a number by all its digits.
+        own = RangeHash(values)(head, np.where(kind == _NAME, head + 1, np.append(head[1:], len(words))))
+        hashes = RangeHash(np.where(kind > 0, kind, values[head]))
+        slots = np.append(np.where(kind > 0, own, np.uint64(0)).view(np.int64), np.zeros(WINDOW, np.int64))
         plain = np.append(0, np.cumsum(kind == 0))
-        counts = words.counts()
+        counts = np.diff(offsets)
         for length in lengths:
-            start = np.arange(len(words) - length + 1)
-            fits = start + length <= words.offsets[row[start] + 1]
+            start = np.arange(len(head) - length + 1)
+            fits = start + length <= offsets[row[start] + 1]
             if whole and length < WINDOW:
                 fits &= counts[row[start]] == length
             start = start[fits & (plain[start + length] - plain[start] >= PLAIN_WORDS)]
@@ -86,7 +92,7 @@ def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], whole: bool,
                 lists = pa.ListArray.from_arrays(np.arange(0, own.size + 1, WINDOW, dtype=np.int32), own.ravel())
                 yield pa.RecordBatch.from_arrays(
                     [chunk.rows.column(0).take(pa.array(row[start])), pa.array(found.view(np.int64)),
-                     pa.array(start - words.offsets[row[start]]), lists, pa.array(np.full(len(start), length, np.int32))],
+                     pa.array(start - offsets[row[start]]), lists, pa.array(np.full(len(start), length, np.int32))],
                     ["id", "window", "place", "slots", "length"])
 
 
@@ -106,15 +112,25 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     few = known.count() <= BROADCAST_WINDOWS
     lengths = sorted(r["length"] for r in known.select("length").distinct().collect())  # those that the benchmark has
     wanted = np.unique(known.select("window").toPandas()["window"].to_numpy(np.int64).view(np.uint64)) if few else None
-    sizes = known.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
+    # An insertion moves what follows it; up to half the item's length all parts still count as one occurrence.
+    sizes = known.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"), F.expr(
+        f"(max(item_place) - min(item_place) + {WINDOW}) div 2").alias("reach"))
     known = known.join(sizes, "item_id")
     met = _read_windows(rows, lengths, False, wanted).join(F.broadcast(known) if few else known, ["window", "length"])
 
-    occurrence = ["id", "item_id", F.col("place") - F.col("item_place")]
-    met = met.select("id", "item_id", occurrence[2].alias("shift"), "windows", "item_place", "slots", "item_slots")
-    group = ["id", "item_id", "shift"]
-    covered = met.groupBy(*group).agg((F.count_distinct("item_place") / F.first("windows")).alias("coverage"))
-    pairs = (met.select(*group, F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
+    shift = F.col("place") - F.col("item_place")
+    met = (met.groupBy("id", "item_id", "windows", "reach", shift.alias("shift"), "item_place")
+           .agg(F.max(F.struct("item_slots", "slots")).alias("both"))
+           .withColumn("held", F.count("*").over(Window.partitionBy("id", "item_id", "shift"))))
+    # Each shift is judged alone and together with its neighbours, in overlapping ranges of shifts.
+    part = F.floor(F.col("shift") / F.col("reach"))
+    stretches = F.array(*[F.struct(F.lit(joint).alias("joint"), at.alias("at")) for joint, at in
+                          ((False, F.col("shift")), (True, part), (True, part + 1))])
+    group = ["id", "item_id", "stretch"]
+    met = (met.withColumn("stretch", F.explode(stretches)).groupBy(*group, "windows", "item_place")
+           .agg(F.max_by("both", F.struct("held", "shift")).alias("both")).checkpoint())
+    covered = met.groupBy(*group).agg((F.count("*") / F.first("windows")).alias("coverage"))
+    pairs = (met.select(*group, F.explode(F.arrays_zip("both.item_slots", "both.slots")).alias("pair"))
              .where("pair.item_slots <> 0").select(*group, "pair.*"))
     kept = (pairs.groupBy(*group, "item_slots").agg((F.min("slots") == F.max("slots")).cast("double").alias("same"))
             .groupBy(*group).agg(F.avg("same").alias("consistency")))

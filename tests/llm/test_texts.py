@@ -192,6 +192,17 @@ def test_reparameterised_questions_are_found_and_inconsistent_ones_are_not(spark
     assert decontamination.drop_contaminated(docs, benchmark).columns == docs.columns
 
 
+def test_questions_with_a_word_more_or_less_or_longer_values_are_found(spark):
+    """Made-up questions; each change alone lies near the middle."""
+    item = ("a farmer sells apples at the weekly market and keeps the money in a wooden box under his bed until he has saved 1,000 coins which "
+            "he then takes to the old bank near the river where a clerk called Tom Smith counts them twice")
+    benchmark = spark.createDataFrame([(5, item)], "item_id bigint, text string")
+    changed = [item.replace("1,000", "500"), item.replace("has saved", "has finally saved"), item.replace("has saved", "saved"),
+               item.replace("Tom Smith", "Ann").replace("1,000", "3.5"), item.replace("under his bed", "right under his bed").replace("old bank", "bank")]
+    docs = texts(spark, [(i, f"some words before. {t} and some after") for i, t in enumerate(changed)] + [(9, item[:60] + " other words" * 30)])
+    assert {r["doc_id"] for r in decontamination.leaked_items(docs, benchmark).collect()} == set(range(len(changed)))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = texts(spark, [(1, "x")]).where("doc_id > 1")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
