@@ -7,7 +7,10 @@ the benchmark.  Where a document holds enough of an item in one place, be it wit
 a few words more or less, the slots are compared: in a re-parameterised question each value of the item must stand
 for one value in the document throughout.
 
-A window with fewer than four plain words says too little and is left out.  An
+A capitalised word that opens a sentence is read as a plain word and as a name, of
+which any will do.  A window with fewer than four plain words says too little and is
+left out, in items shorter than a window one with fewer than five if its first word
+is read as a name.  An
 item shorter than a window is looked up whole; one with fewer than five words
 identifies nothing and is never found.  Null and empty texts hold no windows.
 """
@@ -62,38 +65,50 @@ def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], whole: bool,
         opens = np.append(True, (row[1:] != row[:-1]) | (ends[words.start[1:]] > ends[words.end[:-1]]))
         number = (first >= 48) & (first <= 57)
         second = np.append(chunk.data, 65)[words.start + 1]  # words in capitals throughout are no names
-        name = (first >= 65) & (first <= 90) & ~opens & (words.end - words.start > 1) & ((second < 65) | (second > 90))
+        capital = (first >= 65) & (first <= 90) & (words.end - words.start > 1) & ((second < 65) | (second > 90))
         unit = np.append(False, number[:-1]) & (_UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)] == values)
-        kind = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], np.uint64(0))
-        # '1,000', '3.5' and 'Tom Smith' are one value each: a run goes on where number follows number, or name name.
-        goes_on = np.append(False, (row[1:] == row[:-1]) & (kind[1:] == kind[:-1]) & ((kind[1:] == _NUMBER) | (kind[1:] == _NAME)))
-        head = np.flatnonzero(~goes_on)
-        kind, row, offsets = kind[head], row[head], np.searchsorted(head, words.offsets)
-        # A person is known by the first name, a number by all its digits.
-        own = RangeHash(values)(head, np.where(kind == _NAME, head + 1, np.append(head[1:], len(words))))
-        hashes = RangeHash(np.where(kind > 0, kind, values[head]))
-        slots = np.append(np.where(kind > 0, own, np.uint64(0)).view(np.int64), np.zeros(WINDOW, np.int64))
-        plain = np.append(0, np.cumsum(kind == 0))
-        counts = np.diff(offsets)
-        for length in lengths:
-            start = np.arange(len(head) - length + 1)
-            fits = start + length <= offsets[row[start] + 1]
-            if whole and length < WINDOW:
-                fits &= counts[row[start]] == length
-            start = start[fits & (plain[start + length] - plain[start] >= PLAIN_WORDS)]
-            found = hashes(start, start + length) ^ np.uint64(length)
-            if wanted is not None:
-                near = sieve[found & low_bits]
-                start, found = start[near], found[near]
-                at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-                start, found = start[wanted[at] == found], found[wanted[at] == found]
-            if len(start):
-                own = slots[start[:, None] + np.arange(WINDOW)] * (np.arange(WINDOW) < length)
-                lists = pa.ListArray.from_arrays(np.arange(0, own.size + 1, WINDOW, dtype=np.int32), own.ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [chunk.rows.column(0).take(pa.array(row[start])), pa.array(found.view(np.int64)),
-                     pa.array(start - offsets[row[start]]), lists, pa.array(np.full(len(start), length, np.int32))],
-                    ["id", "window", "place", "slots", "length"])
+        spans = RangeHash(values)
+        place = None
+        # A capitalised word that opens a sentence may be a name or not, so windows over one are read both ways.
+        for either in (False, True):
+            kind = np.select([number, capital & (~opens | either), unit], [_NUMBER, _NAME, _UNIT], np.uint64(0))
+            # '1,000', '3.5' and 'Tom Smith' are one value each: a run goes on where number follows number, or name name.
+            goes_on = np.append(False, (row[1:] == row[:-1]) & (kind[1:] == kind[:-1])
+                                & ((kind[1:] == _NUMBER) | (kind[1:] == _NAME) & ~opens[1:]))
+            head = np.flatnonzero(~goes_on)
+            if place is None:
+                order = np.cumsum(~goes_on)
+                place = order - order[words.offsets[row]]
+            kind, text, offsets = kind[head], row[head], np.searchsorted(head, words.offsets)
+            opening = (kind == _NAME) & opens[head]
+            # A person is known by the first name, a number by all its digits; an opening word need not be a value.
+            own = spans(head, np.where(kind == _NAME, head + 1, np.append(head[1:], len(words))))
+            hashes = RangeHash(np.where(kind > 0, kind, values[head]))
+            slots = np.append(np.where((kind > 0) & ~opening, own, np.uint64(0)).view(np.int64), np.zeros(WINDOW, np.int64))
+            plain, openings = np.append(0, np.cumsum(kind == 0)), np.append(0, np.cumsum(opening))
+            counts = np.diff(offsets)
+            for length in lengths:
+                start = np.arange(len(head) - length + 1)
+                if either:
+                    start = start[openings[start + length] > openings[start]]
+                fits = start + length <= offsets[text[start] + 1]
+                if whole and length < WINDOW:
+                    fits &= counts[text[start]] == length
+                least = SHORTEST if either and length < WINDOW else PLAIN_WORDS
+                start = start[fits & (plain[start + length] - plain[start] >= least)]
+                found = hashes(start, start + length) ^ np.uint64(length)
+                if wanted is not None:
+                    near = sieve[found & low_bits]
+                    start, found = start[near], found[near]
+                    at = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
+                    start, found = start[wanted[at] == found], found[wanted[at] == found]
+                if len(start):
+                    values_of = slots[start[:, None] + np.arange(WINDOW)] * (np.arange(WINDOW) < length)
+                    lists = pa.ListArray.from_arrays(np.arange(0, values_of.size + 1, WINDOW, dtype=np.int32), values_of.ravel())
+                    yield pa.RecordBatch.from_arrays(
+                        [chunk.rows.column(0).take(pa.array(text[start])), pa.array(found.view(np.int64)),
+                         pa.array(place[head[start]]), lists, pa.array(np.full(len(start), length, np.int32))],
+                        ["id", "window", "place", "slots", "length"])
 
 
 def _read_windows(texts: DataFrame, lengths: list[int], whole: bool, wanted: np.ndarray | None = None) -> DataFrame:
