@@ -205,8 +205,7 @@ def test_questions_with_a_word_more_or_less_or_longer_values_are_found(spark):
 
 def test_questions_whose_sentences_open_with_another_name_are_found(spark):
     """Made-up questions; the words around the name stay."""
-    item = ("Tom has 12 apples in a box. Tom gives 5 of them to his sister. Tom then buys 7 more at the shop. "
-            "Tom eats 2 of them on the way. How many apples are left in the box?")
+    item = "Tom has 12 apples in a box. Tom gives 5 of them to his sister. Tom then buys 7 more at the shop."
     benchmark = spark.createDataFrame([(5, item), (6, "Tom has left his home")], "item_id bigint, text string")
     docs = texts(spark, [(1, item), (2, item.replace("Tom", "Ann")), (3, "So it goes. " + item.replace("Tom", "Ann Lee").replace("12", "1,400")),
                          (4, "Nobody has left his home"), (5, "Tom has left his home"), (6, "Tom has 12 pears. Tom gives 5 of them to his aunt.")])
