@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, nearest_vectors, personal_data, quality, suffix_arrays, suffix_trees, toxicity
+from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, nearest_vectors, personal_data, quality, suffix_arrays, suffix_trees, toxicity, vector_copies
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def nearest_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors.nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
 
 
+def vector_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors within each label, and the one that each group keeps."""
+    return vector_copies.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
 def _digested(found: DataFrame) -> DataFrame:
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
