@@ -9,11 +9,13 @@ and nearly all others do.  Pairs that reach it are confirmed on the vectors.
 
 Each projection of a block is sorted once, with a bitmap of the first n vectors
 for every n.  A window is then the difference of two bitmaps, and collisions are
-added up for 64 pairs at a time.
+added up for 64 pairs at a time.  A task returns a row per linked vector rather than
+per link, so a large group of near copies stays small.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import sqrt
 
 import numpy as np
@@ -63,8 +65,8 @@ class _Totals:
         return self.planes[-1]
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places (i, j) of all pairs of a left and a right vector whose cosine is at least ``least``."""
+def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places (i, j) of all pairs of a left and a right vector whose cosine is at least ``least``, a bounded number at a time."""
     width = left.shape[1]
     basis = np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
     sizes = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
@@ -73,7 +75,6 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
     window = sqrt((2 - 2 * least) / (misses + 1)) + 1e-9
     planes = width.bit_length() + 1  # the highest is set once a counter has gone from its start past 2**(planes - 1)
     start = (1 << planes - 1) - (width - misses)
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for b in range(0, len(right), BLOCK):
         block = lying[b:b + BLOCK]
         order = np.argsort(block, axis=0, kind="stable")
@@ -94,8 +95,23 @@ def close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.n
             for at in range(0, len(i), 1 << 16):
                 m, n = i[at:at + (1 << 16)], j[at:at + (1 << 16)]
                 near = (left[m] * right[n]).sum(1) / (sizes[0][m] * sizes[1][n]) >= least
-                found.append((m[near], n[near]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+                yield m[near], n[near]
+
+
+class _Groups:
+    """Groups of linked places: each place points at the smallest one of its group."""
+
+    def __init__(self, size: int) -> None:
+        self.least = np.arange(size)
+
+    def link(self, i: np.ndarray, j: np.ndarray) -> None:
+        while len(i):
+            i, j = self.least[i], self.least[j]
+            apart = i != j
+            i, j = np.minimum(i, j)[apart], np.maximum(i, j)[apart]
+            np.minimum.at(self.least, j, i)
+            while (further := self.least[self.least]).tobytes() != self.least.tobytes():
+                self.least = further
 
 
 def _usable(vector: Column) -> Column:
@@ -107,8 +123,8 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _links(distinct: DataFrame, least: float) -> DataFrame:
-    """(u, v, n_u, n_v): pairs of distinct vectors of a label with a cosine of ``least`` or more, with their row counts."""
+def _linked(distinct: DataFrame, least: float) -> DataFrame:
+    """(u, v, others) per comparison task and vector with links in it: the smallest vector of its group there, and how many rows it links with."""
     group = ["label", "width"]
     cuts = distinct.groupBy(*group).count().select(*group, F.greatest(
         F.ceil(F.col("count") / SIDE), F.least(F.lit(SMALL_CUTS), F.ceil(F.col("count") / LEAST_SIDE))).cast("int").alias("cuts"))
@@ -118,13 +134,22 @@ def _links(distinct: DataFrame, least: float) -> DataFrame:
     lying = cut.select(*(F.col(c).alias(c) for c in side), F.explode(F.sequence(F.lit(0), "cut")).alias("i"), F.col("cut").alias("j"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        i, j = close_pairs(_matrix(left["vector"]), _matrix(right["vector"]), least) if left.num_rows and right.num_rows else ([], [])
-        u, v = left["id"].to_numpy()[i], right["id"].to_numpy()[j]
-        once = (u < v) if left.num_rows and right.num_rows and left["i"][0] == left["j"][0] else slice(None)
-        return pa.table({"u": u[once], "v": v[once], "n_u": left["n"].to_numpy()[i][once], "n_v": right["n"].to_numpy()[j][once]})
+        within = left.num_rows and right.num_rows and left["i"][0] == left["j"][0]
+        ids, place = np.unique(np.concatenate([left["id"].to_numpy(), right["id"].to_numpy()]), return_inverse=True)
+        asking, lying = place[:left.num_rows], place[left.num_rows:]
+        groups, others = _Groups(len(ids)), np.zeros(len(ids), np.int64)
+        for i, j in close_pairs(_matrix(left["vector"]), _matrix(right["vector"]), least) if left.num_rows and right.num_rows else ():
+            if within:  # both sides hold the same vectors, so each link comes up from either end
+                i, j = i[asking[i] != lying[j]], j[asking[i] != lying[j]]
+            else:
+                np.add.at(others, lying[j], left["n"].to_numpy()[i])
+            np.add.at(others, asking[i], right["n"].to_numpy()[j])
+            groups.link(asking[i], lying[j])
+        linked = others > 0
+        return pa.table({"u": ids[linked], "v": ids[groups.least[linked]], "others": others[linked]})
 
     tile = [*group, "i", "j"]
-    return asking.groupBy(*tile).cogroup(lying.groupBy(*tile)).applyInArrow(compare, "u bigint, v bigint, n_u bigint, n_v bigint")
+    return asking.groupBy(*tile).cogroup(lying.groupBy(*tile)).applyInArrow(compare, "u bigint, v bigint, others bigint")
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_column: str = "vec_id",
@@ -145,10 +170,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, id_column: s
     able = F.col("label").isNotNull() & _usable(F.col("vector"))
     distinct = (rows.where(able).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("n"))
                 .withColumn("width", F.size("vector")).checkpoint())
-    links = _links(distinct, least).checkpoint()
-    both = links.select("u", F.col("n_v").alias("n")).unionByName(links.select(F.col("v").alias("u"), F.col("n_u").alias("n")))
-    linked = both.groupBy(F.col("u").alias("id")).agg(F.sum("n").alias("others"))
-    known = (distinct.join(linked, "id", "left").join(connected_components(links), "id", "left")
+    found = _linked(distinct, least).checkpoint()
+    linked = found.groupBy(F.col("u").alias("id")).agg(F.sum("others").alias("others"))
+    known = (distinct.join(linked, "id", "left").join(connected_components(found), "id", "left")
              .select("label", "vector", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                      F.coalesce("component_id", "id").alias("component_id")))
     answered = rows.where(able).join(known, ["label", "vector"]).select("id", "n_links", "component_id")

@@ -58,5 +58,5 @@ def test_every_near_pair_reaches_the_count():
     off -= (off * left).sum(1, keepdims=True) * left / (left**2).sum(1, keepdims=True)
     off *= np.linalg.norm(left, axis=1, keepdims=True) / np.linalg.norm(off, axis=1, keepdims=True)
     right = 0.9301 * left + np.sqrt(1 - 0.9301**2) * off  # a cosine barely over the threshold
-    i, j = vector_copies.close_pairs(left, right, 0.93)
+    i, j = map(np.concatenate, zip(*vector_copies.close_pairs(left, right, 0.93), strict=True))
     assert sorted(i[i == j]) == list(range(1500))
