@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, nearest_vectors, personal_data, quality, suffix_arrays, suffix_trees, toxicity, vector_copies
+from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, nearest_vectors, personal_data, phrases, quality, suffix_arrays, suffix_trees, toxicity, vector_copies
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,11 @@ def vector_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_copies.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most."""
+    return phrases.collocations(_documents(spark, data_dir))
+
+
 def _digested(found: DataFrame) -> DataFrame:
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
