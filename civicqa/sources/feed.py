@@ -26,14 +26,34 @@ MAX_ROWS = 500_000
 NESTED_FIELDS = {"location"}
 
 
+# A number outside strings, after everything since the last one.  Possessive, so that long strings need no backtracking.
+NUMBER_TOKEN = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def numbers_as_strings(payload: Column) -> Column:
+    """JSON text with every number in quotes, so that reading it keeps the number's own digits."""
+    return F.regexp_replace(payload, NUMBER_TOKEN, '$1"$2"')
+
+
 def parsed_fields(payload: Column) -> Column:
     """The 27 raw fields of a JSON object as a struct of text.
 
-    Strings come as they are, numbers and booleans as their JSON text,
-    objects and arrays as JSON text; absent keys and JSON null give NULL and
-    other keys are dropped.  Field names match exactly.
+    Strings come as they are, numbers as they are written (``1.50``, ``1e3``, any number of digits),
+    booleans and objects and arrays as JSON text; absent keys and JSON null give NULL and other
+    keys are dropped.  Field names match exactly.
+
+    A JSON reader turns numbers into values and writes those anew.  Payloads with numbers are
+    therefore read a second time with the numbers quoted, which gives the text of plain numbers;
+    objects and arrays keep theirs from the first reading.
     """
-    return F.from_json(payload, FIELDS_AS_TEXT)
+    quoted = numbers_as_strings(payload)
+    both = F.array(F.struct(F.from_json(payload, FIELDS_AS_TEXT).alias("read"), F.from_json(quoted, FIELDS_AS_TEXT).alias("exact")))
+
+    def exact(pair: Column) -> Column:  # bound once by transform, so that each text is parsed once for all fields
+        read = {f: pair["read"][f] for f in RAW_FIELDS}
+        return F.struct(*[F.when(x.isNull() | x.startswith("{") | x.startswith("["), x).otherwise(pair["exact"][f]).alias(f) for f, x in read.items()])
+
+    return F.when(quoted != payload, F.get(F.transform(both, exact), F.lit(0))).otherwise(F.from_json(payload, FIELDS_AS_TEXT))
 
 
 def land_records(records: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame:
@@ -69,8 +89,9 @@ def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | Column) -> DataFrame
 
 
 def delivered_key(payload: Column) -> Column:
-    """The payload's unique_key as text (a JSON number as its text); NULL when absent."""
-    return F.get_json_object(payload, "$.unique_key")
+    """The payload's unique_key as text (a JSON number as it is written); NULL when absent."""
+    key = F.get_json_object(payload, "$.unique_key")
+    return F.when(key.rlike("^-?[0-9].*[.eE]"), F.get_json_object(numbers_as_strings(payload), "$.unique_key")).otherwise(key)
 
 
 def _top_level(records: DataFrame) -> DataFrame:
@@ -78,15 +99,14 @@ def _top_level(records: DataFrame) -> DataFrame:
     v = F.try_parse_json("payload")
     typed = records.select("delivery_id", v.alias("_v"))
     fields = F.expr("try_cast(_v AS map<string, variant>)")
-    return typed.select("delivery_id", F.schema_of_variant("_v").alias("_payload_type"),
-                        F.explode_outer(fields).alias("field", "_value")).select(
-        "delivery_id", "_payload_type", "field", json_type(F.col("_value")).alias("json_type"))
+    return (typed.select("delivery_id", F.schema_of_variant("_v").alias("_payload_type"), F.explode_outer(fields).alias("field", "_value"))
+            .select("delivery_id", "_payload_type", "field", F.schema_of_variant("_value").alias("_type"))
+            .select("delivery_id", "_payload_type", "field", json_type(F.col("_type")).alias("json_type")))
 
 
-def json_type(v: Column) -> Column:
-    """JSON type name of a VARIANT value: string, number, boolean, null, object or array."""
-    t = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None))
+def json_type(t: Column) -> Column:
+    """JSON type name of a VARIANT value's schema: string, number, boolean, null, object or array."""
+    return (F.when(t.isNull(), F.lit(None))
             .when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
             .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
             .otherwise("number"))
@@ -104,11 +124,10 @@ def with_payload_problems(records: DataFrame) -> DataFrame:
 
     The payload is parsed once into a VARIANT and checked without a shuffle.
     """
-    parsed = records.withColumn("_v", F.try_parse_json("payload"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    parsed = records.withColumn("_v", F.try_parse_json("payload")).withColumn("_fields", F.expr("try_cast(_v AS map<string, variant>)"))
+    is_object = F.col("_fields").isNotNull()
     key_ok = F.coalesce((F.schema_of_variant(F.expr("_v:unique_key")) == "STRING")
                         & (F.expr("cast(_v:unique_key as string)") != ""), F.lit(False))
-    fields = F.expr("try_cast(_v AS map<string, variant>)")
     problem = "struct<problem:string,field:string>"
 
     def entry(kind: str, field: Column) -> Column:
@@ -116,17 +135,16 @@ def with_payload_problems(records: DataFrame) -> DataFrame:
 
     raw_fields = F.array(*[F.lit(f) for f in RAW_FIELDS])
     text_only = F.array(*[F.lit(f) for f in RAW_FIELDS if f not in NESTED_FIELDS])
-    non_text = F.transform(
-        F.filter(F.map_entries(fields), lambda e: F.array_contains(text_only, e["key"])
-                 & json_type(e["value"]).isin("number", "boolean", "object", "array")),
-        lambda e: entry("non_text_field", e["key"]))
-    extra = F.transform(F.filter(F.map_keys(fields), lambda k: ~F.array_contains(raw_fields, k)),
+    known = F.filter(F.map_entries("_fields"), lambda e: F.array_contains(text_only, e["key"]))
+    typed = F.transform(known, lambda e: F.struct(e["key"].alias("key"), F.schema_of_variant(e["value"]).alias("type")))
+    non_text = F.transform(F.filter(typed, lambda e: ~e["type"].isin("STRING", "VOID")), lambda e: entry("non_text_field", e["key"]))
+    extra = F.transform(F.filter(F.map_keys("_fields"), lambda k: ~F.array_contains(raw_fields, k)),
                         lambda k: entry("extra_field", k))
     problems = F.when(~is_object, F.array(entry("not_object", F.lit(None)))).otherwise(F.concat(
         F.when(~key_ok, F.array(entry("missing_key", F.lit(None)))).otherwise(F.array().cast(f"array<{problem}>")),
         F.coalesce(non_text, F.array().cast(f"array<{problem}>")),
         F.coalesce(extra, F.array().cast(f"array<{problem}>"))))
-    return parsed.withColumn("_problems", problems).drop("_v")
+    return parsed.withColumn("_problems", problems).drop("_v", "_fields")
 
 
 def validate_payloads(records: DataFrame) -> DataFrame:

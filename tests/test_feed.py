@@ -161,3 +161,19 @@ def test_http_reader_without_a_cap_reads_waves_until_a_short_page(spark, scratch
             json.dump(objects[offset:offset + 2] if offset < 4 else [], fh)
     exact = read_feed_to_end(spark, f"file://{scratch_dir}/even_{{offset}}.json", page_size=2, pages_per_wave=2)
     assert sorted(json.loads(r["payload"])["unique_key"] for r in exact.collect()) == ["0", "1", "2", "3"]
+
+
+def test_numbers_land_as_they_are_written(spark):
+    digits = "1234567890123456789012345.5"
+    payload = ('{"unique_key": 1.50, "agency": 1e3, "bbl":' + digits + ', "status": -0.0, "city": "a 1.50 \\" 2.0 \\\\", "incident_zip": 10001,'
+               '"descriptor": true, "borough": "{\\"a\\": 1.50}", "location": {"at": [1.50, -2, "3.0"]}, "latitude": null, "street_name": "7"}')
+    escapes = "\\u00e9 " * 60_000  # a long text with an escape in every word
+    table = records(spark, [payload, '{"unique_key": "k", "bbl": 2.0, "city": "' + escapes + '"}', '{"unique_key": 007}', "1.5", "[2.50]"])
+    got = {r["delivery_id"]: r for r in table.select("delivery_id", feed.parsed_fields(table.payload).alias("f"),
+                                                     feed.delivered_key(table.payload).alias("key")).select("delivery_id", "key", "f.*").collect()}
+    first = got[0]
+    assert [first[c] for c in ("unique_key", "agency", "bbl", "status", "incident_zip", "descriptor")] == ["1.50", "1e3", digits, "-0.0", "10001", "true"]
+    assert [first[c] for c in ("city", "borough", "latitude", "street_name")] == ['a 1.50 " 2.0 \\', '{"a": 1.50}', None, "7"]
+    assert json.loads(first["location"]) == {"at": [1.5, -2, "3.0"]} and first["key"] == "1.50"
+    assert got[1]["bbl"] == "2.0" and got[1]["city"] == "é " * 60_000
+    assert all(got[i][c] is None for i in (2, 3, 4) for c in ("unique_key", "bbl"))
