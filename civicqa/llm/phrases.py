@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +34,13 @@ GROUP = 1 << 20
 #: Bits that tell frequent words.
 SIEVE = 1 << 24
 
+#: The most frequent words, which travel as numbers of 16 bits; the others travel as their codes.
+COMMON = (1 << 16) - 2
+
 CHUNK = 4 << 20
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _WORD, _BREAK = byte_table(b" \t" + _BREAKS), ~byte_table(_BREAKS)
-_COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 
 def _words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,7 +128,24 @@ def _prefix_groups(rows: DataFrame, sieve: np.ndarray, words: int) -> np.ndarray
     return (np.where(fits, group * LONGEST + level, -1)).reshape(LONGEST, buckets)  # a group holds prefixes of one length
 
 
-def _deal(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _packed(suffixes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word codes as numbers: 0 past the end, 1 for those listed apart, else 2 and up by place in ``common``."""
+    place = np.searchsorted(common, suffixes)
+    place[place == len(common)] = 0
+    known = common[place] == suffixes if len(common) else np.zeros(suffixes.shape, bool)
+    return np.where(suffixes == 0, 0, np.where(known, place + 2, 1)).astype(np.uint16), suffixes[~known & (suffixes != 0)]
+
+
+def _unpacked(numbers: np.ndarray, others: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Suffixes, a row per word place, from blocks of ``sizes`` suffixes that were packed by themselves."""
+    codes = np.concatenate([np.zeros(2, np.uint64), common])[numbers]
+    codes[numbers == 1] = others
+    start = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place = LONGEST * start + np.arange(len(start)) - start
+    return np.stack([codes[place + k * np.repeat(sizes, sizes)] for k in range(LONGEST)])
+
+
+def _deal(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, groups: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The suffixes of each group in a chunk, equal ones once with their number."""
     for suffixes in _suffixes(batches, sieve):
         hashes = _prefixes(suffixes)
@@ -137,10 +157,12 @@ def _deal(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, groups: np.ndarr
         first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (group[1:] != group[:-1]))[:len(group)])
         n = np.diff(np.append(first, len(group))).astype(np.int32)
         group, suffixes = group[first], suffixes[:, first]
-        begins = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
-        limits = pa.array(np.append(begins, len(group)).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([pa.array(group[begins]), *(pa.ListArray.from_arrays(limits, pa.array(x)) for x in (n, *suffixes.view(np.int64)))],
-                                         ["group", "n", *_COLUMNS])
+        limits = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)]), len(group))
+        packed = [_packed(suffixes[:, a:z], common) for a, z in zip(limits[:-1], limits[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(group[limits[:-1]]), pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(n)),
+             pa.array([x.ravel().view(np.int16) for x, _ in packed], pa.list_(pa.int16())),
+             pa.array([x.view(np.int64) for _, x in packed], pa.list_(pa.int64()))], ["group", "n", "words", "others"])
 
 
 def subtree_counts(suffixes: np.ndarray, n: np.ndarray, least: int, complete: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -159,16 +181,16 @@ def subtree_counts(suffixes: np.ndarray, n: np.ndarray, least: int, complete: in
         yield suffixes[:k + 1, first[kept]].T, total[kept]
 
 
-def _phrase_counts(rows: DataFrame, sieve: np.ndarray, groups: np.ndarray, least: int) -> DataFrame:
+def _phrase_counts(rows: DataFrame, sieve: np.ndarray, groups: np.ndarray, common: np.ndarray, least: int) -> DataFrame:
     """(codes, n) of phrases of two words and more."""
-    lists = ", ".join(f"{c} array<bigint>" for c in _COLUMNS)
-    dealt = rows.mapInArrow(lambda b: _deal(b, sieve, groups), f"group bigint, n array<int>, {lists}")
+    dealt = rows.mapInArrow(lambda b: _deal(b, sieve, groups, common), "group bigint, n array<int>, words array<smallint>, others array<bigint>")
 
     def grow(table: pa.Table) -> pa.Table:
         flat = lambda c: table[c].combine_chunks().flatten().to_numpy()
+        suffixes = _unpacked(flat("words").view(np.uint16), flat("others").view(np.uint64), pc.list_value_length(table["n"]).to_numpy(), common)
         codes, totals = [pa.array([], pa.list_(pa.int64()))], [np.zeros(0, np.int64)]
-        for phrases, n in subtree_counts(np.stack([flat(c) for c in _COLUMNS]), flat("n").astype(np.int64), least, table["group"][0].as_py() % LONGEST + 1):
-            codes.append(pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * phrases.shape[1], pa.array(phrases.ravel())))
+        for phrases, n in subtree_counts(suffixes, flat("n").astype(np.int64), least, table["group"][0].as_py() % LONGEST + 1):
+            codes.append(pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * phrases.shape[1], pa.array(phrases.ravel().view(np.int64))))
             totals.append(n)
         return pa.table({"codes": pa.concat_arrays(codes), "n": np.concatenate(totals)})
 
@@ -203,7 +225,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_column
     words, totals = counted.where("word IS NOT NULL"), counted.where("word IS NULL").select("lang", F.col("n").alias("words"))
     sieve = _sieve(words)
     groups = _prefix_groups(rows, sieve, totals.agg(F.sum("words")).first()[0] or 0)
-    phrases = _phrase_counts(rows, sieve, groups, least).checkpoint()
+    common = np.sort(words.orderBy(F.desc("n"), "code").limit(COMMON).select("code").toArrow()["code"].to_numpy().view(np.uint64))
+    phrases = _phrase_counts(rows, sieve, groups, common, least).checkpoint()
 
     shorter = [phrases.where(F.size("codes") > 2).select(F.slice("codes", start, F.size("codes") - 1).alias("codes"), "n") for start in (1, 2)]
     within = reduce(DataFrame.unionByName, shorter).groupBy("codes").agg(F.max("n").alias("longer"))

@@ -48,9 +48,10 @@ def documents(seed: int) -> list[tuple]:
     return rows + [("same few words again " * 3000, "en")]
 
 
-@pytest.mark.parametrize("group", [100, 1 << 20])
-def test_phrases_equal_those_of_a_full_count(spark, monkeypatch, group):
+@pytest.mark.parametrize(("group", "common"), [(100, 30), (1 << 20, 65_534)])
+def test_phrases_equal_those_of_a_full_count(spark, monkeypatch, group, common):
     monkeypatch.setattr(phrases, "GROUP", group)
+    monkeypatch.setattr(phrases, "COMMON", common)
     rows = documents(group)
     table = spark.createDataFrame([(*r, "x") for r in rows], "text string, lang string, phrase string").repartition(4)
     found = phrases.collocations(table, least=15, top=40)
