@@ -36,7 +36,7 @@ from civicqa.sources import feed
 from civicqa.sources.database import export_table
 from civicqa.sources.paged_load import resumable_load
 from civicqa.sources.stores import clustered_by_partition, merge_by_key, path_exists, write_partitions
-from civicqa.sources.tables import publish_table, read_raw_requests, read_table, replace_table_atomically
+from civicqa.sources.tables import publish_table, read_raw_requests, read_table
 from civicqa.streaming import feed_stream as fs
 
 # The check time and report date used by the packaged jobs.
@@ -428,14 +428,14 @@ def category_drift_by_load(spark, data_dir):
 def land_api_records(spark, data_dir, loaded_at: dt.datetime = FEED_LOADED_AT):
     """Land every delivery as a raw row and replace the raw table (the old one stays if this fails)."""
     landed = feed.land_records(api_records(spark, data_dir), loaded_at)
-    return replace_table_atomically(landed, _root(spark), "raw", "service_requests")
+    return publish_table(landed, _root(spark), "raw", "service_requests")
 
 
 def capped_paged_load(spark, data_dir, page_size: int = feed.PAGE_SIZE, max_rows: int = feed.MAX_ROWS):
     records = api_records(spark, data_dir)
     plan = feed.page_plan(records, page_size, max_rows).checkpoint(eager=True)
     landed = feed.land_records(feed.capped_records(records, plan), FEED_LOADED_AT)
-    replace_table_atomically(landed, _root(spark), "raw", "service_requests_capped")
+    publish_table(landed, _root(spark), "raw", "service_requests_capped")
     return feed.capped_page_counts(plan)
 
 

@@ -1,19 +1,17 @@
 """Table scans and publication.
 
-Published tables are Parquet folders under a lake root, registered as
-external tables in a namespace per layer (``raw``, ``marts``, ...).  The lake
-root is an argument; callers usually take it from the session's
-``spark.sql.warehouse.dir``.
+Published tables are versioned Parquet folders under a lake root (see
+``releases``), registered as external tables in a namespace per layer (``raw``,
+``marts``, ...).  The lake root is an argument; callers usually take it from the
+session's ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from civicqa.schema import RAW_SCHEMA
+from civicqa.sources.releases import publish_tables
 
 
 def read_raw_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -25,39 +23,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def table_location(root: str, layer: str, name: str) -> str:
-    return f"{root}/{layer}/{name}"
-
-
-def _register(spark: SparkSession, layer: str, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE `{layer}`.`{name}`")
-
-
-def publish_table(df: DataFrame, root: str, layer: str, name: str,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild a table in full inside its layer's namespace and return it read back."""
-    spark = df.sparkSession
-    location = table_location(root, layer, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    _register(spark, layer, name, location)
-    return spark.table(f"`{layer}`.`{name}`")
-
-
-def replace_table_atomically(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Write a new version folder, then point the table at it.
+def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Rebuild a table in full inside its layer's namespace and return it read back.
 
-    If the write fails, the table still points at its previous version, so a
-    failed load never leaves a half-written table behind.
+    Readers keep the previous version until the new one is complete.
     """
-    spark = df.sparkSession
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    location = f"{table_location(root, layer, name)}/version={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(location)
-    _register(spark, layer, name, location)
-    return spark.table(f"`{layer}`.`{name}`")
+    return publish_tables({name: df}, root, layer)[name]
