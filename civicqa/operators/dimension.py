@@ -29,7 +29,12 @@ def rank_variants(counts: DataFrame, key: str = "agency_code", name: str = "agen
 
 
 def canonical_names(staged: DataFrame, key: str = "agency_code", name: str = "agency_name") -> DataFrame:
-    """One row per code: most frequent name, its count, the number of variants.
+    """One row per code: most frequent name, its count, the number of variants."""
+    return names_from_counts(variant_counts(staged, key, name), key, name)
+
+
+def names_from_counts(counts: DataFrame, key: str = "agency_code", name: str = "agency_name") -> DataFrame:
+    """The same from rows per (code, name).
 
     The top name is the smallest (-count, name is NULL, name), the same
     order ``rank_variants`` ranks by, taken as an aggregate: a code with
@@ -38,7 +43,7 @@ def canonical_names(staged: DataFrame, key: str = "agency_code", name: str = "ag
     """
     order = F.struct((-F.col("name_occurrences")).alias("_neg"), F.col(name).isNull().alias("_null"),
                      F.col(name).alias("_name"), F.col("name_occurrences").alias("_n"))
-    best = (variant_counts(staged, key, name).groupBy(key)
+    best = (counts.groupBy(key)
             .agg(F.min(order).alias("_best"), F.count(F.lit(1)).alias("distinct_name_variants")))
     return best.select(key, F.col("_best._name").alias("canonical_name"),
                        F.col("_best._n").alias("name_occurrences"), "distinct_name_variants",

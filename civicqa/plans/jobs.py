@@ -29,7 +29,7 @@ from civicqa.operators.clustering import name_clusters
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking
 from civicqa.operators.imputation import holdout_accuracy, impute_borough
 from civicqa.plans.build import gated_build
-from civicqa.plans import quarantine
+from civicqa.plans import quarantine, refresh
 from civicqa.plans.pipeline import Layers, build_layers, with_created_month
 from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
 from civicqa.sources import feed
@@ -431,6 +431,17 @@ def land_api_records(spark, data_dir, loaded_at: dt.datetime = FEED_LOADED_AT):
     return publish_table(landed, _root(spark), "raw", "service_requests")
 
 
+def refresh_marts_from_feed(spark, data_dir):
+    """Bring the published marts up to date run by run with the feed's new and changed requests; the fact after the last run."""
+    session.checkpoint_dir(spark)
+    records = api_records(spark, data_dir)
+    marts = refresh.start_marts(spark, raw_requests(spark, data_dir), _root(spark))
+    for run_id, in records.select("run_id").distinct().orderBy("run_id").collect():  # a few runs
+        landed = feed.land_records(records.where(F.col("run_id") == run_id), F.col("fetched_at"))
+        marts = refresh.apply_run(spark, landed, _root(spark))
+    return marts["fct_requests"]
+
+
 def capped_paged_load(spark, data_dir, page_size: int = feed.PAGE_SIZE, max_rows: int = feed.MAX_ROWS):
     records = api_records(spark, data_dir)
     plan = feed.page_plan(records, page_size, max_rows).checkpoint(eager=True)
