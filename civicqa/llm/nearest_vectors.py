@@ -153,12 +153,13 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     turn[by_copy] = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
     keep = turn <= k  # of equal vectors only the smallest ids can win; one more, as a query skips itself
     rows, ids = rows[keep], ids[order][keep]
+    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max(initial=0)  # more than rounding differs
     for a in range(0, len(queries), 256):
         near = queries[a:a + 256] @ rows.T
         near[query_ids[a:a + 256, None] == ids] = -np.inf
         least = np.partition(near, -k, axis=1)[:, -k] if near.shape[1] > k else np.full(len(near), -np.inf)
         for i, row in enumerate(near):
-            hit = np.flatnonzero((row >= least[i] - 1e-9) & (row > -np.inf))
+            hit = np.flatnonzero((row >= least[i] - slack[a + i]) & (row > -np.inf))
             scores = (queries[a + i] * rows[hit]).sum(1)
             best = np.lexsort((ids[hit], -scores))[:k]
             yield query_ids[a + i], ids[hit][best], scores[best]
@@ -169,6 +170,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_column:
     """(query_id, rank, vec_id, score): for every row that ``queries`` picks, its k nearest other rows.
 
     ``queries`` is a condition on ``id_column``.  Ids should be unique; rows with a null id take no part.
+    A query visits further parts until these hold k other vectors, so it gets fewer only if there are no more.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -185,12 +187,18 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_column:
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ranked = router.ranked(_matrix(batch.column(1)), router.probes).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(ranked))], ["id", "vector", "asks", "parts"])
+                ranked = router.ranked(_matrix(batch.column(1)), router.weights.shape[1]).astype(np.int32)
+                own = [parts if asks else parts[:1] for parts, asks in zip(ranked, batch.column(2).to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.list_(pa.int32()))], ["id", "vector", "asks", "parts"])
 
     filed = rows.mapInArrow(file, "id bigint, vector array<double>, asks boolean, parts array<int>").checkpoint()
     stored = filed.select("id", "vector", F.get("parts", F.lit(0)).alias("part"))
-    asked = filed.where("asks").select(F.col("id"), "vector", F.explode("parts").alias("part"))
+    sizes = {part: n for part, n in stored.groupBy("part").count().collect()}  # one row per part
+    held = F.array(*[F.lit(sizes.get(part, 0)) for part in range(router.weights.shape[1])])
+    visit = lambda so_far, part: F.when((so_far["parts"] < router.probes) | (so_far["rows"] <= k), F.struct(
+        (so_far["parts"] + 1).alias("parts"), (so_far["rows"] + F.get(held, part)).alias("rows"))).otherwise(so_far)
+    visited = F.aggregate("parts", F.struct(F.lit(0).alias("parts"), F.lit(0).cast("bigint").alias("rows")), visit)["parts"]
+    asked = filed.where("asks").select(F.col("id"), "vector", F.explode(F.slice("parts", F.lit(1), visited)).alias("part"))
     tiles = (stored.groupBy("part").agg(F.ceil(F.count("*") / CANDIDATES_PER_TILE).cast("int").alias("across"))
              .join(asked.groupBy("part").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).cast("int").alias("down")), "part"))
     tiles = F.broadcast(tiles)  # one row per part

@@ -81,6 +81,24 @@ def test_small_tables_of_vectors_are_searched_exactly(spark):
         assert near == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:20]
 
 
+def test_every_query_of_a_large_table_gets_its_neighbours(spark):
+    """Tight groups, some far smaller than k, and lone vectors, through the learned partitions."""
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(40, 12))
+    group = np.concatenate([np.repeat(np.arange(16), 130), np.repeat(np.arange(16, 40), 5)])
+    vectors = np.concatenate([centres[group] + 0.05 * rng.normal(size=(len(group), 12)), 30 * rng.normal(size=(3, 12))])
+    vectors = vectors[rng.permutation(len(vectors))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got: dict = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    assert set(got) == set(range(0, len(vectors), 20)) and all(set(near) == set(range(1, 21)) for near in got.values())
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    held = [np.isin(np.argsort(-scores[q])[:20], list(near.values())).mean() for q, near in got.items()]
+    assert np.mean(held) >= 0.9
+
+
 def test_routed_parts_hold_most_neighbours():
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 16))
