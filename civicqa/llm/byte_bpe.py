@@ -195,16 +195,20 @@ class ByteBpe:
 
     def _added(self, rows: DataFrame, source: str, target: str, of_batch) -> DataFrame:
         place = rows.columns.index(source)
+        kept = [i for i, name in enumerate(rows.columns) if name.lower() != target.lower()]
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 new = pa.array(of_batch(batch.column(place)), pa.binary())
-                yield pa.RecordBatch.from_arrays([*batch.columns, new], [*batch.schema.names, target])
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), new], [*(batch.schema.names[i] for i in kept), target])
 
-        return rows.mapInArrow(add, StructType([*rows.schema, StructField(target, BinaryType())]))
+        return rows.mapInArrow(add, StructType([*(rows.schema[i] for i in kept), StructField(target, BinaryType())]))
 
     def encode(self, docs: DataFrame, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
-        """The rows with the ids of their text added."""
+        """The rows with the ids of their text added, in place of a column of that name in any letter case.
+
+        A null text is empty.  Each row is handled by itself, so other columns may hold anything.
+        """
         shared = self._pieces
 
         def ids(texts: pa.Array) -> list[bytes]:
@@ -214,7 +218,7 @@ class ByteBpe:
         return self._added(docs, text_column, ids_column, ids)
 
     def decode(self, rows: DataFrame, ids_column: str = "token_ids", bytes_column: str = "decoded") -> DataFrame:
-        """The rows with the bytes of their ids added: each id's piece, end to end."""
+        """The rows with the bytes of their ids added: each id's piece, end to end.  A column of that name is replaced."""
         shared = self._pieces
 
         def joined(packed: pa.Array) -> list[bytes]:

@@ -116,6 +116,14 @@ def test_byte_bpe_agrees_with_a_reference_encoder_and_decodes_back(spark):
         assert bytes(r["decoded"]) == (r["text"] or "").encode()
 
 
+def test_byte_bpe_replaces_columns_of_its_name_and_takes_an_empty_table(spark):
+    bpe = byte_bpe.ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    table = spark.createDataFrame([("a b", 1, "x"), (None, None, None)], "text string, Token_IDs int, DECODED string")
+    found = bpe.decode(bpe.encode(table))
+    assert found.columns == ["text", "token_ids", "decoded"] and [bytes(r["decoded"]) for r in found.collect()] == [b"a b", b""]
+    assert bpe.decode(bpe.encode(table.where("false"))).collect() == []
+
+
 def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
     rows = corpus()
     sets = {}
