@@ -4,7 +4,7 @@ A check names a relation, a column and a kind.  Each relation is given as a
 base DataFrame plus an optional row predicate, so several relations derived
 from one base (staged, flagged and fact rows of one flagged frame) share a
 single scan: all row-level checks of a base become one aggregate, and all
-group-level checks on one column share one shuffle.
+checks that group by a value another.
 """
 
 from __future__ import annotations
@@ -41,7 +41,10 @@ class Check:
 
 @dataclass
 class Relation:
-    """Rows of ``base`` meeting ``predicate`` (all rows when it is None)."""
+    """Rows of ``base`` meeting ``predicate`` (all rows when it is None).
+
+    A partner to compare with is a condition on the same base, or rows of another one.
+    """
 
     base: DataFrame
     predicate: Column | None = None
@@ -135,26 +138,47 @@ def _row_level_failures(base: DataFrame, checks, relations, as_of) -> DataFrame
     return base.agg(*aggs).unpivot([], [c.check_id for c in row_checks], "check_id", "failures")
 
 
-def _keyed_failures(base: DataFrame, checks, relations) -> list[DataFrame]:
-    """unique and accepted_values checks, one shuffle per checked column."""
-    out = []
-    by_column: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.kind in ("unique", "accepted_values"):
-            by_column.setdefault(c.column_name, []).append(c)
-    for column, cks in by_column.items():
-        col = F.col(column)
-        per_value = base.where(col.isNotNull()).groupBy(column).agg(
-            *[F.count_if(relations[c.relation].scope(c.where_sql)).alias(c.check_id) for c in cks])
-        aggs = []
-        for c in cks:
-            n = F.col(c.check_id)
-            if c.kind == "unique":
-                aggs.append(F.count_if(n > 1).alias(c.check_id))
-            else:
-                aggs.append(F.count_if((n > 0) & ~col.isin(list(c.accepted or ()))).alias(c.check_id))
-        out.append(per_value.agg(*aggs).unpivot([], [c.check_id for c in cks], "check_id", "failures"))
-    return out
+def _partner_here(c: Check, relations: dict[str, Relation]) -> bool:
+    """Whether a leak check compares rows of one base, so that it needs no scan of its own."""
+    return c.kind == "no_blocked_match" and isinstance(relations[c.relation].partners["blocked"], Column)
+
+
+def _keyed_failures(base: DataFrame, checks, relations) -> DataFrame | None:
+    """All checks that group rows by a value, in one scan and one shuffle.
+
+    A row gives an entry for each checked column whose value some check counts; values that are
+    accepted give none.  Entries are counted per column and value, partially on each task.
+    """
+    keyed = [c for c in checks if c.kind in ("unique", "accepted_values") or _partner_here(c, relations)]
+    if not keyed:
+        return None
+    rules: list[tuple[str, str, Column]] = []  # (name of the count, checked column, rows that it counts)
+    for c in keyed:
+        scope = relations[c.relation].scope(c.where_sql)
+        if c.kind == "accepted_values":
+            scope = scope & ~F.col(c.column_name).isin(list(c.accepted or ()))
+        if c.kind == "no_blocked_match":
+            rules.append((f"{c.check_id} partners", c.column_name, relations[c.relation].partners["blocked"]))
+        rules.append((c.check_id, c.column_name, scope))
+
+    def entry(column: str) -> Column:
+        counts = [F.coalesce(rows, F.lit(False)) if own == column else F.lit(False) for _, own, rows in rules]
+        counted = F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value"),
+                           *[x.alias(name) for (name, *_), x in zip(rules, counts, strict=True)])
+        return F.when(F.col(column).isNotNull() & reduce(Column.__or__, counts), counted)
+
+    entries = F.array(*[entry(column) for column in dict.fromkeys(c.column_name for c in keyed)])
+    per_value = (base.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e")).select("_e.*")
+                 .groupBy("column", "value").agg(*[F.count_if(F.col(f"`{name}`")).alias(name) for name, *_ in rules]))
+
+    def failures(c: Check) -> Column:
+        n = F.col(f"`{c.check_id}`")
+        if c.kind == "no_blocked_match":
+            return F.coalesce(F.sum(n * F.col(f"`{c.check_id} partners`")), F.lit(0))
+        return F.count_if(n > (1 if c.kind == "unique" else 0))
+
+    return per_value.agg(*[failures(c).cast("bigint").alias(c.check_id) for c in keyed]).unpivot(
+        [], [F.col(f"`{c.check_id}`") for c in keyed], "check_id", "failures")
 
 
 def leaked_pair_count(rows: DataFrame, partner_blocked: DataFrame, key: str = "unique_key") -> DataFrame:
@@ -177,9 +201,11 @@ def check_failures(relations: dict[str, Relation], checks: list[Check], as_of: d
         row = _row_level_failures(base, cks, relations, as_of)
         if row is not None:
             parts.append(row)
-        parts.extend(_keyed_failures(base, cks, relations))
+        keyed = _keyed_failures(base, cks, relations)
+        if keyed is not None:
+            parts.append(keyed)
     for c in checks:
-        if c.kind == "no_blocked_match":
+        if c.kind == "no_blocked_match" and not _partner_here(c, relations):
             rel = relations[c.relation]
             partner = rel.partners["blocked"]
             counted = leaked_pair_count(rel.rows().where(rel.scope(c.where_sql)), partner, c.column_name)

@@ -43,7 +43,7 @@ class Layers:
         """Check relations.  Staged, flagged and (unless stored) fact rows share one base scan."""
         blocked = self.flagged.where(any_blocking())
         if fact is None:
-            fact_rel = Relation(self.flagged, ~any_blocking(), {"blocked": blocked})
+            fact_rel = Relation(self.flagged, ~any_blocking(), {"blocked": any_blocking()})
         else:
             fact_rel = Relation(fact, None, {"blocked": blocked})
         return {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civicqa.operators.checks import Check, Relation, leaked_rows, run_checks, violation_rows
 from civicqa.operators.dimension import canonical_names, rank_variants, variant_counts
+from civicqa.plans import jobs
 from civicqa.plans.pipeline import build_layers
 from tests.rows import raw_frame
 
@@ -91,3 +92,13 @@ def test_relation_scope_treats_unknown_predicate_as_outside(spark):
     rel: Relation = relations["staged"]
     got = rel.base.select(rel.scope("status = 'CLOSED'").alias("s")).collect()[0]["s"]
     assert got is False
+
+
+def test_the_whole_suite_reads_the_raw_table_four_times(spark, sf_small):
+    layers = jobs.layers(spark, sf_small)
+    report = run_checks(spark, layers.relations(), jobs.check_list(spark, sf_small), AS_OF)
+    scans = report._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("parquet")
+    assert 0 < scans <= 4
+    # The same figures as when each leak check reads both of its sides by itself.
+    apart = layers.relations(fact=layers.fact)
+    assert report.collect() == run_checks(spark, apart, jobs.check_list(spark, sf_small), AS_OF).collect()
