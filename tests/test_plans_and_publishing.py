@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from civicqa.operators.checks import Check
 from civicqa.plans import jobs
 from civicqa.plans.build import gated_build
 from civicqa.plans.pipeline import build_layers
-from civicqa.sources.database import export_table
+from civicqa.sources.database import embedded_url, export_table
 from tests.conftest import norm_rows
 from tests.rows import raw_frame
 
@@ -72,6 +74,21 @@ def test_export_round_trip_keeps_rows_nulls_and_decimals(spark, sf_tiny):
     assert again.count() == fact.count()
 
 
+def test_an_export_that_fails_keeps_the_old_rows_and_reads_run_in_parallel(spark):
+    url = embedded_url()
+    rows = spark.range(1000).select(F.col("id").alias("n"), F.concat(F.lit("v"), "id").alias("text"))
+    back = export_table(rows, url, "shared_table")
+    assert back.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, back.collect())) == [(i, f"v{i}") for i in range(1000)]
+    stop = F.when(F.col("n") == 999, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.lit("new"))
+    with pytest.raises(PySparkException):
+        export_table(rows.withColumn("text", stop.cast("string")), url, "shared_table")
+    assert sorted(map(tuple, back.collect())) == [(i, f"v{i}") for i in range(1000)]
+    assert export_table(rows.limit(3), url, "shared_table").count() == 3
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t").collect()
+    assert [r[0] for r in tables] == ["SHARED_TABLE"]
+
+
 def test_partitioned_rebuild_replaces_only_touched_months(spark, scratch_dir):
     from civicqa.plans.pipeline import with_created_month
     from civicqa.sources.stores import write_partitions
