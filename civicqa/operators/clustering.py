@@ -12,19 +12,16 @@ allowed to link with is linked to it alone, one edge per member, and the
 components are exactly those of the close pairs.  A variant shared by many
 spellings therefore costs work linear in them, never all their pairs.
 
-Clusters are found by iterative minimum-label propagation, each round a
-join and an aggregate, with a reliable checkpoint to keep the plan short.
-Rounds run until no label changes, so no round limit can cut a long chain
-of spellings short.
+Clusters are the connected components of these links, so a chain of spellings is
+one cluster however long it is.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicqa.operators.components import connected_components
 
 def name_form(c: Column) -> Column:
     """Lower case, runs of whitespace made one space, outer spaces removed."""
@@ -98,25 +95,14 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Minimum label per connected component.
 
     ``nodes``: (key, form, label); ``edges``: (key, form_a, form_b), undirected.
-    Each round a node takes the smallest label among itself and its
-    neighbours; it stops when no label changes.
+    A chain of spellings takes turns in the logarithm of its length.
     """
-    both = edges.select(key, F.col("form_a").alias("_src"), F.col("form_b").alias("_dst")).unionByName(
-        edges.select(key, F.col("form_b").alias("_src"), F.col("form_a").alias("_dst")))
-    both = both.checkpoint(eager=True)
-    labels = nodes.checkpoint(eager=True)
-    for _ in count():
-        sent = (both.join(labels.select(F.col(key), F.col("form").alias("_src"), "label"), [key, "_src"])
-                .groupBy(key, F.col("_dst").alias("form")).agg(F.min("label").alias("_offer")))
-        updated = (labels.join(sent, [key, "form"], "left")
-                   .select(key, "form", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    return labels
+    vertex = lambda form: F.struct(F.col(key), F.col(form).alias("form"))
+    groups = connected_components(edges.select(vertex("form_a").alias("u"), vertex("form_b").alias("v")))
+    grouped = nodes.join(groups.select(f"id.{key}", "id.form", F.col("component_id.form").alias("_group")), [key, "form"], "left")
+    grouped = grouped.withColumn("_group", F.coalesce("_group", "form"))
+    least = grouped.groupBy(key, "_group").agg(F.min("label").alias("label"))
+    return grouped.drop("label").join(least, [key, "_group"]).select(key, "form", "label")
 
 
 def name_clusters(staged: DataFrame, key: str = "agency_code", name: str = "agency_name",

@@ -18,7 +18,7 @@ from civicqa import session
 from civicqa.operators import analyses as an
 from civicqa.operators import dimension as dim
 from civicqa.operators import raw_audit as audit
-from civicqa.operators import places, trends
+from civicqa.operators import incidents, places, staging, trends
 from civicqa.operators import summaries as summ
 from civicqa.operators import versions as ver
 from civicqa.operators.checks import (
@@ -423,6 +423,14 @@ def category_drift_by_load(spark, data_dir):
     return trends.category_drift(layers(spark, data_dir).staged)
 
 
+def link_reports_of_one_incident(spark, data_dir):
+    """Requests old and new that report one incident, with the incident they belong to."""
+    recent = read_raw_requests(spark, f"{data_dir}/recent_requests.parquet")
+    place = {"x": "x_coordinate_state_plane", "y": "y_coordinate_state_plane"}
+    raw = raw_requests(spark, data_dir).unionByName(recent).withColumns({c: incidents.whole_number(F.col(text)) for c, text in place.items()})
+    return incidents.linked_reports(refresh.current_rows(staging.stage_requests(raw, keep=list(place))))
+
+
 # -- the feed --------------------------------------------------------------------------
 
 def land_api_records(spark, data_dir, loaded_at: dt.datetime = FEED_LOADED_AT):
