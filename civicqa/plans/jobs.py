@@ -26,6 +26,7 @@ from civicqa.operators.checks import (
     violation_rows,
 )
 from civicqa.operators.clustering import name_clusters
+from civicqa.operators.flag_sources import flag_sources
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking
 from civicqa.operators.imputation import holdout_accuracy, impute_borough
 from civicqa.plans.build import gated_build
@@ -423,6 +424,11 @@ def category_drift_by_load(spark, data_dir):
     return trends.category_drift(layers(spark, data_dir).staged)
 
 
+def trace_flags_to_source(spark, data_dir):
+    """Combinations of agency, complaint type, place type, city and channel that bring far more bad rows than any wider group."""
+    return flag_sources(layers(spark, data_dir).flagged)
+
+
 def link_reports_of_one_incident(spark, data_dir):
     """Requests old and new that report one incident, with the incident they belong to."""
     recent = read_raw_requests(spark, f"{data_dir}/recent_requests.parquet")
