@@ -4,17 +4,31 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicqa.functions import percent_half_up, place_name
+from civicqa.operators.analyses import board_borough
 from civicqa.operators.joins import left_join_spreading_nulls
-from civicqa.schema import CLOSED_STATUS
+from civicqa.schema import BOROUGHS, CLOSED_STATUS, FACT_COLUMNS
 
 #: End of a request that is still open.
 STILL_OPEN = "9999-12-31"
 
 
+def _place() -> Column:
+    """Address and city as one text; NULL when a part is.  Neither part holds a line break any more, so it is unique."""
+    return F.concat(place_name(F.col("incident_address")), F.lit("\n"), place_name(F.col("city")))
+
+
+def _known_coordinates(placed: DataFrame) -> DataFrame:
+    """Per place (``_known``) the pair that most located rows have, as ``_best``, and the number of pairs."""
+    pairs = (placed.where(~F.col("is_geocoding_failed") & F.col("_place").isNotNull())
+             .groupBy("_place", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_rows")))
+    order = F.struct((-F.col("_rows")).alias("_neg"), "latitude", "longitude")
+    return pairs.groupBy(F.col("_place").alias("_known")).agg(F.min(order).alias("_best"), F.count(F.lit(1)).alias("_locations"))
+
+
 def recover_coordinates(flagged: DataFrame) -> DataFrame:
     """Rows whose geocoding failed, with the coordinates most other rows at their address have.
 
@@ -25,21 +39,39 @@ def recover_coordinates(flagged: DataFrame) -> DataFrame:
     coordinates are NULL and both counts 0.
     """
     placed = flagged.select("unique_key", place_name(F.col("incident_address")).alias("address"),
-                            place_name(F.col("city")).alias("city"), "latitude", "longitude", "is_geocoding_failed")
-    # Neither part holds a line break any more, so the joined text is unique; it is NULL when a part is.
-    placed = placed.withColumn("_place", F.concat("address", F.lit("\n"), "city"))
-    pairs = (placed.where(~F.col("is_geocoding_failed") & F.col("_place").isNotNull())
-             .groupBy("_place", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_rows")))
-    order = F.struct((-F.col("_rows")).alias("_neg"), "latitude", "longitude")
-    known = (pairs.groupBy(F.col("_place").alias("_known"))
-             .agg(F.min(order).alias("_best"), F.count(F.lit(1)).alias("_locations")))
+                            place_name(F.col("city")).alias("city"), "latitude", "longitude", "is_geocoding_failed", _place().alias("_place"))
     failed = placed.where("is_geocoding_failed").select("unique_key", "address", "city", "_place")
-    return left_join_spreading_nulls(failed, known, "_place", "_known").select(
+    return left_join_spreading_nulls(failed, _known_coordinates(placed), "_place", "_known").select(
         "unique_key", "address", "city", "_best.latitude", "_best.longitude",
         F.coalesce(-F.col("_best._neg"), F.lit(0)).cast("bigint").alias("supporting_rows"),
         F.coalesce("_locations", F.lit(0)).cast("bigint").alias("known_locations"))
 
 
+def repaired_fact(flagged: DataFrame) -> DataFrame:
+    """Fact rows, with those that failed only for what other rows can tell, repaired and marked.
+
+    Missing or wrong coordinates are taken from other rows at the address, as in ``recover_coordinates``.  An
+    unknown borough is the one that the community board names, or else the one that most rows
+    at the address have, ties going to the first in the alphabet; otherwise it stays.  Rows with a blocking
+    time problem, or without coordinates even so, are left out.
+    """
+    placed = flagged.withColumn("_place", _place())
+    counted = (placed.where(F.col("borough").isin(BOROUGHS) & F.col("_place").isNotNull()).groupBy("_place", "borough").agg(F.count(F.lit(1)).alias("_rows")))
+    common = counted.groupBy(F.col("_place").alias("_known")).agg(F.min(F.struct(-F.col("_rows"), F.col("borough").alias("name"))).alias("_borough"))
+    told = left_join_spreading_nulls(placed, _known_coordinates(placed).join(common, "_known", "full"), "_place", "_known")
+
+    failed = F.col("is_geocoding_failed")
+    named = F.when(~F.coalesce(F.col("borough").isin(BOROUGHS), F.lit(False)),
+                   F.coalesce(board_borough(F.upper(F.trim(F.col("community_board")))), "_borough.name"))
+    repairs = {
+        "latitude": F.when(failed, F.col("_best.latitude")).otherwise(F.col("latitude")),
+        "longitude": F.when(failed, F.col("_best.longitude")).otherwise(F.col("longitude")),
+        "borough": F.coalesce(named, "borough"),
+    }
+    return (told.where(~F.col("is_timeline_inverted") & ~F.col("is_response_time_outlier") & (~failed | F.col("_best").isNotNull()))
+            .select(*[repairs.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS], failed.alias("coordinates_recovered"), named.isNotNull().alias("borough_recovered")))
+
+
 def repeat_callers(staged: DataFrame) -> DataFrame:
     """Per address, day and channel: requests made while an earlier one of their type was still open there.
 

@@ -402,6 +402,12 @@ def recover_coordinates_from_address(spark, data_dir):
     return places.recover_coordinates(layers(spark, data_dir).flagged)
 
 
+def publish_repaired_fact(spark, data_dir):
+    """The fact of current rows, with coordinates and boroughs recovered from other rows, published beside the strict one."""
+    repaired = places.repaired_fact(refresh.current_rows(layers(spark, data_dir).flagged))
+    return publish_table(repaired, _root(spark), "marts", "fct_requests_repaired")
+
+
 def repeat_callers_by_address_and_day(spark, data_dir):
     """Requests that repeat an open one of the same type, address and day, with the newest load included."""
     recent = read_raw_requests(spark, f"{data_dir}/recent_requests.parquet")
