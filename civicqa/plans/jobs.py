@@ -18,7 +18,7 @@ from civicqa import session
 from civicqa.operators import analyses as an
 from civicqa.operators import dimension as dim
 from civicqa.operators import raw_audit as audit
-from civicqa.operators import incidents, places, staging, trends
+from civicqa.operators import dependencies, incidents, places, staging, trends
 from civicqa.operators import summaries as summ
 from civicqa.operators import versions as ver
 from civicqa.operators.checks import (
@@ -435,6 +435,11 @@ def trace_flags_to_source(spark, data_dir):
     return flag_sources(layers(spark, data_dir).flagged)
 
 
+def field_dependencies(spark, data_dir):
+    """How far each category or place field determines every other one, over current rows."""
+    return dependencies.field_dependencies(refresh.current_rows(layers(spark, data_dir).staged))
+
+
 def link_reports_of_one_incident(spark, data_dir):
     """Requests old and new that report one incident, with the incident they belong to."""
     recent = read_raw_requests(spark, f"{data_dir}/recent_requests.parquet")
