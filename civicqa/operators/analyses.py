@@ -17,7 +17,7 @@ from civicqa.functions import (
 )
 from civicqa.functions.timing import MICROS_PER_MINUTE, epoch_micros
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking, flag_bad_coordinates
-from civicqa.operators.joins import left_join_spreading_nulls
+from civicqa.operators.joins import left_join_splitting_hot_keys
 from civicqa.operators.ranks import BROADCAST_WANTED_ROWS, top_k_per_group, values_at_fractions
 from civicqa.schema import BOROUGHS, CLOSED_STATUS, MAX_RESPONSE_DAYS
 
@@ -30,10 +30,11 @@ def attach_flags(fact: DataFrame, flagged: DataFrame, flags: list[str] = FLAG_CO
     multiply rows.  Both sides grow with the data, so no side is broadcast
     by hint; the planner shuffles both on the key (or broadcasts at run time
     when a side turns out small).  NULL-key fact rows are spread over tasks
-    rather than hashed into one.
+    rather than hashed into one, and so are the rows of a key that is frequent on
+    both sides.
     """
     right = flagged.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), *flags)
-    return left_join_spreading_nulls(fact, right, key, "_k")
+    return left_join_splitting_hot_keys(fact, right, key, "_k")
 
 
 def _absent(c: Column) -> Column:
