@@ -36,7 +36,7 @@ from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
 from civicqa.sources import feed
 from civicqa.sources.database import export_table
 from civicqa.sources.paged_load import resumable_load
-from civicqa.sources.stores import clustered_by_partition, merge_by_key, path_exists, write_partitions
+from civicqa.sources.stores import clustered_by_partition, merge_by_key, write_partitions
 from civicqa.sources.tables import publish_table, read_raw_requests, read_table
 from civicqa.streaming import feed_stream as fs
 
