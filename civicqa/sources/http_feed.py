@@ -15,6 +15,13 @@ URL to which ``$limit``, ``$offset`` and ``$order=:id`` are added),
 ``first_offset`` (default 0), the offset of the first planned page.
 An HTTP error fails the task, and Spark retries it.
 
+``stream_feed`` reads the same pages as a stream.  Its progress is the number
+of objects read so far, kept in the stream's checkpoint: every trigger asks the
+feed how many objects it has (``count_url``) and plans pages for the new ones,
+and a restarted stream continues after its last committed page.
+
+Payloads are cut from the page as they were sent, so numbers keep their text.
+
 Rows: (run_id, page_offset, position, fetched_at, payload); landing them
 with ``civicqa.sources.feed.land_records`` gives the raw table.
 """
@@ -24,19 +31,26 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import re
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = "run_id bigint, page_offset bigint, position bigint, fetched_at timestamp, payload string"
 
 
+_GAP = re.compile(r"[\s,]*")
+
+
 class PageOffset(InputPartition):
-    def __init__(self, offset: int):
+    def __init__(self, offset: int, limit: int):
         self.offset = offset
+        self.limit = limit
 
 
 def page_count(max_rows: int, page_size: int) -> int:
@@ -51,6 +65,25 @@ def page_url(url: str, offset: int, limit: int) -> str:
     return f"{url}{'&' if '?' in url else '?'}{query}"
 
 
+def count_url(url: str) -> str:
+    """Where a feed with the usual query parameters answers how many objects it has."""
+    if "{offset}" in url or "{limit}" in url:
+        raise ValueError("a URL with placeholders needs its own count_url")
+    return f"{url}{'&' if '?' in url else '?'}$select=count(*)"
+
+
+def page_objects(page: str) -> Iterator[str]:
+    """The text of each element of a JSON array, as it stands there."""
+    decoder, at = json.JSONDecoder(), _GAP.match(page).end()
+    if page[at:at + 1] != "[":
+        raise ValueError(f"a page must be a JSON array, not {page[at:at + 80]!r}")
+    at = _GAP.match(page, at + 1).end()
+    while page[at:at + 1] != "]":
+        _, end = decoder.raw_decode(page, at)  # fails on a page that was cut off
+        yield page[at:end]
+        at = _GAP.match(page, end).end()
+
+
 class PagedJsonReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
@@ -62,18 +95,46 @@ class PagedJsonReader(DataSourceReader):
         self.first_offset = int(options.get("first_offset", 0))
 
     def partitions(self):
-        return [PageOffset(self.first_offset + i * self.page_size)
+        return [PageOffset(self.first_offset + i * self.page_size, self.page_size)
                 for i in range(page_count(self.max_rows, self.page_size))]
 
-    def read(self, partition: PageOffset):
-        request = urllib.request.Request(page_url(self.url, partition.offset, self.page_size))
+    def fetch(self, url: str) -> str:
+        request = urllib.request.Request(url)
         if self.token:
             request.add_header("X-App-Token", self.token)
         with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            page = json.loads(response.read().decode("utf-8"))
+            return response.read().decode("utf-8")
+
+    def read(self, partition: PageOffset):
+        page = self.fetch(page_url(self.url, partition.offset, partition.limit))
         fetched = dt.datetime.now(dt.timezone.utc)
-        for i, obj in enumerate(page):
-            yield (self.run_id, partition.offset, i, fetched, json.dumps(obj, ensure_ascii=False))
+        for i, payload in enumerate(islice(page_objects(page), partition.limit)):
+            yield (self.run_id, partition.offset, i, fetched, payload)
+
+
+class PagedJsonStream(DataSourceStreamReader):
+    """Pages of a growing feed.  An offset is the number of objects before it, so it does not depend on the page size."""
+
+    def __init__(self, options: dict):
+        self.pages = PagedJsonReader(options)
+        self.count_url = options.get("count_url") or count_url(self.pages.url)
+        self.seen = self.pages.first_offset
+
+    def initialOffset(self) -> dict:
+        return {"objects": self.pages.first_offset}
+
+    def latestOffset(self) -> dict:
+        (answer,) = json.loads(self.pages.fetch(self.count_url))
+        (count,) = answer.values()
+        self.seen = max(self.seen, int(count))
+        return {"objects": self.seen}
+
+    def partitions(self, start: dict, end: dict):
+        size = self.pages.page_size
+        return [PageOffset(offset, min(size, end["objects"] - offset)) for offset in range(start["objects"], end["objects"], size)]
+
+    def read(self, partition: PageOffset):
+        return self.pages.read(partition)
 
 
 class PagedJsonFeed(DataSource):
@@ -87,6 +148,9 @@ class PagedJsonFeed(DataSource):
     def reader(self, schema) -> PagedJsonReader:
         return PagedJsonReader(self.options)
 
+    def streamReader(self, schema) -> PagedJsonStream:
+        return PagedJsonStream(self.options)
+
 
 def read_feed(spark: SparkSession, url: str, page_size: int = 50_000, max_rows: int | None = None,
               token: str | None = None, run_id: int = 0, first_offset: int = 0) -> DataFrame:
@@ -124,3 +188,15 @@ def read_feed_to_end(spark: SparkSession, url: str, page_size: int = 50_000, tok
         waves.append(wave)
         offset += wave_pages * page_size
     return reduce(DataFrame.unionByName, waves)
+
+
+def stream_feed(spark: SparkSession, url: str, count_url: str | None = None, page_size: int = 50_000,
+                token: str | None = None, run_id: int = 0) -> DataFrame:
+    """The feed's objects as a stream, one input partition per page; later triggers read what was added since.
+
+    ``count_url`` answers the number of objects as ``[{"count": "123"}]``; a base URL needs none.  The feed must
+    keep its order and only grow.  Land the stream with ``civicqa.streaming.feed_stream.land_stream``.
+    """
+    spark.dataSource.register(PagedJsonFeed)
+    given = {"url": url, "count_url": count_url, "page_size": page_size, "token": token, "run_id": run_id}
+    return spark.readStream.format(PagedJsonFeed.name()).options(**{k: v for k, v in given.items() if v is not None}).load()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,39 @@ def test_numbers_land_as_they_are_written(spark):
     assert json.loads(first["location"]) == {"at": [1.5, -2, "3.0"]} and first["key"] == "1.50"
     assert got[1]["bbl"] == "2.0" and got[1]["city"] == "é " * 60_000
     assert all(got[i][c] is None for i in (2, 3, 4) for c in ("unique_key", "bbl"))
+
+
+def test_feed_pages_stream_on_after_a_restart(spark, scratch_dir):
+    from civicqa.sources.http_feed import count_url, stream_feed
+    from civicqa.streaming.feed_stream import land_stream
+    # Made-up pages served as local files; a page may hold objects that were added after the count.
+    objects = [f'{{"unique_key": "{i}", "bbl": {i}.50}}' for i in range(9)]
+
+    def serve(count, *offsets):
+        with open(f"{scratch_dir}/count.json", "w") as fh:
+            fh.write(f'[{{"count": "{count}"}}]')
+        for offset in offsets:
+            with open(f"{scratch_dir}/part_{offset}.json", "w") as fh:
+                fh.write("[" + "\n,".join(objects[offset:offset + 3]) + "]\n")
+
+    def run():
+        pages = stream_feed(spark, f"file://{scratch_dir}/part_{{offset}}.json", f"file://{scratch_dir}/count.json", page_size=3)
+        land_stream(pages, f"{scratch_dir}/landed", f"{scratch_dir}/progress")
+        return sorted((r["unique_key"], r["bbl"]) for r in spark.read.parquet(f"{scratch_dir}/landed").collect())
+
+    expected = [(str(i), f"{i}.50") for i in range(9)]
+    serve(5, 0, 3)
+    assert run() == expected[:5]
+    assert run() == expected[:5]  # nothing new
+    os.remove(f"{scratch_dir}/part_0.json")  # committed pages are not fetched again
+    serve(9, 5, 8)
+    assert run() == expected
+    assert count_url("https://x/resource.json") == "https://x/resource.json?$select=count(*)"
+
+
+def test_pages_that_are_cut_off_or_no_array_fail():
+    from civicqa.sources.http_feed import page_objects
+    assert list(page_objects(' [ {"a": 1.50} , [1, 2],\n"x"] ')) == ['{"a": 1.50}', "[1, 2]", '"x"'] and list(page_objects("[]")) == []
+    for page in ('[{"a": 1}, {"b"', '[{"a": 1}', '{"message": "down"}', ""):
+        with pytest.raises(ValueError):
+            list(page_objects(page))
