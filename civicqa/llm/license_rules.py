@@ -99,7 +99,8 @@ SIGNATURES = [
     ("pddl-1", "public domain dedication", r"public domain dedication and licen[cs]e"),
     ("ogl-3", "open government", r"open government licen[cs]e(?:(?: v| version)? ?3(?: 0)?)?"),
     ("llama", "llama", r"llama [234](?: [123])? community licen[cs]e(?: agreement)?"),
-    ("openrail", "openrail", r"(?:creativeml |bigscience )?(?:open ?rail|openrail)(?: m)?(?: licen[cs]e)?"),
+    ("openrail", "openrail", r"(?:creativeml |bigscience )?openrail(?: m)?(?: licen[cs]e)?"),
+    ("openrail", "open rail", r"(?:creativeml |bigscience )?open rail(?: m)?(?: licen[cs]e)?"),
     ("cc0-1", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc0-1", "creative commons", r"creative commons zero(?: v?1(?: 0)?)?(?: universal)?"),
     ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1-4] 0)?(?: international)?"),
@@ -131,6 +132,152 @@ SIGNATURES = [
     ("research-only", "research", r"(?:for )?(?:non ?commercial )?research (?:use|purposes) only"),
 ]
 
+#: Further licences by name.  Each pattern needs a word that begins with "licen", so texts without one skip them all.
+NAMED = [
+    ("aal", "attribution assurance", r"attribution assurance licen[cs]e"),
+    ("adobe-source", "adobe", r"adobe systems incorporated(?: open)? source code licen[cs]e(?: agreement)?"),
+    ("afl-1", "academic", r"academic free licen[cs]e(?: v| version)? ?1 [12]"),
+    ("afl-2", "academic", r"academic free licen[cs]e(?: v| version)? ?2 [01]"),
+    ("agpl-1", "affero", r"affero general public licen[cs]e(?: v| version)? ?1(?: 0)?"),
+    ("aladdin", "aladdin", r"aladdin free public licen[cs]e"),
+    ("anti-996", "996", r"anti 996 licen[cs]e(?: version 1 0)?"),
+    ("apl-1", "adaptive public", r"adaptive public licen[cs]e(?: 1 0)?"),
+    ("apsl-1", "apple", r"apple public source licen[cs]e(?: version)? 1 [012]"),
+    ("apple-sample", "apple", r"apple sample code licen[cs]e"),
+    ("artistic-1", "artistic", r"artistic licen[cs]e(?: v| version)? ?1(?: 0)?"),
+    ("beerware", "beer", r"(?:the )?beer ?ware licen[cs]e(?: revision 42)?"),
+    ("bittorrent", "bittorrent", r"bittorrent open source licen[cs]e(?: version 1 [01])?"),
+    ("blueoak-1", "blue oak", r"blue oak model licen[cs]e(?: 1 0 0)?"),
+    ("borceux", "borceux", r"borceux licen[cs]e"),
+    ("bsd-1-clause", "clause", r"(?:1|one) clause bsd licen[cs]e|bsd (?:1|one) clause licen[cs]e"),
+    ("bsd-3-clause-clear", "clear", r"clear bsd licen[cs]e|bsd 3 clause clear licen[cs]e"),
+    ("bsd-patent", "patent", r"bsd (?:2 clause )?plus patent licen[cs]e"),
+    ("bzip2", "bzip2", r"bzip2(?: and libbzip2)? licen[cs]e"),
+    ("caldera", "caldera", r"caldera licen[cs]e"),
+    ("catosl", "computer associates", r"computer associates trusted open source licen[cs]e(?: 1 1)?"),
+    ("cdla-permissive-2", "community data", r"community data licen[cs]e agreement permissive(?: version)? 2(?: 0)?"),
+    ("cdla-permissive-1", "community data", r"community data licen[cs]e agreement permissive(?:(?: version)? 1(?: 0)?)?"),
+    ("cdla-sharing-1", "community data", r"community data licen[cs]e agreement sharing(?:(?: version)? 1(?: 0)?)?"),
+    ("cecill-b", "cecill", r"cecill b(?: free software)? licen[cs]e(?: agreement)?"),
+    ("cecill-c", "cecill", r"cecill c(?: free software)? licen[cs]e(?: agreement)?"),
+    ("cecill-2.1", "cecill", r"cecill(?: free software)? licen[cs]e(?: agreement)?(?:(?: v| version)? ?2(?: [01])?)?"),
+    ("cern-ohl-p", "cern", r"cern open hardware licen[cs]e(?: version 2)? permissive"),
+    ("cern-ohl-w", "cern", r"cern open hardware licen[cs]e(?: version 2)? weakly reciprocal"),
+    ("cern-ohl-s", "cern", r"cern open hardware licen[cs]e(?: version 2)? strongly reciprocal"),
+    ("cern-ohl", "cern", r"cern open hardware licen[cs]e(?:(?: v| version)? ?[12](?: [012])?)?"),
+    ("clartistic", "clarified", r"clarified artistic licen[cs]e(?: 1 0)?"),
+    ("cnri-python", "cnri", r"cnri(?: open source)?(?: gpl compatible)?(?: python)? licen[cs]e(?: agreement)?"),
+    ("commons-clause", "commons clause", r"commons clause licen[cs]e condition(?: v1 0)?"),
+    ("condor", "condor", r"condor public licen[cs]e(?: version 1 1)?"),
+    ("confluent-1", "confluent", r"confluent community licen[cs]e(?: agreement)?(?: version 1 0)?"),
+    ("cpal-1", "common public attribution", r"common public attribution licen[cs]e(?:(?: version)? 1 0)?"),
+    ("cpol", "code project", r"code project open licen[cs]e(?: 1 02)?"),
+    ("cua-opl", "cua office", r"cua office public licen[cs]e(?: version)?(?: 1 0)?"),
+    ("dl-de-by-2", "germany", r"data licen[cs]e germany attribution(?:(?: version)? 2(?: 0)?)?"),
+    ("doc", "doc software", r"doc software licen[cs]e"),
+    ("ecl-2", "educational community", r"educational community licen[cs]e(?:(?: v| version)? ?2(?: 0)?)?"),
+    ("ecos-2", "ecos", r"ecos licen[cs]e(?: version 2 0)?"),
+    ("efl-2", "eiffel", r"eiffel forum licen[cs]e(?:(?: v| version)? ?[12](?: 0)?)?"),
+    ("entessa", "entessa", r"entessa public licen[cs]e(?: version)?(?: 1 0)?"),
+    ("erlang", "erlang", r"erlang public licen[cs]e(?:(?: version)? 1 1)?"),
+    ("etalab-2", "etalab", r"etalab open licen[cs]e(?: 2 0)?|licen[cs]e ouverte etalab(?: 2 0)?"),
+    ("eudatagrid", "datagrid", r"eu datagrid software licen[cs]e"),
+    ("eupl-1.1", "european union", r"european union public licen[cs]e(?: v| version)? ?1 [01]"),
+    ("fal", "free art", r"free art licen[cs]e(?: 1 [23])?"),
+    ("frameworx", "frameworx", r"frameworx open licen[cs]e(?: 1 0)?"),
+    ("fsl", "functional source", r"functional source licen[cs]e(?: version 1 [01])?"),
+    ("ftl", "freetype", r"freetype(?: project)? licen[cs]e"),
+    ("gemma", "gemma", r"gemma(?: terms of use)? licen[cs]e"),
+    ("gpl-1", "general public", r"gnu general public licen[cs]e(?: v| version)? ?1(?: 0)?"),
+    ("gpl-classpath", "classpath", r"general public licen[cs]e(?: v| version)? ?2 with (?:the )?classpath exception"),
+    ("gsoap", "gsoap", r"gsoap public licen[cs]e(?: version 1 3b?)?"),
+    ("hippocratic", "hippocratic", r"hippocratic licen[cs]e(?:(?: version)? [123] [01])?"),
+    ("hpnd", "historical permission", r"historical permission notice and disclaimer licen[cs]e"),
+    ("icu", "icu", r"icu licen[cs]e(?: icu 1 8 1 and later)?"),
+    ("ijg", "jpeg", r"independent jpeg group licen[cs]e"),
+    ("imagemagick", "imagemagick", r"imagemagick licen[cs]e"),
+    ("imlib2", "imlib2", r"imlib2 licen[cs]e"),
+    ("interbase", "interbase", r"interbase public licen[cs]e(?: version)?(?: 1 0)?"),
+    ("ipa", "ipa", r"ipa font licen[cs]e(?: agreement)?(?: v1 0)?"),
+    ("jasper", "jasper", r"jasper licen[cs]e(?: version 2 0)?"),
+    ("json", "json", r"(?:the )?json licen[cs]e"),
+    ("latex2e", "latex2e", r"latex2e licen[cs]e"),
+    ("libtiff", "libtiff", r"libtiff licen[cs]e"),
+    ("liliq-p", "quebec", r"licence libre du quebec permissive(?: liliq p)?"),
+    ("lpl-1.02", "lucent", r"lucent public licen[cs]e(?:(?: version)? 1 (?:0|02))?"),
+    ("mapbox", "mapbox", r"mapbox(?: web sdk)? licen[cs]e"),
+    ("miros", "miros", r"miros licen[cs]e"),
+    ("motosoto", "motosoto", r"motosoto(?: open source)? licen[cs]e"),
+    ("mpich2", "mpich", r"mpich2? licen[cs]e"),
+    ("mpl-1", "mozilla", r"mozilla public licen[cs]e(?: v| version)? ?1(?: 0)?"),
+    ("ms-lpl", "microsoft", r"microsoft limited public licen[cs]e"),
+    ("mulanpsl-2", "mulan", r"mulan permissive software licen[cs]e(?:(?: v| version)? ?[12])?"),
+    ("multics", "multics", r"multics licen[cs]e"),
+    ("naumen", "naumen", r"naumen public licen[cs]e"),
+    ("nasa-1.3", "nasa", r"nasa open source(?: agreement)? licen[cs]e(?: 1 3)?"),
+    ("netcdf", "netcdf", r"netcdf licen[cs]e"),
+    ("nethack", "nethack", r"nethack general public licen[cs]e"),
+    ("ngpl", "nethack", r"nethack licen[cs]e"),
+    ("nokia", "nokia", r"nokia open source licen[cs]e(?: version)?(?: 1 0a?)?"),
+    ("nosl", "netizen", r"netizen open source licen[cs]e"),
+    ("npl-1.1", "netscape", r"netscape public licen[cs]e(?:(?: version)? 1 [01])?"),
+    ("nposl-3", "non profit", r"non profit open software licen[cs]e(?: 3 0)?"),
+    ("ntp", "ntp", r"ntp licen[cs]e"),
+    ("nvidia", "nvidia", r"nvidia (?:open model|source code|software) licen[cs]e(?: agreement)?"),
+    ("oclc-2", "oclc", r"oclc research public licen[cs]e(?: 2 0)?"),
+    ("ogc-1", "ogc", r"ogc software licen[cs]e(?: version 1 0)?"),
+    ("ogl-canada", "canada", r"open government licen[cs]e canada(?: 2 0)?"),
+    ("ogl-2", "open government", r"open government licen[cs]e(?: v| version)? ?2(?: 0)?"),
+    ("ogl-1", "open government", r"open government licen[cs]e(?: v| version)? ?1(?: 0)?"),
+    ("ogtsl", "open group", r"open group test suite licen[cs]e"),
+    ("oldap-2.8", "openldap", r"openldap public licen[cs]e(?:(?: version)? 2 [0-8])?"),
+    ("open-gaming", "open gam", r"open gam(?:e|ing) licen[cs]e(?: version 1 0a?)?"),
+    ("opl-1", "open publication", r"open publication licen[cs]e(?:(?: v| version)? ?1 0)?"),
+    ("opl-content", "open content", r"open content licen[cs]e(?: opl)?(?: version 1 0)?"),
+    ("tapr-ohl-1", "tapr", r"tapr open hardware licen[cs]e(?: 1 0)?"),
+    ("oracle-bcl", "oracle", r"oracle binary code licen[cs]e(?: agreement)?"),
+    ("oracle-nftc", "oracle", r"oracle no fee terms and conditions licen[cs]e"),
+    ("oset-2.1", "oset", r"oset (?:foundation )?public licen[cs]e(?: version 2 1)?"),
+    ("osl-2", "open software", r"open software licen[cs]e(?: v| version)? ?2 [01]"),
+    ("osl-1", "open software", r"open software licen[cs]e(?: v| version)? ?1 [01]"),
+    ("parity-7", "parity", r"parity public licen[cs]e(?: 7 0 0)?"),
+    ("phorum", "phorum", r"phorum licen[cs]e(?: 2 0)?"),
+    ("polyform-nc", "polyform", r"polyform noncommercial licen[cs]e(?: 1 0 0)?"),
+    ("polyform-sb", "polyform", r"polyform small business licen[cs]e(?: 1 0 0)?"),
+    ("polyform-strict", "polyform", r"polyform strict licen[cs]e(?: 1 0 0)?"),
+    ("prosperity-3", "prosperity", r"prosperity public licen[cs]e(?: 3 0 0)?"),
+    ("qpl-1", "q public", r"(?:the )?q public licen[cs]e(?:(?: version)? 1 0)?"),
+    ("qhull", "qhull", r"qhull licen[cs]e"),
+    ("qwen", "qwen", r"(?:tongyi )?qwen(?: research)? licen[cs]e(?: agreement)?"),
+    ("redis-sal-2", "redis", r"redis source available licen[cs]e(?: 2 0)?"),
+    ("rpl-1.5", "reciprocal public", r"reciprocal public licen[cs]e(?:(?: version)? 1 [15])?"),
+    ("rpsl-1", "realnetworks", r"realnetworks public source licen[cs]e(?: version)?(?: 1 0)?"),
+    ("rscpl", "ricoh", r"ricoh source code public licen[cs]e"),
+    ("sax-pd", "sax", r"sax public domain licen[cs]e"),
+    ("sendmail", "sendmail", r"sendmail licen[cs]e"),
+    ("sgi-b-2", "sgi", r"sgi free software licen[cs]e b(?:(?: version)? [12] [01])?"),
+    ("simpl-2", "simple public", r"simple public licen[cs]e(?: 2 0)?"),
+    ("sissl", "sun industry", r"sun industry standards source licen[cs]e(?: v?1 [12])?"),
+    ("sleepycat", "sleepycat", r"sleepycat(?: public)? licen[cs]e"),
+    ("spl-1", "sun public", r"sun public licen[cs]e(?:(?: version)? 1 0)?"),
+    ("stability", "stability", r"stability ai (?:community|non ?commercial research community) licen[cs]e(?: agreement)?"),
+    ("sugarcrm", "sugarcrm", r"sugarcrm public licen[cs]e(?: version 1 1 3)?"),
+    ("tcl", "tcl", r"tcl(?: tk)? licen[cs]e"),
+    ("tosl", "trusster", r"trusster open source licen[cs]e"),
+    ("ucl-1", "upstream compatibility", r"upstream compatibility licen[cs]e(?: v1 0)?"),
+    ("unicode", "unicode", r"unicode(?: inc)? licen[cs]e(?: agreement)?(?: v3)?"),
+    ("vovida", "vovida", r"vovida software licen[cs]e(?: v| version)?(?: ?1 0)?"),
+    ("watcom-1", "watcom", r"sybase open watcom public licen[cs]e(?: version)?(?: 1 0)?"),
+    ("wxwindows", "wxwindows", r"wxwindows library licen[cs]e(?:(?: version)? 3(?: 1)?)?"),
+    ("xfree86-1.1", "xfree86", r"xfree86(?: project)? licen[cs]e(?:(?: version)? 1 [01])?"),
+    ("xinetd", "xinetd", r"xinetd licen[cs]e"),
+    ("xnet", "x net", r"x net licen[cs]e"),
+    ("ypl-1.1", "yahoo", r"yahoo public licen[cs]e(?:(?: version)? 1 [01])?"),
+    ("zend-2", "zend", r"zend(?: engine)? licen[cs]e(?:(?: version)? 2(?: 0)?)?"),
+    ("zimbra-1.3", "zimbra", r"zimbra public licen[cs]e(?:(?: version)? 1 [34])?"),
+    ("zpl-2", "zope", r"zope public licen[cs]e(?:(?: version| v)? ?[12] [01])?"),
+]
+
 #: Identifiers of the machine-readable tag ``SPDX-License-Identifier:``, with the label each stands for.
 TAGGED = {
     "mit": "mit", "mit 0": "mit-0", "isc": "isc", "x11": "x11", "zlib": "zlib", "unlicense": "unlicense", "0bsd": "0bsd",
@@ -144,4 +291,4 @@ TAGGED = {
     "cc by nc sa 4 0": "cc-by-nc-sa", "cc by nc nd 4 0": "cc-by-nc-nd", "odbl 1 0": "odbl-1", "wtfpl": "wtfpl",
 }
 
-RULES = [(label, "spdx", f"spdx license identifier {tag}") for tag, label in TAGGED.items()] + SIGNATURES
+RULES = [(label, "spdx", f"spdx license identifier {tag}") for tag, label in TAGGED.items()] + SIGNATURES + NAMED

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicqa.llm.license_rules import RULES
+from civicqa.llm.license_rules import NAMED, RULES
 
 #: Phrases that are reported wherever their words stand in sequence, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -31,15 +31,17 @@ def _spaces(text: Column) -> Column:
 
 def _hits(words: Column) -> Column:
     """Every match of every rule whose keyword occurs: its rule, its turn, the text before it and its own length."""
-    rules = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(k).alias("keyword"), F.lit(f"(?<= )(?:{p})(?= )").alias("pattern"))
-                      for i, (_, k, p) in enumerate(RULES)))
+    rules = [F.struct(F.lit(i).alias("rule"), F.lit(k).alias("keyword"), F.lit(f"(?<= )(?:{p})(?= )").alias("pattern"))
+             for i, (_, k, p) in enumerate(RULES)]
+    always = len(RULES) - len(NAMED)
+    tried = F.when(F.contains(words, F.lit("licen")), F.array(*rules)).otherwise(F.array(*rules[:always]))
 
     def matches(rule: Column) -> Column:
         gaps = F.split(words, rule["pattern"], -1)
         return F.transform(F.regexp_extract_all(words, rule["pattern"], F.lit(0)), lambda match, turn: F.struct(
             rule["rule"].alias("rule"), turn.alias("turn"), F.length(F.get(gaps, turn)).alias("gap"), F.length(match).alias("length")))
 
-    return F.flatten(F.transform(F.filter(rules, lambda r: F.contains(words, r["keyword"])), matches))
+    return F.flatten(F.transform(F.filter(tried, lambda r: F.contains(words, r["keyword"])), matches))
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -49,7 +51,7 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``score`` is 1 for an exact phrase or a machine-readable tag, less for weaker signatures, 0 for none.
     Rows keep apart even where ids repeat or are null.
     """
-    keywords = sorted({k for _, k, _ in RULES} | {"cc by nc", "licen"})
+    keywords = sorted({k for _, k, _ in RULES[:len(RULES) - len(NAMED)]} | {"cc by nc", "licen"})
     text = F.coalesce(F.col(text_column), F.lit(""))
     spaced = (docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
                           F.trim(F.regexp_replace(text, SEPARATORS, " ")).alias("spaced"))

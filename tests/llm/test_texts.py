@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from civicqa.llm import byte_bpe, decontamination, license_scan, near_duplicates, personal_data, repeats, suffix_arrays, suffix_trees
+from civicqa.llm import byte_bpe, decontamination, license_rules, license_scan, near_duplicates, personal_data, repeats, suffix_arrays, suffix_trees
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -190,6 +190,35 @@ def test_license_labels_places_and_containment(spark):
     assert found[5]["labels"] == "" and found[6]["labels"] == "bsd-3-clause"
 
 
+def test_license_labels_equal_a_search_with_every_rule(spark):
+    """Made-up statements, one or more from each rule's pattern with its optional parts left out or kept."""
+    rng = random.Random(5)
+
+    def example(pattern):
+        for group in (r"\(\?:([^()]*)\)\?", r"\(\?:([^()]*)\)"):
+            while re.search(group, pattern):
+                pattern = re.sub(group, lambda m: rng.choice(m[1].split("|") + [""] * m[0].endswith("?")), pattern, count=1)
+        pattern = re.sub(r"\[([^]])[^]]*\]", r"\1", rng.choice(pattern.split("|")))
+        return re.sub(r"\\w\+", "oo", re.sub(r"(.)\?", lambda m: rng.choice([m[1], ""]), pattern))
+
+    statements = [example(p) for _, _, p in license_rules.RULES for _ in range(3)]
+    rows = [(i, " and ".join(rng.sample(statements, 3))) for i in range(300)] + [(300 + i, s) for i, s in enumerate(statements)]
+
+    def searched(text):
+        words = f" {' '.join(re.findall('[a-z0-9]+', text.lower()))} "
+        hits = [(m.start(), -m.end(), i) for i, (_, _, p) in enumerate(license_rules.RULES) for m in re.finditer(f"(?<= )(?:{p})(?= )", words)]
+        labels, reached = {label for phrase, label in license_scan.PHRASES.items() if f" {phrase} " in words}, -1
+        for _, end, rule in sorted(hits):
+            if -end > reached:
+                labels.add(license_rules.RULES[rule][0])
+                reached = -end
+        return ",".join(sorted(labels))
+
+    found = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(texts(spark, rows)).collect()}
+    assert found == {i: searched(text) for i, text in rows}
+    assert sum(label != "" for label in found.values()) > 0.95 * len(rows)
+
+
 def test_reparameterised_questions_are_found_and_inconsistent_ones_are_not(spark):
     item = "A farmer called Tom sells 12 apples for 3 dollars each while his brother Tom keeps 12 pears in the old barn behind the house"
     other = item.replace("Tom", "Ann").replace("12", "40").replace(" 3 ", " 7 ")
