@@ -36,7 +36,7 @@ from civicqa.schema import CLOSED_STATUS, FACT_COLUMNS
 from civicqa.sources import feed
 from civicqa.sources.database import export_table
 from civicqa.sources.paged_load import resumable_load
-from civicqa.sources.stores import clustered_by_partition, merge_by_key, write_partitions
+from civicqa.sources.stores import clustered_by_partition, merge_by_key, read_store, write_partitions
 from civicqa.sources.tables import publish_table, read_raw_requests, read_table
 from civicqa.streaming import feed_stream as fs
 
@@ -299,8 +299,7 @@ def request_history_versions(spark, data_dir):
     """
     raw = raw_requests(spark, data_dir)
     path = _store(spark, data_dir, "request_history")
-    merge_by_key(spark, path, raw, "unique_key", ver.update_history)
-    return spark.read.parquet(path).select(*ver.HISTORY_COLUMNS)
+    return merge_by_key(spark, path, raw, "unique_key", ver.update_history).select(*ver.HISTORY_COLUMNS)
 
 
 def request_versions(spark, data_dir):
@@ -588,4 +587,4 @@ def stream_upsert_current_requests(spark, data_dir):
     merge_by_key(spark, path, versions, "unique_key", fs.keep_latest)
     fs.upsert_stream(fs.read_deliveries(spark, f"{data_dir}/api_records.parquet"), path,
                      _checkpoint(spark, data_dir, "upsert_stream"))
-    return spark.read.parquet(path).select(*ver.CURRENT_COLUMNS)
+    return read_store(spark, path, "unique_key").select(*ver.CURRENT_COLUMNS)

@@ -41,7 +41,8 @@ def _path(spark: SparkSession, path: str):
     return hadoop, hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in a folder, sorted by name; nothing if there is no such folder."""
     path, fs = _path(spark, folder)
     return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
 
@@ -49,7 +50,7 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
 def releases(spark: SparkSession, root: str, layer: str, last: int = 1) -> list[Release]:
     """The last complete releases of a namespace, newest first."""
     found: list[Release] = []
-    for name in reversed(_names(spark, f"{root}/{layer}/{RELEASES}")):
+    for name in reversed(folder_names(spark, f"{root}/{layer}/{RELEASES}")):
         if len(found) == last:
             break
         if re.fullmatch(r"\d{12}\.json", name):
@@ -72,11 +73,11 @@ def read_released(spark: SparkSession, root: str, layer: str, name: str, release
     return spark.read.parquet(f"{root}/{layer}/{folder}") if folder else None
 
 
-def _commit(spark: SparkSession, root: str, layer: str, folders: dict[str, str]) -> Release:
+def commit_folders(spark: SparkSession, root: str, layer: str, folders: dict[str, str]) -> Release:
     """Write the next release; only one writer can create a number, the others take the next one."""
     while True:
         before = current_release(spark, root, layer)
-        names = [n for n in _names(spark, f"{root}/{layer}/{RELEASES}") if re.fullmatch(r"\d{12}\.json", n)]
+        names = [n for n in folder_names(spark, f"{root}/{layer}/{RELEASES}") if re.fullmatch(r"\d{12}\.json", n)]
         release = Release(max([before.number, *(int(n[:12]) for n in names)]) + 1, before.folders | folders)
         path, fs = _path(spark, f"{root}/{layer}/{RELEASES}/{release.number:012}.json")
         try:
@@ -116,7 +117,7 @@ def publish_tables(tables: dict[str, DataFrame], root: str, layer: str) -> dict[
         folders[name] = f"{name}/version={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{root}/{layer}/{folders[name]}")
         _written.add(f"{root}/{layer}/{folders[name]}")
-    release = _commit(spark, root, layer, folders)
+    release = commit_folders(spark, root, layer, folders)
     stored = {name: read_released(spark, root, layer, name, release) for name in tables}
     for name, df in stored.items():
         _register(spark, layer, name, df, f"{root}/{layer}/{folders[name]}")
@@ -133,5 +134,5 @@ def expired_versions(spark: SparkSession, root: str, layer: str, kept: int = KEP
     found = []
     for name in recent[0].folders if recent else ():
         named = {r.folders[name].partition("/")[2] for r in recent if name in r.folders}
-        found += [f"{root}/{layer}/{name}/{v}" for v in _names(spark, f"{root}/{layer}/{name}") if v.startswith("version=") and v < min(named)]
+        found += [f"{root}/{layer}/{name}/{v}" for v in folder_names(spark, f"{root}/{layer}/{name}") if v.startswith("version=") and v < min(named)]
     return found

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicqa.operators import versions as ver
 from civicqa.plans import jobs
 from civicqa.schema import RAW_FIELDS
-from civicqa.sources.stores import merge_by_key
+from civicqa.sources.stores import merge_by_key, read_store, unused_folders
 from civicqa.streaming.feed_stream import keep_latest
 from tests.conftest import norm_rows
 from tests.rows import LOAD_1, LOAD_2, raw_frame
@@ -67,12 +68,12 @@ def test_merge_keeps_latest_arrival_and_is_idempotent(spark, scratch_dir):
     path = f"{scratch_dir}/current"
     rows = raw_frame(spark, [{"unique_key": "a", "status": "Open"}, {"unique_key": "b", "status": "Open"}])
     first = rows.select(*RAW_FIELDS, F.col("_loaded_at").alias("arrived_at"))
-    merge_by_key(spark, path, first, "unique_key", keep_latest, buckets=4)
+    merge_by_key(spark, path, first, "unique_key", keep_latest)
     later = raw_frame(spark, [{"unique_key": "a", "status": "Closed"}], loaded_at=LOAD_2)
     older = raw_frame(spark, [{"unique_key": "b", "status": "Stale"}], loaded_at=dt.datetime(2020, 1, 1))
     update = later.unionByName(older).select(*RAW_FIELDS, F.col("_loaded_at").alias("arrived_at"))
-    merge_by_key(spark, path, update, "unique_key", keep_latest, buckets=4)
-    table = merge_by_key(spark, path, update, "unique_key", keep_latest, buckets=4)
+    merge_by_key(spark, path, update, "unique_key", keep_latest)
+    table = merge_by_key(spark, path, update, "unique_key", keep_latest)
     got = {r["unique_key"]: r["status"] for r in table.collect()}
     assert got == {"a": "Closed", "b": "Open"}
 
@@ -88,21 +89,40 @@ def test_incremental_upsert_equals_latest_over_all_versions(spark, sf_small):
     assert norm_rows(merged) == norm_rows(expected.collect()) == norm_rows(again)
 
 
-def test_merge_reads_only_the_buckets_incoming_keys_fall_in(spark, scratch_dir):
+def _replaced(stored, new):
+    return new if stored is None else stored.join(new.select("unique_key"), "unique_key", "left_anti").unionByName(new)
+
+
+def _stored_rows(spark, path):
+    """Rows in each of a keyed table's parts, small ones first."""
+    return sorted(spark.read.parquet(str(part)).count() for part in Path(path).glob("part-*"))
+
+
+def test_a_merge_reads_its_own_keys_and_writes_what_changed(spark, scratch_dir):
     path = f"{scratch_dir}/store"
     rows = spark.range(2000).selectExpr("cast(id as string) as unique_key", "id as v")
-    merge_by_key(spark, path, rows, "unique_key", lambda stored, new: new, buckets=16)
-    seen = {}
+    merge_by_key(spark, path, rows, "unique_key", _replaced)
+    seen = []
 
     def combine(stored, new):
-        seen["plan"] = stored._jdf.queryExecution().executedPlan().toString()
-        seen["rows"] = stored.count()
-        return stored.join(new.select("unique_key"), "unique_key", "left_anti").unionByName(new)
+        seen.extend(r["unique_key"] for r in stored.collect())
+        return _replaced(stored, new)
 
-    incoming = spark.createDataFrame([("7", -1)], "unique_key string, v long")
+    incoming = spark.createDataFrame([("7", -1), ("8", 8), ("new", 1), (None, 5)], "unique_key string, v long")
     merged = merge_by_key(spark, path, incoming, "unique_key", combine)
-    assert re.search(r"PartitionFilters: \[[^\]]*\(key_bucket#\d+ (=|IN) ", seen["plan"])
-    assert "Exchange" not in seen["plan"]
-    assert 0 < seen["rows"] < 2000 // 4
-    assert merged.count() == 2000
-    assert merged.where("unique_key = '7'").first()["v"] == -1
+    assert sorted(seen) == ["7", "8"]
+    assert _stored_rows(spark, path) == [2, 2000]  # "8" arrived as it was, and a row without a key has no place
+    assert merged.count() == 2001 and merged.where("unique_key = '7'").first()["v"] == -1
+    merge_by_key(spark, path, incoming, "unique_key", _replaced)
+    assert _stored_rows(spark, path) == [2, 2000] and unused_folders(spark, path, "unique_key") != []
+
+
+def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, scratch_dir):
+    path = f"{scratch_dir}/store"
+    merge_by_key(spark, path, spark.range(10).selectExpr("cast(id as string) as unique_key", "id as v"), "unique_key", _replaced)
+    broken = spark.range(5).selectExpr("cast(id as string) as unique_key", "if(id = 3, raise_error('lost'), -1) as v")
+    with pytest.raises(Exception, match="lost"):
+        merge_by_key(spark, path, broken.selectExpr("unique_key", "cast(v as long) as v"), "unique_key", _replaced)
+    assert sorted(r["v"] for r in read_store(spark, path, "unique_key").collect()) == list(range(10))
+    with pytest.raises(LookupError):
+        read_store(spark, f"{scratch_dir}/none", "unique_key")
