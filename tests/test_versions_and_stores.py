@@ -64,6 +64,17 @@ def test_state_as_of_last_load_equals_latest(spark, sf_small):
     assert early.where(F.col("_loaded_at") > F.lit(dt.datetime(2025, 7, 2, 2, 0))).count() == 0
 
 
+def test_status_transitions_pair_each_load_with_the_next_one_of_the_key(spark):
+    statuses = {"a": [" open", "Closed", "closed "], "b": ["Open", None, "CLOSED"], "c": ["OPEN", "Closed"], "d": ["Pending"], None: ["Open", "Closed"]}
+    rows = [{"unique_key": key, "status": status, "_loaded_at": load}
+            for key, of_key in statuses.items() for status, load in zip(of_key, [LOAD_1, LOAD_2, LOAD_3])]
+    rows.append({"unique_key": "e", "status": "Open", "_loaded_at": LOAD_1})
+    rows += [{"unique_key": "e", "status": "Open", "_loaded_at": LOAD_3}] * 2  # misses a load, then lands twice
+    rows += [{"unique_key": "f", "status": s, "_loaded_at": load} for s, load in zip(["Open", "Open", "Open"], [LOAD_1, LOAD_2, LOAD_3])]
+    got = {tuple(r) for r in ver.status_transitions(raw_frame(spark, rows)).collect()}
+    assert got == {("OPEN", "CLOSED", 2, 2), ("CLOSED", "CLOSED", 1, 1), ("OPEN", None, 1, 1), (None, "CLOSED", 1, 1), ("OPEN", "OPEN", 3, 2)}
+
+
 def test_merge_keeps_latest_arrival_and_is_idempotent(spark, scratch_dir):
     path = f"{scratch_dir}/current"
     rows = raw_frame(spark, [{"unique_key": "a", "status": "Open"}, {"unique_key": "b", "status": "Open"}])
