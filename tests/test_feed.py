@@ -9,8 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from civicqa.sources import feed
-from civicqa.sources.paged_load import LoadStopped, resumable_load
+from civicqa.sources import feed, paged_load
+from civicqa.sources.paged_load import resumable_load
+from civicqa.sources.stores import write_partitions
 from civicqa.streaming.feed_stream import RECORD_SCHEMA
 
 T0 = dt.datetime(2025, 7, 1)
@@ -92,13 +93,27 @@ def test_capped_paged_plan(spark, max_rows, expected):
     assert feed.capped_records(recs, plan).count() == sum(v[1] for v in expected.values())
 
 
-def test_resumed_load_lands_each_page_once(spark, scratch_dir):
+def test_resumed_load_lands_each_page_once(spark, scratch_dir, monkeypatch):
     recs = _pages(spark, {0: [(0, 3), (3, 3), (6, 2)], 1: [(0, 2)]}, 3)
     target, progress = f"{scratch_dir}/pages", f"{scratch_dir}/progress"
-    with pytest.raises(LoadStopped):
-        resumable_load(spark, recs, target, progress, stop_after_pages=2)
-    with pytest.raises(LoadStopped):
-        resumable_load(spark, recs, target, progress, stop_after_pages=1)
+
+    def stop_at(turn):
+        """Lose the load when a page is written but not yet recorded."""
+        calls = []
+
+        def write(*args):
+            write_partitions(*args)
+            calls.append(args)
+            if len(calls) == turn:
+                raise ConnectionError("lost")
+        monkeypatch.setattr(paged_load, "write_partitions", write)
+
+    for turn, committed in ((3, 2), (2, 3)):
+        stop_at(turn)
+        with pytest.raises(ConnectionError):
+            resumable_load(spark, recs, target, progress)
+        assert paged_load.committed_pages(spark, progress).count() == committed
+    monkeypatch.undo()
     landed = resumable_load(spark, recs, target, progress)
     keys = sorted(int(r["unique_key"]) for r in landed.collect())
     assert keys == list(range(10))
