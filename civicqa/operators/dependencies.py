@@ -2,11 +2,12 @@
 
 Value pairs are counted once per two fields, partially on each task; both directions
 and the baseline are then worked out from these counts, without another look at the rows.
+Numbers stand for the texts, which makes every step of the counting several times cheaper.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, permutations
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ def _present(field: str) -> Column:
     return F.when((value != "") & ~F.contains(F.lower(value), F.lit("unspecified")), value)
 
 
+def _numbered(staged: DataFrame, fields: list[str], bits: int = 64) -> DataFrame:
+    """The fields with a number for each value; different values of a field have different numbers.
+
+    The numbers are hashes of ``bits`` bits.  Should two values share one, which a second hash tells, all get new numbers.
+    """
+    given = staged.select(*[_present(f).alias(f) for f in fields])
+    number = lambda f, seed: F.shiftrightunsigned(F.xxhash64(F.lit(seed), f), 64 - bits) if bits < 64 else F.xxhash64(F.lit(seed), f)
+    for seed in count():
+        values = given.select(F.explode(F.array(*[F.when(F.col(f).isNotNull(), F.struct(
+            F.lit(i).alias("field"), number(f, seed).alias("number"), F.xxhash64(f, F.lit(seed)).alias("other"))) for i, f in enumerate(fields)])).alias("v"))
+        if values.where("v IS NOT NULL").select("v.*").distinct().groupBy("field", "number").count().where("count > 1").isEmpty():
+            break
+    rest = [c for c in staged.columns if c not in fields]  # worked out too, so that malformed texts in them are noticed
+    return staged.select(*[F.when(_present(f).isNotNull(), number(_present(f), seed)).alias(f) for f in fields], F.hash(F.lit(0), *rest).alias("_rest")).checkpoint()
+
+
 def field_dependencies(staged: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
     """One row per ordered pair of different fields.
 
@@ -28,21 +45,21 @@ def field_dependencies(staged: DataFrame, fields: list[str] = FIELDS) -> DataFra
     holding ``determinant_values``.  ``agreeing_rows`` have the dependent value that is most frequent for their determinant
     value, ``baseline_rows`` the one that is most frequent among all compared rows.
     """
-    both = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in combinations(fields, 2)]
-    given = staged.select(*[_present(f).alias(f) for f in fields])
-    pairs = (given.select(F.explode(F.array(*both)).alias("p")).select("p.*").where("x IS NOT NULL AND y IS NOT NULL")
-             .groupBy("a", "b", "x", "y").agg(F.count("*").alias("n")).checkpoint())
-    turned = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("y").alias("x"), F.col("x").alias("y"), "n")
-    every = pairs.unionByName(turned)
+    asked = dict(enumerate(combinations(fields, 2), 1))  # the other direction has the negative number
+    both = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")))
+            for i, (a, b) in asked.items()]
+    pairs = (_numbered(staged, fields).select(F.explode(F.array(*both)).alias("p")).where("p IS NOT NULL").select("p.*")
+             .groupBy("pair", "x", "y").agg(F.count("*").alias("n")).checkpoint())
+    every = pairs.unionByName(pairs.select((-F.col("pair")).alias("pair"), F.col("y").alias("x"), F.col("x").alias("y"), "n"))
 
-    per_value = every.groupBy("a", "b", "x").agg(F.sum("n").alias("rows"), F.max("n").alias("top"), F.min("y").alias("y")).checkpoint()
-    compared = per_value.where("rows > 1").groupBy("a", "b").agg(
+    per_value = every.groupBy("pair", "x").agg(F.sum("n").alias("rows"), F.max("n").alias("top"), F.min("y").alias("y")).checkpoint()
+    compared = per_value.where("rows > 1").groupBy("pair").agg(
         F.sum("rows").alias("compared_rows"), F.count("*").alias("determinant_values"), F.sum("top").alias("agreeing_rows"))
     # A determinant value in one row only has a single dependent value, whose count is taken off again.
-    dependent = every.select("a", "b", "y", "n").unionByName(per_value.where("rows = 1").select("a", "b", "y", F.lit(-1).cast("bigint").alias("n")))
-    baseline = dependent.groupBy("a", "b", "y").agg(F.sum("n").alias("n")).groupBy("a", "b").agg(F.max("n").alias("baseline_rows"))
+    dependent = every.select("pair", "y", "n").unionByName(per_value.where("rows = 1").select("pair", "y", F.lit(-1).cast("bigint").alias("n")))
+    baseline = dependent.groupBy("pair", "y").agg(F.sum("n").alias("n")).groupBy("pair").agg(F.max("n").alias("baseline_rows"))
 
-    asked = staged.sparkSession.createDataFrame(list(permutations(fields, 2)), "a string, b string")
+    named = staged.sparkSession.createDataFrame([r for i, (a, b) in asked.items() for r in ((i, a, b), (-i, b, a))], "pair int, determinant string, dependent string")
     counts = ["compared_rows", "determinant_values", "agreeing_rows", "baseline_rows"]
-    return (asked.join(compared, ["a", "b"], "left").join(baseline, ["a", "b"], "left")
-            .select(F.col("a").alias("determinant"), F.col("b").alias("dependent"), *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts]))
+    return (named.join(compared, "pair", "left").join(baseline, "pair", "left")
+            .select("determinant", "dependent", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts]))

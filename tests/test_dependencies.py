@@ -27,3 +27,10 @@ def test_all_pairs_of_fields_equal_plain_counts(spark, sf_tiny):
 def test_nothing_to_compare_gives_zeros(spark):
     table = spark.createDataFrame([("x", "1"), ("y", "UNSPECIFIED one"), (None, "1")], "p string, q string")
     assert sorted(map(tuple, field_dependencies(table, ["p", "q"]).collect())) == [("p", "q", 0, 0, 0, 0), ("q", "p", 0, 0, 0, 0)]
+
+
+def test_values_that_share_a_number_get_new_ones(spark):
+    from civicqa.operators.dependencies import _numbered
+    table = spark.range(40).selectExpr("cast(id as string) as p", "'x' as q")
+    for bits in (10, 64):  # 40 values meet in 10 bits for about half of all seeds
+        assert _numbered(table, ["p", "q"], bits).select("p").distinct().count() == 40
