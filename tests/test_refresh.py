@@ -16,7 +16,7 @@ from civicqa.plans.pipeline import build_layers
 from civicqa.sources.change_log import ChangeLog
 from civicqa.sources.releases import current_release, read_released
 from tests.conftest import norm_rows
-from tests.rows import LOAD_1, raw_frame
+from tests.rows import LOAD_1, LOAD_2, raw_frame
 
 MARTS = ("fct_requests", "dim_agency", "mart_dq_summary")
 LATER = [LOAD_1 + dt.timedelta(days=n) for n in range(1, 5)]
@@ -89,3 +89,28 @@ def test_the_feed_refresh_equals_a_full_build(spark, sf_tiny):
     records = jobs.api_records(spark, sf_tiny)
     everything = jobs.raw_requests(spark, sf_tiny).unionByName(jobs.feed.land_records(records, F.col("fetched_at")))
     assert norm_rows(fact.collect()) == full_build(everything)[0]
+
+
+def test_current_rows_of_a_table_equal_those_of_all_rows_compared(spark):
+    rows = [{"unique_key": str(i)} for i in range(60)] + [{"unique_key": None}] * 3
+    rows += [{"unique_key": "7"}, {"unique_key": "8", "city": "one"}, {"unique_key": "9", "city": "late", "_loaded_at": LOAD_2}]
+    raw = raw_frame(spark, rows)
+    typed = lambda table: build_layers(table).flagged
+    found = norm_rows(refresh.current_rows_of_table(raw, typed).collect())
+    assert found == norm_rows(refresh.current_rows(typed(raw)).collect()) and len(found) == 61
+
+
+def test_reading_a_log_shuffles_only_rows_that_may_have_changed(spark, scratch_dir):
+    from civicqa.session import prepare
+    prepare(spark)
+    log = ChangeLog(spark, scratch_dir, "k").append(spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("k"), F.lit("old").alias("v")))
+    log = log.append(spark.createDataFrame([(5, "new")], "k bigint, v string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r["k"] for r in log.rows().collect() if r["v"] == "old"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Rows that were not shuffled keep the order in which they were written.
+    breaks = sum(b != (a + 7919) % 20_000 for a, b in zip(kept, kept[1:], strict=False))
+    assert len(kept) == 19_999 and breaks < 40

@@ -137,3 +137,11 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, scratch_dir):
     assert sorted(r["v"] for r in read_store(spark, path, "unique_key").collect()) == list(range(10))
     with pytest.raises(LookupError):
         read_store(spark, f"{scratch_dir}/none", "unique_key")
+
+
+def test_filling_a_store_from_a_table_keeps_the_latest_versions(spark):
+    from civicqa.streaming.feed_stream import keep_latest_landed
+    rows = [{"unique_key": str(i)} for i in range(40)] + [{"unique_key": "3", "city": "late", "_loaded_at": LOAD_2}, {"unique_key": "4", "city": "b"}]
+    versions = raw_frame(spark, rows).withColumnRenamed("_loaded_at", "arrived_at")
+    found = norm_rows(keep_latest_landed(None, versions).collect())
+    assert found == norm_rows(keep_latest(None, versions).collect()) and len(found) == 40
