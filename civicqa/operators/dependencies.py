Count field pairs of field_dependencies in rounds

Symptom: field_dependencies held the value pairs of all 91 field pairs in every counting task, which spills once a task reads more rows.
Evidence: On 900,000 requests the counting tasks held up to 201 MB each and took 61 s in total; no spill shows at this size.
Fix: The field pairs are dealt into 14 rounds in which no field comes twice, and each round is counted in tasks of its own. The numbered rows are read once per round.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3423 -> 2412 s, shuffle 5.45 -> 5.55 GB, spill 1.42 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 129 -> 42 s, peak JVM execution memory of a task 1242 -> 369 MB; at 6 GB of input CPU 18043 -> 10906 s, shuffle 29.84 -> 30.82 GB, spill 9.17 -> 0.00 GB, read 11.53 -> 11.53 GB, longest task 214 -> 66 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 3387 -> 2324 s, shuffle 5.45 -> 5.55 GB, spill 1.42 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 127 -> 39 s, peak JVM execution memory of a task 1242 -> 369 MB.

@@ -7,6 +7,7 @@ Numbers stand for the texts, which makes every step of the counting several time
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,14 @@ def _numbered(staged: DataFrame, fields: list[str], bits: int = 64) -> DataFrame
     return staged.select(*[F.when(_present(f).isNotNull(), number(_present(f), seed)).alias(f) for f in fields], F.hash(F.lit(0), *rest).alias("_rest")).checkpoint()
 
 
+def _rounds(fields: list[str]) -> list[list[tuple[str, str]]]:
+    """All pairs of fields, dealt into rounds in which no field comes twice."""
+    rounds: dict[int, list[tuple[str, str]]] = {}
+    for (i, a), (j, b) in combinations(enumerate(fields), 2):
+        rounds.setdefault((i + j) % len(fields), []).append((a, b))
+    return list(rounds.values())
+
+
 def field_dependencies(staged: DataFrame, fields: list[str] = FIELDS) -> DataFrame:
     """One row per ordered pair of different fields.
 
@@ -45,11 +54,13 @@ def field_dependencies(staged: DataFrame, fields: list[str] = FIELDS) -> DataFra
     holding ``determinant_values``.  ``agreeing_rows`` have the dependent value that is most frequent for their determinant
     value, ``baseline_rows`` the one that is most frequent among all compared rows.
     """
-    asked = dict(enumerate(combinations(fields, 2), 1))  # the other direction has the negative number
-    both = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(F.lit(i).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")))
-            for i, (a, b) in asked.items()]
-    pairs = (_numbered(staged, fields).select(F.explode(F.array(*both)).alias("p")).where("p IS NOT NULL").select("p.*")
-             .groupBy("pair", "x", "y").agg(F.count("*").alias("n")).checkpoint())
+    rounds = _rounds(fields)
+    asked = {pair: i for i, pair in enumerate((p for r in rounds for p in r), 1)}  # the other direction has the negative number
+    both = lambda a, b: F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.struct(F.lit(asked[a, b]).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")))
+    numbered = _numbered(staged, fields)
+    # Each round is counted in tasks of its own, so that a task never holds a field of many values paired with all others.
+    given = reduce(DataFrame.unionByName, [numbered.select(F.explode(F.array(*[both(a, b) for a, b in r])).alias("p")) for r in rounds])
+    pairs = given.where("p IS NOT NULL").select("p.*").groupBy("pair", "x", "y").agg(F.count("*").alias("n")).checkpoint()
     every = pairs.unionByName(pairs.select((-F.col("pair")).alias("pair"), F.col("y").alias("x"), F.col("x").alias("y"), "n"))
 
     per_value = every.groupBy("pair", "x").agg(F.sum("n").alias("rows"), F.max("n").alias("top"), F.min("y").alias("y")).checkpoint()
@@ -59,7 +70,7 @@ def field_dependencies(staged: DataFrame, fields: list[str] = FIELDS) -> DataFra
     dependent = every.select("pair", "y", "n").unionByName(per_value.where("rows = 1").select("pair", "y", F.lit(-1).cast("bigint").alias("n")))
     baseline = dependent.groupBy("pair", "y").agg(F.sum("n").alias("n")).groupBy("pair").agg(F.max("n").alias("baseline_rows"))
 
-    named = staged.sparkSession.createDataFrame([r for i, (a, b) in asked.items() for r in ((i, a, b), (-i, b, a))], "pair int, determinant string, dependent string")
+    named = staged.sparkSession.createDataFrame([r for (a, b), i in asked.items() for r in ((i, a, b), (-i, b, a))], "pair int, determinant string, dependent string")
     counts = ["compared_rows", "determinant_values", "agreeing_rows", "baseline_rows"]
     return (named.join(compared, "pair", "left").join(baseline, "pair", "left")
             .select("determinant", "dependent", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts]))
