@@ -145,3 +145,23 @@ def test_filling_a_store_from_a_table_keeps_the_latest_versions(spark):
     versions = raw_frame(spark, rows).withColumnRenamed("_loaded_at", "arrived_at")
     found = norm_rows(keep_latest_landed(None, versions).collect())
     assert found == norm_rows(keep_latest(None, versions).collect()) and len(found) == 40
+
+
+def test_a_part_is_counted_while_it_is_written(spark, scratch_dir):
+    from civicqa.sources.change_log import ChangeLog
+    rows = spark.range(100).selectExpr("if(id % 10 = 0, null, id) as k", "'x' as v")
+    spark.sparkContext.setJobGroup("append", "append")
+    log = ChangeLog(spark, scratch_dir, "k").append(rows)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("append")) == 1
+    assert [n for *_, n in log.parts] == [100] and log.rows().count() == 100
+    nothing = ChangeLog(spark, scratch_dir, "k").append(spark.createDataFrame([], rows.schema))
+    assert [n for *_, n in nothing.append(rows.where("false")).parts] == [0, 0]
+
+
+def test_merging_without_reading_back_changes_the_table_alike(spark, scratch_dir):
+    path = f"{scratch_dir}/unread"
+    for v in (1, 2, 2):
+        rows = spark.range(v, 5).selectExpr("cast(id as string) as unique_key", f"{v} as v")
+        assert merge_by_key(spark, path, rows, "unique_key", _replaced, read_back=False) is None
+    assert sorted(map(tuple, read_store(spark, path, "unique_key").collect())) == [("1", 1), ("2", 2), ("3", 2), ("4", 2)]
