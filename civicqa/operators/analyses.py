@@ -18,7 +18,7 @@ from civicqa.functions import (
 from civicqa.functions.timing import MICROS_PER_MINUTE, epoch_micros
 from civicqa.operators.flags import FLAG_COLUMNS, any_blocking, flag_bad_coordinates
 from civicqa.operators.joins import left_join_splitting_hot_keys
-from civicqa.operators.ranks import BROADCAST_WANTED_ROWS, top_k_per_group, values_at_fractions
+from civicqa.operators.ranks import BROADCAST_WANTED_ROWS, counted_values, top_k_per_group, values_at_fractions
 from civicqa.schema import BOROUGHS, CLOSED_STATUS, MAX_RESPONSE_DAYS
 
 
@@ -73,10 +73,12 @@ def documented_closures(flagged: DataFrame) -> DataFrame:
 
 def response_time_stats(rows: DataFrame, by: str = "agency_code") -> DataFrame:
     """Per group: count, mean, min, max and the lower median of response_time_hours."""
-    simple = rows.groupBy(by).agg(
-        F.count(F.lit(1)).alias("requests"), F.avg("response_time_hours").alias("mean_hours"),
-        F.min("response_time_hours").alias("min_hours"), F.max("response_time_hours").alias("max_hours"))
-    medians = values_at_fractions(rows, [by], "response_time_hours", {"median_hours": 0.5})
+    counted = counted_values(rows, [by], "response_time_hours")
+    hours = F.col("response_time_hours")
+    simple = counted.groupBy(by).agg(
+        F.sum("_c").alias("requests"), (F.sum(hours * F.col("_c")) / F.sum(F.when(hours.isNotNull(), F.col("_c")))).alias("mean_hours"),
+        F.min(hours).alias("min_hours"), F.max(hours).alias("max_hours"))
+    medians = values_at_fractions(rows, [by], "response_time_hours", {"median_hours": 0.5}, counted=counted)
     medians = medians.select(F.col(by).alias("_m"), "median_hours")
     return (simple.join(medians, simple[by].eqNullSafe(medians["_m"]), "left")
             .select(by, "requests", "mean_hours", "min_hours", "max_hours", "median_hours"))

@@ -28,8 +28,19 @@ def _keys_equal(left: DataFrame, right: DataFrame, keys: list[str], prefix: str)
     return cond
 
 
-def values_at_fractions(df: DataFrame, keys: list[str], value: str,
-                        fractions: dict[str, float], broadcast_rows: int = BROADCAST_WANTED_ROWS) -> DataFrame:
+def counted_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The rows of each group and value as ``_c``, dealt to tasks in order of group and value.
+
+    They are checkpointed, so that several statistics can be taken without another look at the rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
+    return (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(*order)
+            .withColumn(_PID, F.spark_partition_id()).checkpoint())
+
+
+def values_at_fractions(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float],
+                        broadcast_rows: int = BROADCAST_WANTED_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """Per group: n and, for each named fraction q, the value at rank ceil(q * n) ascending.
 
     This is the discrete percentile (no interpolation): for q = 0.5 it is the
@@ -38,24 +49,20 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
 
     Equal values are counted first, so a value that most rows hold is one row
     per task before anything is shuffled.  The counts are range-partitioned
-    and checkpointed: the ranks and the sizes read the same partitions.
+    and checkpointed: the ranks and the sizes read the same partitions.  A caller
+    who has the ``counted_values`` of ``df`` already passes them as ``counted``.
 
     The table of wanted ranks has at most one row per group and fraction.
-    When that bound, from a count of distinct groups (a scan of the group
-    columns only), is at most ``broadcast_rows``, the table is broadcast and
-    rows are matched in the tasks that sorted them; otherwise both sides are
+    When that bound, from the distinct groups among the counts, is at most
+    ``broadcast_rows``, the table is broadcast; otherwise both sides are
     shuffled on (task, group).
     """
-    base = df.select(*keys, value).where(F.col(value).isNotNull())
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    checkpoint_dir(df.sparkSession)
-    pos = (base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).repartitionByRange(*order)
-           .withColumn(_PID, F.spark_partition_id()).checkpoint())
+    has_value = F.col(value).isNotNull()
+    pos = counted_values(df.where(has_value), keys, value) if counted is None else counted.where(has_value)
     within = Window.partitionBy(_PID, *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
 
     # One row per (task, group): its rows, those of the group in earlier tasks, and the group's size.
     counts = pos.groupBy(_PID, *keys).agg(F.sum("_c").alias("_n"))
-    pos = pos.withColumn("_upto", F.sum("_c").over(within))
     by_group = Window.partitionBy(*keys)
     earlier = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -69,12 +76,13 @@ def values_at_fractions(df: DataFrame, keys: list[str], value: str,
     for t in targets.values():
         holds = holds | ((t > F.col("_offset")) & (t <= F.col("_offset") + F.col("_n")))
     offsets = offsets.where(holds)
-    groups = base.select(*keys).distinct().count() if keys else 1
+    groups = pos.select(*keys).distinct().count() if keys else 1
     if groups * len(fractions) <= broadcast_rows:
         offsets = F.broadcast(offsets)
 
     cond = (pos[_PID] == offsets["_o" + _PID]) & _keys_equal(pos, offsets, keys, "_o")
-    ranked = pos.join(offsets, cond, "inner").withColumn("_last", F.col("_offset") + F.col("_upto"))
+    # Only counts beside a wanted rank are sorted.
+    ranked = pos.join(offsets, cond, "inner").withColumn("_last", F.col("_offset") + F.sum("_c").over(within))
     picks = [F.max(F.when((t <= F.col("_last")) & (t > F.col("_last") - F.col("_c")), F.col(value))).alias(name)
              for name, t in targets.items()]
     return ranked.groupBy(*keys).agg(F.max("_size").alias("n"), *picks)

@@ -34,6 +34,21 @@ def test_rank_selection_matches_sorting_with_a_hot_group(spark, broadcast_rows):
         assert got[g] == (n, vals[math.ceil(0.5 * n) - 1], vals[math.ceil(0.9 * n) - 1])
 
 
+def test_response_time_statistics_look_at_each_row_once(spark):
+    from civicqa.operators.analyses import response_time_stats
+    rows = [("A", 1.5), ("A", 1.5), ("A", 0.1), ("A", 7.0), ("A", None), (None, 2.0), (None, 4.0), ("none", None), ("", 0.0)]
+    looked = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        looked.add(1)
+        return row
+
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(seen), "agency_code string, response_time_hours double")
+    found = {r["agency_code"]: tuple(r)[1:] for r in response_time_stats(table).collect()}
+    assert looked.value == len(rows)
+    assert found == {"A": (5, pytest.approx(2.525), 0.1, 7.0, 1.5), None: (2, 3.0, 2.0, 4.0, 2.0), "none": (1, None, None, None, None), "": (1, 0.0, 0.0, 0.0, 0.0)}
+
+
 def _levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):
